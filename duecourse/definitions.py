@@ -19,6 +19,11 @@ def _definitions(*folders: Path) -> dict[str, str]:
     return {file.stem: file.read_text(encoding="utf-8").strip() for file in files}
 
 
+def defined_names() -> set[str]:
+    """The names of the library's definitions: jobs, and the steps that they share."""
+    return set(_definitions(Path(__file__).parent))
+
+
 def definition(name: str, *more_folders: Path) -> str:
     """One self-contained statement over the raw tables that computes the named result.
 

@@ -1,4 +1,4 @@
-"""Arithmetic on money and counts. Money stays decimal, so results do not depend on row order."""
+"""Arithmetic on money and counts. Money is never a double, so sums do not depend on row order."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+UNITS_PER_CURRENCY = 10_000
+
 
 def or_zero(amount: Column) -> Column:
     """Replace null with zero."""
@@ -23,14 +25,20 @@ def clip_at(amount: Column, cap: Decimal | None) -> Column:
     return amount if cap is None else F.when(amount > F.lit(cap), F.lit(cap)).otherwise(amount)
 
 
-def mean_in_cents(total: Column, count: Column) -> Column:
-    """``total / count`` of non-negative money, rounded once to cents with halves going up.
+def to_units(amount: Column) -> Column:
+    """Money with up to four decimals as whole ten-thousandths, which sum faster than decimals."""
+    return (amount * UNITS_PER_CURRENCY).cast("long")
+
+
+def to_money(units: Column, divided_by: Column | None = None) -> Column:
+    """Ten-thousandths, or their mean, as money rounded once to cents, halves away from zero.
 
-    Decimal division rounds its own result first, and rounding that again can cost a cent in very
-    large groups. Integer division has no such intermediate step.
+    The division truncates, which cannot move a value across a half cent. Decimal division would
+    round, and rounding twice can cost a cent in very large groups.
     """
-    cents = F.call_function("div", total * 200 + count, count * 2)
-    return cents * F.lit(Decimal("0.01"))
+    if divided_by is not None:
+        units = F.call_function("div", units, divided_by)
+    return F.round(units * F.lit(1 / Decimal(UNITS_PER_CURRENCY)), 2)
 
 
 def ratio(part: Column, whole: Column) -> Column:

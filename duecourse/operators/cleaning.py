@@ -10,27 +10,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from duecourse.operators.joins import lookup, restrict_to
-from duecourse.operators.reshape import as_rows
+from duecourse.operators.reshape import as_rows, conform
 from duecourse.operators.skew import repeat_rows
 from duecourse.sources.workspace import materialize
 
-Preference = Callable[[Column], list[Column]]
+Preference = Callable[[str], str]
+"""Turns a column's name into SQL sort keys, by which the smallest row is the best."""
 Repair = Callable[[Column], Column]
 
 
-def present(value: Column) -> list[Column]:
-    """Prefer rows in which the value is not null."""
-    return [value.isNull()]
+def present(column: str) -> str:
+    """Prefer rows in which the column is not null."""
+    return f"{column} IS NULL"
 
 
-def smallest(value: Column) -> list[Column]:
+def smallest(column: str) -> str:
     """Prefer the smallest value, and any value to null."""
-    return [value.isNull(), value]
+    return f"{column} IS NULL, {column} AS smallest_{column}"
 
 
-def largest(number: Column) -> list[Column]:
+def largest(column: str) -> str:
     """Prefer the largest number, and any number to null."""
-    return [number.isNull(), -number]
+    return f"{column} IS NULL, -{column}"
 
 
 @dataclass(frozen=True)
@@ -67,29 +68,22 @@ class Cleaning:
         The winner is a minimum, which Spark takes on the map side first: however many rows a key
         has, each task shuffles one of them. The same aggregation runs on a stream.
         """
-        preferences = [
-            criterion
-            for name, preference in self.prefer.items()
-            for criterion in preference(F.col("raw")[name])
-        ]
-        standing = [criterion.alias(f"_preference_{n}") for n, criterion in enumerate(preferences)]
-        for name in raw.columns:
-            value = F.col("raw")[name]
-            standing += [value.isNull().alias(f"_no_{name}"), value.alias(name)]
-        winner = F.struct(*[F.col("best")[name].alias(name) for name in raw.columns])
+        preferences = [prefer(name) for name, prefer in self.prefer.items()]
+        standing = ", ".join(preferences + [f"{name} IS NULL, {name}" for name in raw.columns])
+        winner = ", ".join(f"best.{name}" for name in raw.columns)
         return (
-            self.keyed(raw)
-            .groupBy(*self.key)
-            .agg(F.min(F.struct(*standing)).alias("best"), F.count("*").alias("row_count"))
-            .select(*self.key, winner.alias("raw"), "row_count")
+            raw.where(self._has_key())
+            .groupBy(*self._clean_key())
+            .agg(F.expr(f"min(struct({standing})) AS best"), F.expr("count(*) AS row_count"))
+            .selectExpr(*self.key, f"struct({winner}) AS raw", "row_count")
         )
 
     def repair(self, survivors: DataFrame) -> DataFrame:
         """Turn the output of :meth:`survivors` into clean rows."""
-        fields = survivors.schema["raw"].dataType.fields
-        return survivors.select(
-            *[self._repaired(f.name).cast(f.dataType).alias(f.name) for f in fields]
-        )
+        schema = survivors.schema["raw"].dataType
+        rows = survivors.selectExpr(*[n if n in self.key else f"raw.{n}" for n in schema.names])
+        repaired = {name: repair(F.col(name)) for name, repair in self.repairs.items()}
+        return conform(rows.withColumns(repaired), schema)
 
     def repair_all(self, raw: DataFrame) -> DataFrame:
         """Repair every row that has a valid key, without choosing among a key's rows."""
@@ -101,9 +95,8 @@ class Cleaning:
 
     def keyed(self, raw: DataFrame) -> DataFrame:
         """The rows that have a valid key, as the clean key and the untouched struct ``raw``."""
-        clean_id = F.trim(self.id_column).alias(self.id_column)
-        whole_row = F.struct(*raw.columns).alias("raw")
-        return raw.where(self._has_key()).select(clean_id, *self.key[1:], whole_row)
+        whole_row = F.expr("struct(*) AS raw")
+        return raw.where(self._has_key()).select(*self._clean_key(), whole_row)
 
     def rejects(self, raw: DataFrame) -> DataFrame:
         """Every raw row that cleaning drops, unchanged, with its ``reason``.
@@ -133,7 +126,7 @@ class Cleaning:
         sizes = self.keyed(raw).groupBy(*self.key).agg(F.count("*").alias("row_count"))
         repeated = materialize(sizes.where(F.col("row_count") > 1))
         cells = as_rows(
-            {"column_name": name, "value": F.col("raw")[name].cast("string")}
+            {"column_name": name, "value": F.col(f"raw.{name}").cast("string")}
             for name in raw.columns
             if name not in self.key
         )
@@ -150,7 +143,7 @@ class Cleaning:
         """Per column, how many kept values the repairs rewrote, nulled, imputed or floored."""
         tallies = []
         for column in raw.schema.fields:
-            before, after = F.col("raw")[column.name], self._repaired(column.name)
+            before, after = F.col(f"raw.{column.name}"), self._repaired(column.name)
             differs = before != after
             tallies.append(
                 {
@@ -164,14 +157,17 @@ class Cleaning:
             )
         return self.survivors(raw).select(as_rows(tallies))
 
+    def _clean_key(self) -> list[Column | str]:
+        return [F.trim(self.id_column).alias(self.id_column), *self.key[1:]]
+
     def _has_key(self) -> Column:
-        valid = F.col(self.id_column).isNotNull() & (F.trim(self.id_column) != "")
-        return valid & F.col(self.number_column).isNotNull() if self.number_required else valid
+        valid = F.expr(f"{self.id_column} IS NOT NULL AND trim({self.id_column}) != ''")
+        return valid & F.isnotnull(self.number_column) if self.number_required else valid
 
     def _repaired(self, name: str) -> Column:
         if name in self.key:
             return F.col(name)
-        value = F.col("raw")[name]
+        value = F.col(f"raw.{name}")
         return self.repairs[name](value) if name in self.repairs else value
 
     def _rows_of(self, raw: DataFrame, per_key: DataFrame) -> DataFrame:

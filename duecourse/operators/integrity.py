@@ -1,7 +1,6 @@
 """Checks of keys that the storage does not enforce. Values are compared exactly as stored.
 
-Every check counts rows per key before anything is joined, so a hot key crosses the network as
-one row per task.
+Every check is a count per key, so a hot key crosses the network as one row per task.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from duecourse.errors import IntegrityError
 from duecourse.functions.amounts import or_zero
+from duecourse.operators.reshape import stack
 
 Tables = Mapping[str, DataFrame]
 
@@ -30,7 +30,14 @@ def repeated_keys(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
 
 def dangling_values(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:
     """The child's values that are null or absent from the parent, with their ``row_count``."""
-    return key_sizes(child, [column]).join(parent.select(column).distinct(), column, "left_anti")
+    # Not an anti join: the optimizer may move one below the count and shuffle a hot value whole.
+    both = stack("in_child", {True: child.select(column), False: parent.select(column)})
+    return (
+        both.groupBy(column)
+        .agg(F.count_if("in_child").alias("row_count"), F.bool_and("in_child").alias("absent"))
+        .where((F.col("row_count") > 0) & (F.col("absent") | F.isnull(column)))
+        .drop("absent")
+    )
 
 
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-A side within the session's broadcast limit is broadcast by Spark, which makes skew harmless.
+A side within the session's broadcast limit is broadcast, which makes skew harmless.
 Beyond that limit hot keys are salted. Adaptive execution cannot be left to do this: it does not
 split a join whose other side comes straight out of an aggregation, as deduplicated tables do.
 """
@@ -53,7 +53,7 @@ def lookup(
     if how not in _LOOKUP_KINDS:
         raise ValueError(f"A lookup is one of {', '.join(_LOOKUP_KINDS)}, not {how!r}")
     if fits_broadcast(dimension):
-        return join_on(facts, dimension, keys, how, nulls_match)
+        return join_on(facts, F.broadcast(dimension), keys, how, nulls_match)
     if census is None:
         census = facts = materialize(facts)
     is_hot = hot_key_filter(census, keys)
@@ -66,7 +66,7 @@ def lookup(
 def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join of two stored tables, either or both of which may have hot keys."""
     if fits_broadcast(right):
-        return left.join(right, list(keys))
+        return left.join(F.broadcast(right), list(keys))
     hot_on_left, hot_on_right = hot_key_filter(left, keys), hot_key_filter(right, keys)
     salts = []
     if hot_on_left is not None:

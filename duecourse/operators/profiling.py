@@ -14,7 +14,7 @@ from duecourse.functions.names import named
 from duecourse.functions.text import is_blank
 from duecourse.operators.joins import lookup
 from duecourse.operators.quantiles import quantiles_of_counts, value_counts
-from duecourse.operators.reshape import as_rows, empty_frame, stack
+from duecourse.operators.reshape import as_rows, empty_frame, stack, union_all
 from duecourse.sources.workspace import materialize
 
 STATISTICS = ("min_value", "max_value", "avg_value", "stddev_value", "median_value")
@@ -70,7 +70,10 @@ def column_fingerprints(rows: DataFrame) -> DataFrame:
     contents = (
         rows.select(cells)
         .groupBy("position")
-        .agg(F.count_distinct("value").alias("values"), F.sum(F.octet_length("value")).alias("bytes"))
+        .agg(
+            F.count_distinct("value").alias("values"),
+            F.sum(F.octet_length("value")).alias("bytes"),
+        )
     )
     return (
         column_counts(rows)
@@ -93,7 +96,12 @@ def numeric_value_counts(rows: DataFrame, groups: Sequence[str] = ()) -> DataFra
         schema = rows.select(*groups).schema.add("column_name", "string")
         return empty_frame(rows.sparkSession, schema.add("value", "double").add("weight", "long"))
     doubles = rows.select(*groups, *[named(name).cast("double").alias(name) for name in columns])
-    return value_counts(doubles, columns, groups)
+    counts = value_counts(doubles, columns, groups)
+    if groups:
+        return counts
+    # A weightless entry for each column keeps the columns of an empty table in the profile.
+    weightless = as_rows({"column_name": name, "weight": 0} for name in columns)
+    return union_all([counts, rows.sparkSession.range(0, 1, 1, 1).select(weightless)])
 
 
 def distributions(counts: DataFrame, groups: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +29,9 @@ def stack(label: str, frames: Mapping[object, DataFrame]) -> DataFrame:
 
 def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
     """A generator that turns each input row into one row per record of columns or constants."""
+    label = cache(F.lit)
     structs = [
-        F.struct(*[F.lit(value).alias(name) for name, value in record.items()])
+        F.named_struct(*[part for name in record for part in (label(name), F.lit(record[name]))])
         for record in records
     ]
     return F.inline(F.array(*structs))

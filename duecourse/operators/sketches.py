@@ -30,12 +30,12 @@ def quantile_estimates(rows: DataFrame, percents: Sequence[int], rank_error: flo
         schema = "column_name string, percent int, value_count bigint, estimate double"
         return empty_frame(rows.sparkSession, schema)
     fractions = [percent / 100 for percent in percents]
-    sketched = rows.select(
+    sketched = rows.select(*[named(name).cast("double").alias(name) for name in columns]).select(
         as_rows(
             {
                 "column_name": name,
                 "value_count": F.count(named(name)),
-                "estimates": approximate_quantile(named(name).cast("double"), fractions, rank_error),
+                "estimates": approximate_quantile(named(name), fractions, rank_error),
             }
             for name in columns
         )

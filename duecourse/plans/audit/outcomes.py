@@ -25,7 +25,7 @@ PERSON = "customer_unique_id"
 
 
 def cohort_figures() -> list[Column]:
-    """Aggregates of raw orders: the ``cohort_rows`` that can be judged, and their ``late_share``."""
+    """Aggregates of raw orders: the ``cohort_rows`` that can be judged and their ``late_share``."""
     late = F.when(in_raw_cohort(), is_late().cast("double"))
     return [F.count(late).alias("cohort_rows"), F.avg(late).alias("late_share")]
 

@@ -67,7 +67,7 @@ def raw_versus_clean_profile(spark: SparkSession, source: str) -> DataFrame:
 
 
 def translation_coverage(spark: SparkSession, source: str) -> DataFrame:
-    """Whether each category's translation is ok, missing, blank or repeated, and what it affects."""
+    """Per category: is its translation ok, missing, blank or repeated, and what does it affect."""
     tables = CleanTables.read(spark, source, PRODUCTS, TRANSLATIONS, ITEMS)
     usage = (
         CLEANING[PRODUCTS]

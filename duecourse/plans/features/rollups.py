@@ -1,15 +1,14 @@
 """From items and payments to one row per order.
 
-The two are rolled up separately and joined afterwards, so that neither multiplies the other. Both
-rollups count in two steps and keep no set of values, so an order of any size is safe.
+The two are rolled up separately and joined afterwards, so that neither multiplies the other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duecourse.functions.amounts import mean_in_cents
+from duecourse.functions.amounts import to_money, to_units
 from duecourse.functions.text import bucket_category
 from duecourse.operators.joins import lookup, with_known_size
 from duecourse.plans.cleaning.tables import CleanTables, clean_order_payments
@@ -20,6 +19,8 @@ from duecourse.sources.workspace import materialize
 ITEM_INPUTS = (ITEMS, PRODUCTS, SELLERS, TRANSLATIONS)
 ORDER_MONEY = "decimal(14,2)"
 CATEGORY = "product_category_name"
+WEIGHT = "product_weight_g"
+ITEM_ATTRIBUTES = (CATEGORY, WEIGHT, "seller_state")
 
 # The product categories that keep a bucket of their own.
 MAIN_CATEGORIES = (
@@ -33,11 +34,13 @@ MAIN_CATEGORIES = (
     "telephony",
 )
 
+_TALLIES = ("items", "price_units", "freight_units")
+
 
 def enrich_items(items: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
     """Add category, weight and seller state; items of an unknown product or seller are dropped."""
     items = materialize(items)
-    products = with_known_size(products.select("product_id", CATEGORY, "product_weight_g"))
+    products = with_known_size(products.select("product_id", CATEGORY, WEIGHT))
     sellers = sellers.select("seller_id", "seller_state")
     with_product = lookup(items, products, ["product_id"], census=items)
     return lookup(with_product, sellers, ["seller_id"], census=items)
@@ -50,33 +53,37 @@ def enriched_items(tables: CleanTables) -> DataFrame:
 
 def sum_amounts(capped: DataFrame) -> DataFrame:
     """Per order, only those columns of :func:`roll_up_items` that depend on the caps."""
-    totals = _order_amounts(F.sum("price_capped"), F.sum("freight_capped"), F.count("*"))
-    return capped.groupBy("order_id").agg(*totals)
+    return _as_tallies(capped).groupBy("order_id").agg(*_order_amounts())
 
 
 def roll_up_items(capped: DataFrame) -> DataFrame:
     """Per order: its size, value, variety, dominant category and heaviest product.
 
     The dominant category is the most frequent known one, ties going to the smallest name.
+
+    Items are first added up, on the map side, into one cell per order, category and seller state.
+    Only these few cells, not the items, are then brought together by order.
     """
-    by_category, by_state = ["order_id", CATEGORY], ["order_id", "seller_state"]
-    per_category = F.grouping("seller_state") == 1
-    facets = capped.groupingSets([by_category, by_state], *by_category, "seller_state").agg(
-        F.when(per_category, F.count("*")).alias("items"),
-        F.when(per_category, F.sum("price_capped")).alias("price"),
-        F.when(per_category, F.sum("freight_capped")).alias("freight"),
-        F.max("product_weight_g").alias("weight"),
+    totals = [*[F.sum(name).alias(name) for name in _TALLIES], F.max(WEIGHT).alias(WEIGHT)]
+    cells = _as_tallies(capped).groupBy("order_id", CATEGORY, "seller_state").agg(*totals)
+    within_state = Window.partitionBy("order_id", "seller_state").orderBy(CATEGORY)
+    state_once = F.when(F.row_number().over(within_state) == 1, F.col("seller_state"))
+    categories = (
+        cells.repartition("order_id")
+        .withColumn("state_once", state_once)
+        .groupBy("order_id", CATEGORY)
+        .agg(*totals, F.count("state_once").alias("states"))
     )
-    standing = F.when(F.col(CATEGORY).isNotNull(), F.struct(-F.col("items"), CATEGORY))
+    standing = F.when(F.isnotnull(CATEGORY), F.struct(F.negative("items"), CATEGORY))
     dominant = F.min(standing)[CATEGORY]
-    return facets.groupBy("order_id").agg(
+    return categories.groupBy("order_id").agg(
         F.sum("items").alias("item_count"),
-        *_order_amounts(F.sum("price"), F.sum("freight"), F.sum("items")),
+        *_order_amounts(),
         F.count(CATEGORY).alias("distinct_categories"),
         dominant.alias("dominant_category"),
         bucket_category(dominant, MAIN_CATEGORIES).alias("product_category_bucket"),
-        F.count("seller_state").alias("distinct_seller_states"),
-        F.max("weight").alias("max_product_weight_g"),
+        F.sum("states").alias("distinct_seller_states"),
+        F.max(WEIGHT).alias("max_product_weight_g"),
     )
 
 
@@ -94,8 +101,7 @@ def capped_items(spark: SparkSession, source: str) -> DataFrame:
     tables = CleanTables.read(spark, source, *ITEM_INPUTS)
     capped = Caps.fit(tables.stored_items).apply(enriched_items(tables))
     ids = ["order_id", "order_item_id", "product_id", "seller_id"]
-    attributes = [CATEGORY, "product_weight_g", "seller_state"]
-    return capped.select(*ids, *attributes, "price_capped", "freight_capped")
+    return capped.select(*ids, *ITEM_ATTRIBUTES, "price_capped", "freight_capped")
 
 
 def order_item_rollup(spark: SparkSession, source: str) -> DataFrame:
@@ -108,10 +114,16 @@ def order_payment_rollup(spark: SparkSession, source: str) -> DataFrame:
     return roll_up_payments(clean_order_payments(spark, source))
 
 
-def _order_amounts(price: Column, freight: Column, count: Column) -> list[Column]:
-    """An order's three amounts from its exact totals, each rounded to cents once."""
+def _as_tallies(capped: DataFrame) -> DataFrame:
+    values = [F.lit(1), to_units(F.col("price_capped")), to_units(F.col("freight_capped"))]
+    return capped.withColumns(dict(zip(_TALLIES, values)))
+
+
+def _order_amounts() -> list[Column]:
+    """Aggregates of tallies: an order's three amounts, each rounded to cents once."""
+    items, price, freight = map(F.sum, _TALLIES)
     return [
-        price.cast(ORDER_MONEY).alias("item_value_capped"),
-        freight.cast(ORDER_MONEY).alias("freight_value_capped"),
-        mean_in_cents(price, count).cast(ORDER_MONEY).alias("avg_item_price_capped"),
+        to_money(price).cast(ORDER_MONEY).alias("item_value_capped"),
+        to_money(freight).cast(ORDER_MONEY).alias("freight_value_capped"),
+        to_money(price, divided_by=items).cast(ORDER_MONEY).alias("avg_item_price_capped"),
     ]

@@ -13,7 +13,7 @@ from duecourse.plans.cleaning.tables import CleanTables
 from duecourse.plans.features.caps import Caps
 from duecourse.plans.features.context import describe_orders, label_orders, with_contents
 from duecourse.plans.features.history import HISTORY_COLUMNS, with_history
-from duecourse.plans.orders import LABEL, PURCHASED, has_outcome, is_open
+from duecourse.plans.orders import LABEL, has_outcome, is_open
 from duecourse.sources.catalog import Source
 from duecourse.sources.csv import publish_sorted, read_csv, with_file_position
 from duecourse.sources.files import ClusterPath

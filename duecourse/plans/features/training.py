@@ -18,7 +18,12 @@ from duecourse.plans.features.context import (
     with_payment_features,
 )
 from duecourse.plans.features.history import with_history
-from duecourse.plans.features.rollups import CATEGORY, ITEM_INPUTS, enriched_items, sum_amounts
+from duecourse.plans.features.rollups import (
+    ITEM_ATTRIBUTES,
+    ITEM_INPUTS,
+    enriched_items,
+    sum_amounts,
+)
 from duecourse.plans.features.store import CONTEXT_COLUMNS
 from duecourse.plans.orders import DELIVERED, PURCHASED, outcome_known_at
 from duecourse.sources.schemas import CUSTOMERS, ORDERS, PAYMENTS
@@ -48,7 +53,7 @@ class UncappedOrders:
     """
 
     orders: DataFrame
-    """The feature table's orders with their delivery time and all features that caps leave alone."""
+    """The modelled orders with their delivery time and all features that caps leave alone."""
     items: DataFrame
     """The amounts of all clean items, which caps are fitted on."""
     counted_items: DataFrame
@@ -57,8 +62,7 @@ class UncappedOrders:
     @classmethod
     def build(cls, tables: CleanTables) -> UncappedOrders:
         """Prepare the orders, with payment features if the tables include payments."""
-        attributes = [CATEGORY, "product_weight_g", "seller_state"]
-        counted = materialize(enriched_items(tables).select("order_id", *AMOUNTS, *attributes))
+        counted = materialize(enriched_items(tables).select("order_id", *AMOUNTS, *ITEM_ATTRIBUTES))
         orders = with_item_features(label_orders(tables), counted, Caps())
         if PAYMENTS in tables.raw:
             orders = with_payment_features(orders, tables[PAYMENTS])

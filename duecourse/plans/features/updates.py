@@ -83,12 +83,12 @@ def feature_changes(stored: DataFrame, states: DataFrame, raw: Tables, caps: Cap
     after = finish_features(staying.unionByName(arriving))
 
     old, new = F.col("old"), F.col("new")
-    change_type = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated")
+    change = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated")
     return (
         before.select("order_id", F.struct(*FEATURE_COLUMNS).alias("old"))
         .join(after.select("order_id", F.struct(*FEATURE_COLUMNS).alias("new")), "order_id", "full")
         .where(~old.eqNullSafe(new))
-        .select(change_type.alias("change_type"), F.coalesce(new, old).alias("row"))
+        .select(change.alias("change_type"), F.coalesce(new, old).alias("row"))
         .select("change_type", "row.*")
     )
 

@@ -32,10 +32,10 @@ VALIDATION_START = date(2023, 4, 1)
 CANDIDATES: Mapping[str, Learner] = {
     "logistic_regression": logistic_regression,
     "shrunken_logistic_regression": partial(logistic_regression, prior_variance=0.05),
-    "random_forest": lambda _: RandomForestClassifier(
+    "random_forest": lambda *_: RandomForestClassifier(
         labelCol=LABEL, numTrees=30, maxDepth=7, minInstancesPerNode=10, seed=1
     ),
-    "boosted_trees": lambda _: GBTClassifier(
+    "boosted_trees": lambda *_: GBTClassifier(
         labelCol=LABEL, maxIter=15, maxDepth=3, stepSize=0.3, minInstancesPerNode=10, seed=1
     ),
 }

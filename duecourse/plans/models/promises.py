@@ -26,11 +26,11 @@ _MARGIN_RANK_ERROR = 0.0005
 
 
 def suggest_delivery_days(training: DataFrame, orders: DataFrame) -> DataFrame:
-    """Add ``suggested_days``: what nine in ten such orders would meet, by training's ``actual_days``.
+    """Learn from ``actual_days``, and add the ``suggested_days`` that nine in ten orders meet.
 
     Delays multiply rather than add, so the model is a regression on a logarithmic scale (the
     inverse hyperbolic sine, which also takes negative times), plus the margin that covers nine in
-    ten of its training errors. It is solved in one pass. Without training orders the result is null.
+    ten of its training errors. Without training orders the suggestion is null.
     """
     training = training.withColumn("target", F.asinh("actual_days"))
     size, lowest, highest = training.agg(F.count("*"), F.min("target"), F.max("target")).first()
@@ -51,7 +51,7 @@ def suggest_delivery_days(training: DataFrame, orders: DataFrame) -> DataFrame:
 def delivery_promise_model(
     spark: SparkSession, source: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Suggest a delivery time for each order from the cutoff on, next to the time it really took."""
+    """Suggest a delivery time for each order from the cutoff on, next to the time that it took."""
     uncapped = UncappedOrders.build(CleanTables.read(spark, source))
     features = materialize(uncapped.features(uncapped.caps_before(cutoff)))
     features = features.withColumn("actual_days", elapsed_days(F.col(PURCHASED), F.col(DELIVERED)))

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,14 +29,19 @@ from duecourse.sources.workspace import materialize, output_folder
 
 PROBABILITY = "late_probability"
 
-Learner = Callable[[int], Estimator]
-"""Makes a classifier for the given number of training orders."""
+Learner = Callable[[int, float], Estimator]
+"""Makes a classifier, given the number of training orders and their late share."""
 
 
-def logistic_regression(training_orders: int, prior_variance: float = 1.0) -> Estimator:
-    """A regression with a normal prior on its weights, which reins in rare levels only."""
-    penalty = 1 / (prior_variance * training_orders)
-    return LogisticRegression(labelCol=LABEL, regParam=penalty, standardization=False)
+def logistic_regression(orders: int, late_share: float, prior_variance: float = 1.0) -> Estimator:
+    """A regression with about a normal prior on its weights, which reins in rare levels only.
+
+    It is solved by reweighted least squares, which reaches the optimum in some ten passes over the
+    data where gradient methods need hundreds. That solver scales its penalty by the labels' summed
+    variance, hence the division.
+    """
+    penalty = 1 / (prior_variance * orders * late_share * (1 - late_share))
+    return GeneralizedLinearRegression(family="binomial", labelCol=LABEL, regParam=penalty)
 
 
 @dataclass(frozen=True)
@@ -55,7 +61,7 @@ class RiskModel:
         """Learn from labelled feature rows, which are read several times."""
         orders, late_share = training.agg(F.count("*"), F.avg(LABEL)).first()
         late_share = late_share or 0.0
-        fitted = fit_model(training, learner(orders)) if 0 < late_share < 1 else None
+        fitted = fit_model(training, learner(orders, late_share)) if 0 < late_share < 1 else None
         return cls(caps, orders, late_share, fitted)
 
     @classmethod
@@ -81,7 +87,10 @@ class RiskModel:
         """Add ``late_probability`` to feature rows that were built with this model's caps."""
         if self.fitted is None:
             return orders.withColumn(PROBABILITY, F.lit(self.late_share))
-        late = vector_to_array(F.col("probability"))[1]
+        if isinstance(self.fitted.stages[-1], ProbabilisticClassificationModel):
+            late = vector_to_array(F.col("probability"))[1]
+        else:
+            late = F.col("prediction")
         return apply_model(self.fitted, orders).select(*orders.columns, late.alias(PROBABILITY))
 
 

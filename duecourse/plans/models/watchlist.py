@@ -79,7 +79,9 @@ def open_order_watchlist(spark: SparkSession, source: str, output: str | None =
     return publish_watchlist(CleanTables.read(spark, source), output_folder(spark, output)).ranking
 
 
-def late_risk_explanations(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def late_risk_explanations(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Publish the watchlist, and give each order on it the three main reasons for its risk."""
     watchlist = publish_watchlist(CleanTables.read(spark, source), output_folder(spark, output))
     reasons = explain_risks(watchlist.model, watchlist.training, watchlist.open_orders)

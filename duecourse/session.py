@@ -16,6 +16,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Above 2,000 partitions Spark averages shuffle block sizes, which would hide skewed ones.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # One job compiles several hundred classes. Keeping them spares every later batch the work.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

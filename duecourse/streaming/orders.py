@@ -79,7 +79,8 @@ def track_customer_history(
         moved = restrict_to(held, changed_ids).unionByName(arriving)
         touched = materialize(moved.select("customer_key").distinct())
         staying = restrict_to(held, touched).join(changed_ids, "order_id", "left_anti")
-        history = touched.join(current_history(staying.unionByName(arriving)), "customer_key", "left")
+        remaining = current_history(staying.unionByName(arriving))
+        history = touched.join(remaining, "customer_key", "left")
         # Customers first: a replay needs the orders as they were, to find who lost one.
         result.merge(history, F.col("order_count").isNull(), batch=batch)
         placed = changed_ids.join(arriving, "order_id", "left")
@@ -117,7 +118,8 @@ def assemble_order_features(
 
         def clean_rows(name: str) -> DataFrame:
             held = restrict_to(best_rows[name].read(), touched).select("raw.*")
-            best = materialize(CLEANING[name].survivors(held.unionByName(mixed.select(f"{name}.*"))))
+            candidates = held.unionByName(mixed.select(f"{name}.*"))
+            best = materialize(CLEANING[name].survivors(candidates))
             best_rows[name].merge(best, batch=batch)
             return CLEANING[name].repair(best)
 

@@ -30,7 +30,9 @@ LABEL_CHANGES_SCHEMA = (
 ALERTS_SCHEMA = "order_id string, overdue_since timestamp_ntz, resolved_at timestamp_ntz"
 
 
-def log_label_changes(updates: DataFrame, orders: DataFrame, output: str | None = None) -> StreamJob:
+def log_label_changes(
+    updates: DataFrame, orders: DataFrame, output: str | None = None
+) -> StreamJob:
     """Keep ``label_changes``: each update by which a late label appears, flips or is withdrawn.
 
     ``orders`` are the clean orders as they were before the feed began.
