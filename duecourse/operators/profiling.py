@@ -148,7 +148,9 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .withColumn("pair", F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))))
         .select("pair", F.when(b.isNotNull(), a).alias("a"), F.when(a.isNotNull(), b).alias("b"))
     )
-    correlation = F.try_divide(F.covar_pop("a", "b"), F.sqrt(F.var_pop("a") * F.var_pop("b")))
+    # Merging partial variances can leave a constant with a trace of one, so its range decides.
+    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    correlation = F.when(both_vary, F.covar_pop("a", "b") / F.stddev_pop("a") / F.stddev_pop("b"))
     return (
         observations.groupBy("pair")
         .agg(F.count("a").alias("pair_count"), correlation.alias("correlation"))

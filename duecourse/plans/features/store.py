@@ -90,7 +90,7 @@ def publish_features(raw: Tables, output: ClusterPath, export: bool = False) ->
     def before_publishing(stored: DataFrame) -> None:
         one_row_per_order(stored)
         if export:
-            publish_sorted(stored, output / EXPORT_NAME, ["order_id"])
+            export_features(stored, output)
 
     with scratch_scope():
         tables = CleanTables(raw)
@@ -99,6 +99,11 @@ def publish_features(raw: Tables, output: ClusterPath, export: bool = False) ->
         return feature_table(output).replace(features, before_publishing, caps=caps.to_json())
 
 
+def export_features(stored: DataFrame, output: ClusterPath) -> DataFrame:
+    """Publish stored features as CSV sorted by order, and return the records as read back."""
+    return publish_sorted(stored, output / EXPORT_NAME, ["order_id"])
+
+
 def read_export(output: ClusterPath) -> DataFrame:
     """The records of the current CSV export, under the feature table's schema."""
     return read_csv(Publication(output / EXPORT_NAME).current_folder(), feature_schema())
@@ -122,10 +127,12 @@ def stored_features(spark: SparkSession, source: str, output: str | None = None)
 
 
 def feature_store_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Build and export the feature table; return each exported record with its ``position``."""
+    """Export the stored feature table, and return each exported record with its ``position``.
+
+    The table is built first if the output folder has none.
+    """
     folder = output_folder(spark, output)
-    publish_features(Source(spark, source).tables(*FEATURE_INPUTS), folder, export=True)
-    return with_file_position(read_export(folder))
+    return with_file_position(export_features(stored_features(spark, source, folder.uri), folder))
 
 
 def open_order_features(spark: SparkSession, source: str) -> DataFrame:

@@ -26,7 +26,7 @@ def odds_ratios(features: DataFrame) -> DataFrame:
     """
     predictors = [name for name in numeric_columns(features) if name != LABEL]
     values = [F.col(name).cast("double") for name in predictors]
-    moments = [F.array(F.avg(value), F.stddev_samp(value)) for value in values]
+    moments = [F.array(F.avg(value), _deviation(value)) for value in values]
     late_share, *scales = features.agg(F.avg(LABEL), *moments).first()
     if late_share in (None, 0, 1):
         return empty_frame(features.sparkSession, "term string, odds_ratio double")
@@ -47,5 +47,10 @@ def late_odds_ratios(spark: SparkSession, source: str, output: str | None = None
     return odds_ratios(stored_features(spark, source, output))
 
 
+def _deviation(value: Column) -> Column:
+    """Null for a constant column, to which rounding could otherwise lend a trace of spread."""
+    return F.when(F.min(value) < F.max(value), F.stddev_samp(value))
+
+
 def _standardized(value: Column, mean: float | None, deviation: float | None) -> Column:
     return F.coalesce((value - mean) / deviation, F.lit(0.0)) if deviation else F.lit(0.0)

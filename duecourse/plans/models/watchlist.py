@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from duecourse.sources.files import ClusterPath
 from duecourse.sources.tables import Table
 from duecourse.sources.workspace import materialize, output_folder
 
+MODEL_NAME = "watchlist_model"
 REASONS_PER_ORDER = 3
 
 
@@ -27,34 +29,41 @@ class Watchlist:
 
     ranking: DataFrame
     model: RiskModel
-    training: DataFrame
+    labelled: DataFrame
     open_orders: DataFrame
 
 
-def publish_watchlist(tables: CleanTables, output: ClusterPath) -> Watchlist:
-    """Train on all labelled orders, store the model, and store the ranking that it gives."""
-    caps = Caps.fit(tables.stored_items)
-    features = materialize(labelled_and_open_features(tables, caps))
-    training = features.where(F.col(LABEL).isNotNull())
-    open_orders = features.where(F.col(LABEL).isNull())
+def publish_watchlist(tables: CleanTables, output: ClusterPath, retrain: bool = True) -> Watchlist:
+    """Rank the open orders with the stored model and its caps, and store the ranking.
 
-    RiskModel.fit(training, caps).publish(output / "watchlist_model")
-    model = RiskModel.load(output / "watchlist_model")
+    With ``retrain``, caps and model are first fitted anew on all labelled orders and stored.
+    """
+
+    @cache
+    def features(caps: Caps) -> DataFrame:
+        return materialize(labelled_and_open_features(tables, caps))
+
+    if retrain:
+        caps = Caps.fit(tables.stored_items)
+        RiskModel.fit(features(caps).where(F.isnotnull(LABEL)), caps).publish(output / MODEL_NAME)
+    model = RiskModel.load(output / MODEL_NAME)
+    labelled = features(model.caps).where(F.isnotnull(LABEL))
+    open_orders = features(model.caps).where(F.isnull(LABEL))
     scores = model.score(open_orders).select("order_id", "customer_state", PROBABILITY)
     ranking = with_position(scores, [], [F.desc(PROBABILITY), "order_id"], "risk_rank")
     stored = Table(output / "watchlist", ["order_id"]).replace(ranking, one_row_per_order)
-    return Watchlist(stored, model, training, open_orders)
+    return Watchlist(stored, model, labelled, open_orders)
 
 
-def explain_risks(model: RiskModel, training: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per order, the features that raise its odds most above those of an average training order.
+def explain_risks(model: RiskModel, labelled: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per order, the features that raise its odds most above those of an average labelled order.
 
     The model is linear in log-odds, so this split is exact: ``odds_multiplier`` is the factor by
     which the feature's value multiplies the odds. An order that nothing raises gets one empty row.
     """
     names = [*MEASURES, *CATEGORIES]
     terms = dict.fromkeys(names, F.lit(0.0)) if model.fitted is None else linear_terms(model.fitted)
-    usual = training.agg(*[F.avg(terms[name]).alias(name) for name in names]).first()
+    usual = labelled.agg(*[F.avg(terms[name]).alias(name) for name in names]).first()
     effects = [
         F.struct(
             F.exp(terms[name] - (usual[name] or 0.0)).alias("odds_multiplier"),
@@ -74,9 +83,15 @@ def explain_risks(model: RiskModel, training: DataFrame, orders: DataFrame) -> D
     )
 
 
-def open_order_watchlist(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Score every order still under way and publish ``watchlist``, the riskiest order first."""
-    return publish_watchlist(CleanTables.read(spark, source), output_folder(spark, output)).ranking
+def open_order_watchlist(
+    spark: SparkSession, source: str, output: str | None = None, retrain: bool = True
+) -> DataFrame:
+    """Score every order still under way and publish ``watchlist``, the riskiest order first.
+
+    Without ``retrain``, the model and caps that an earlier run stored in ``output`` are used.
+    """
+    tables = CleanTables.read(spark, source)
+    return publish_watchlist(tables, output_folder(spark, output), retrain).ranking
 
 
 def late_risk_explanations(
@@ -84,5 +99,5 @@ def late_risk_explanations(
 ) -> DataFrame:
     """Publish the watchlist, and give each order on it the three main reasons for its risk."""
     watchlist = publish_watchlist(CleanTables.read(spark, source), output_folder(spark, output))
-    reasons = explain_risks(watchlist.model, watchlist.training, watchlist.open_orders)
+    reasons = explain_risks(watchlist.model, watchlist.labelled, watchlist.open_orders)
     return watchlist.ranking.select("order_id", "risk_rank", PROBABILITY).join(reasons, "order_id")

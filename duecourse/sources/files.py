@@ -66,10 +66,16 @@ class ClusterPath:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise StorageError(f"Cannot create {target.uri}; is another job writing there?")
 
-    def remove(self) -> None:
-        """Delete this folder. Only for scratch folders that the running job named and wrote."""
-        self._system.delete(self._path, True)
 
-    def remove_on_exit(self) -> None:
-        """Like :meth:`remove`, but when the application ends."""
+class ScratchFolder(ClusterPath):
+    """A new folder with a random name: the only kind of path that the library ever deletes."""
+
+    def __init__(self, parent: ClusterPath):
+        super().__init__(parent.spark, (parent / f"scratch-{uuid.uuid4().hex}").uri)
+        self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Delete the folder now rather than when the application ends."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -17,11 +17,11 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from duecourse.errors import StorageError
-from duecourse.sources.files import ClusterPath
+from duecourse.sources.files import ClusterPath, ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scope: ContextVar[list[ClusterPath] | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
 _materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
@@ -37,33 +37,32 @@ def shared_folder(spark: SparkSession) -> ClusterPath:
     return ClusterPath(spark, folder)
 
 
-def fresh_folder(spark: SparkSession, label: str) -> ClusterPath:
-    """A path in the shared folder that nothing has used."""
-    application = f"duecourse-{spark.sparkContext.applicationId}"
-    return shared_folder(spark) / application / f"{label}-{uuid.uuid4().hex}"
-
-
 def output_folder(spark: SparkSession, output: str | None) -> ClusterPath:
     """Where a job publishes: the caller's folder, or else a new one in the shared folder."""
-    return fresh_folder(spark, "output") if output is None else ClusterPath(spark, str(output))
+    if output is None:
+        return _application_folder(spark) / f"output-{uuid.uuid4().hex}"
+    return ClusterPath(spark, str(output))
+
+
+def scratch_folder(spark: SparkSession) -> ScratchFolder:
+    """An empty folder that lasts until the enclosing :func:`scratch_scope` or application ends."""
+    folder = ScratchFolder(_application_folder(spark))
+    scope = _scope.get()
+    if scope is not None:
+        scope.append(folder)
+    return folder
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute rows once and return them as a scratch table, read through ``spark`` if given.
 
-    The table lasts until the enclosing :func:`scratch_scope` ends, or else until the application
-    does. Rows that are a scratch table already come back as they are.
+    Rows that are a scratch table already come back as they are.
     """
     if rows in _materialized:
         return rows
     spark = spark or rows.sparkSession
-    folder = fresh_folder(spark, "scratch")
-    rows.write.parquet(folder.uri)
-    scope = _scope.get()
-    if scope is None:
-        folder.remove_on_exit()
-    else:
-        scope.append(folder)
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder.uri, mode="append")
     stored = spark.read.schema(rows.schema).parquet(folder.uri)
     _materialized.add(stored)
     return stored
@@ -72,7 +71,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch tables written inside the block when it ends."""
-    written: list[ClusterPath] = []
+    written: list[ScratchFolder] = []
     token = _scope.set(written)
     try:
         yield
@@ -80,3 +79,7 @@ def scratch_scope() -> Iterator[None]:
         _scope.reset(token)
         for folder in written:
             folder.remove()
+
+
+def _application_folder(spark: SparkSession) -> ClusterPath:
+    return shared_folder(spark) / f"duecourse-{spark.sparkContext.applicationId}"

@@ -161,6 +161,13 @@ def test_the_watchlist_is_borne_out_and_explained(spark, sample, folder):
     assert blamed and max(blamed) < np.mean(column(under_way.values(), "promised_delivery_days"))
 
 
+def test_a_stored_model_scores_values_that_it_never_saw(spark, awkward, only_late, folder):
+    open_order_watchlist(spark, awkward, folder.uri)
+    (listed,) = open_order_watchlist(spark, only_late, folder.uri, retrain=False).collect()
+    assert listed.order_id == "open" and 0 < listed.late_probability < 1
+    assert Table(folder / "watchlist").read().collect() == [listed]
+
+
 def test_nine_in_ten_orders_meet_their_suggestion(spark, sample, orders, later_orders):
     rows = delivery_promise_model(spark, sample).collect()
     actual, suggested = column(rows, "actual_days"), column(rows, "suggested_days")

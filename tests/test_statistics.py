@@ -10,11 +10,17 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from duecourse.operators.profiling import column_counts, distributions, numeric_value_counts
+from duecourse.operators.profiling import (
+    column_counts,
+    distributions,
+    numeric_value_counts,
+    pairwise_correlations,
+)
 from duecourse.operators.quantiles import exact_quantiles
 from duecourse.operators.sketches import heavy_values
 from duecourse.plans.audit import profiles
 from duecourse.plans.features.caps import Caps, approx_price_caps
+from duecourse.plans.models.odds import odds_ratios
 from tests.comparison import assert_same_rows, defined_rows
 
 NAN, INFINITY = math.nan, math.inf
@@ -96,6 +102,26 @@ def test_profiles_accept_any_values_and_column_names(spark):
     assert [row.null_count for row in column_counts(rows).collect()] == [3, 2, 0, 0]
 
 
+def test_a_constant_correlates_with_nothing_and_moves_no_odds(spark):
+    rows = spark.range(0, 343, 1, 7).selectExpr(
+        "1 AS constant",
+        "IF(id % 2 = 0, id, NULL) AS even",
+        "INT(id % 2) AS is_late_delivery",
+        "-id AS reversed",
+    )
+    pairs = pairwise_correlations(rows, rows.columns).where("'even' IN (feature_a, feature_b)")
+    assert_same_rows(
+        pairs.collect(),
+        [
+            ("constant", "even", 172, None),
+            ("even", "is_late_delivery", 172, None),
+            ("even", "reversed", 172, -1.0),
+        ],
+    )
+    assert pairwise_correlations(rows, ["constant", "reversed"]).first().correlation is None
+    assert dict(odds_ratios(rows).collect())["constant"] == 1
+
+
 def test_estimated_quantiles_keep_their_rank_error(spark, any_source):
     estimates = profiles.approx_numeric_quantiles(spark, any_source).collect()
     assert len(estimates) == 5 * len(defined_rows(any_source, "numeric_profile"))
