@@ -1,11 +1,20 @@
 """Every batch job that reads a source folder, by name."""
 
 from duecourse.plans import phases
-from duecourse.plans.audit import defects, keys, outcomes, profiles, reports
+from duecourse.plans.audit import defects, feed, keys, outcomes, profiles, reports
 from duecourse.plans.cleaning import identity, tables
 from duecourse.plans.cleaning import review as cleaning_review
 from duecourse.plans.delivery import sellers, trends
-from duecourse.plans.features import caps, context, history, rollups, store, training, updates
+from duecourse.plans.features import (
+    caps,
+    context,
+    drift,
+    history,
+    rollups,
+    store,
+    training,
+    updates,
+)
 from duecourse.plans.features import review as feature_review
 from duecourse.plans.models import evaluation, odds, promises, risk, watchlist
 
@@ -26,6 +35,7 @@ _JOBS = (
     outcomes.monthly_order_quality,
     outcomes.visit_sequence,
     outcomes.visit_preview,
+    feed.update_feed_quality,
     reports.eda_summary,
     reports.quality_audit,
     tables.clean_orders,
@@ -61,6 +71,7 @@ _JOBS = (
     feature_review.cap_impact_by_category,
     feature_review.monthly_feature_profile,
     feature_review.feature_correlations,
+    drift.feature_drift,
     phases.run_all_phases,
     trends.late_rate_by_segment,
     trends.delivery_stage_durations,

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duecourse.concurrency import in_parallel
 from duecourse.functions.amounts import or_zero
 from duecourse.functions.text import lower_or_null
 from duecourse.operators.integrity import key_sizes
@@ -45,12 +46,28 @@ class CleanTables:
 
     def __getitem__(self, name: str) -> DataFrame:
         clean = CLEANING[name].clean(self.raw[name])
-        return translate_categories(clean, self.raw[TRANSLATIONS]) if name == PRODUCTS else clean
+        if name == PRODUCTS:
+            return translate_categories(clean, self.raw[TRANSLATIONS], self.census(PRODUCTS))
+        return clean
 
-    @cached_property
+    def census(self, name: str) -> DataFrame:
+        """A table repaired but not deduplicated: a plain scan that shows which keys are hot."""
+        return CLEANING[name].repair_all(self.raw[name])
+
+    @property
     def stored_items(self) -> DataFrame:
         """The clean items, deduplicated once, for jobs that read the largest table repeatedly."""
-        return materialize(self[ITEMS])
+        return self._stored[0]
+
+    @property
+    def stored_products(self) -> DataFrame:
+        """The clean products, stored so that their real size decides how items join them."""
+        return self._stored[1]
+
+    @cached_property
+    def _stored(self) -> list[DataFrame]:
+        spark = self.raw[ITEMS].sparkSession
+        return in_parallel(spark, lambda name: materialize(self[name]), [ITEMS, PRODUCTS])
 
 
 def normalize_translations(raw: DataFrame) -> DataFrame:
@@ -61,7 +78,9 @@ def normalize_translations(raw: DataFrame) -> DataFrame:
     )
 
 
-def translate_categories(products: DataFrame, raw_translations: DataFrame) -> DataFrame:
+def translate_categories(
+    products: DataFrame, raw_translations: DataFrame, census: DataFrame | None = None
+) -> DataFrame:
     """Give products their English category name where there is one.
 
     A name with several translation rows gives its products several rows. That fault belongs to the
@@ -69,7 +88,7 @@ def translate_categories(products: DataFrame, raw_translations: DataFrame) -> Da
     """
     names = normalize_translations(raw_translations)
     return (
-        lookup(products, names, ["product_category_name"], "left")
+        lookup(products, names, ["product_category_name"], "left", census=census)
         .withColumn("product_category_name", F.coalesce("english_name", "product_category_name"))
         .select(*products.columns)
     )

@@ -31,22 +31,23 @@ ROUTE = ["seller_state", "customer_state"]
 
 
 def consignments(tables: CleanTables) -> DataFrame:
-    """One row per order and known seller, with the seller's state and first ``handover_due``."""
+    """Each labelled order once per known seller, with their state and first ``handover_due``."""
     pairs = (
         tables[ITEMS]
         .groupBy("order_id", "seller_id")
         .agg(F.min("shipping_limit_date").alias("handover_due"))
     )
-    return lookup(pairs, tables[SELLERS].select("seller_id", "seller_state"), ["seller_id"])
+    census = tables.census(ITEMS)
+    of_known_sellers = lookup(pairs, tables[SELLERS], ["seller_id"], census=census)
+    return lookup(of_known_sellers, label_orders(tables), ["order_id"], census=census)
 
 
 def seller_late_ranking(spark: SparkSession, source: str) -> DataFrame:
     """Sellers ranked by the late orders they took part in, with the handovers that they missed."""
     tables = CleanTables.read(spark, source, *SELLER_INPUTS)
-    orders = label_orders(tables).select("order_id", HANDED_OVER, LABEL)
     missed = F.count_if(F.col(HANDED_OVER) > F.col("handover_due"))
     sellers = materialize(
-        lookup(consignments(tables), orders, ["order_id"])
+        consignments(tables)
         .groupBy("seller_id", "seller_state")
         .agg(*lateness(), missed.alias("missed_handovers"))
     )
@@ -60,17 +61,14 @@ def seller_late_ranking(spark: SparkSession, source: str) -> DataFrame:
 def route_delivery_times(spark: SparkSession, source: str) -> DataFrame:
     """Real and promised delivery times on each route from a seller state to a customer state."""
     tables = CleanTables.read(spark, source, *SELLER_INPUTS)
-    orders = label_orders(tables).select(
+    trips = consignments(tables).select(
         "order_id",
-        "customer_state",
+        *ROUTE,
         LABEL,
         elapsed_days(F.col(PURCHASED), F.col(DELIVERED)).alias("real"),
         F.col("promised_delivery_days").cast("double").alias("promised"),
     )
-    sellers = tables[SELLERS].select("seller_id", "seller_state")
-    origins = lookup(tables[ITEMS].select("order_id", "seller_id"), sellers, ["seller_id"])
-    trips = lookup(origins.select("order_id", "seller_state").distinct(), orders, ["order_id"])
-    trips = materialize(trips.drop("order_id"))
+    trips = materialize(trips.distinct().drop("order_id"))
 
     is_real = F.col("column_name") == "real"
     times = (
@@ -90,8 +88,7 @@ def seller_record_at_purchase(spark: SparkSession, source: str) -> DataFrame:
     """For each order and seller, the seller's deliveries of the 90 days before the purchase."""
     tables = CleanTables.read(spark, source, *SELLER_INPUTS)
     known_at = outcome_known_at().alias("known_at")
-    orders = label_orders(tables).select("order_id", PURCHASED, known_at, LABEL)
-    pairs = lookup(consignments(tables).select("order_id", "seller_id"), orders, ["order_id"])
+    pairs = consignments(tables).select("order_id", "seller_id", PURCHASED, known_at, LABEL)
     recent = {"recent_orders": F.lit(1), "recent_late_orders": F.col(LABEL)}
     return trailing_sums(pairs, ["seller_id"], PURCHASED, "known_at", RECORD_SPAN, recent).select(
         "order_id",

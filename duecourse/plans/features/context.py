@@ -16,11 +16,21 @@ from duecourse.plans.features.rollups import (
     roll_up_items,
     roll_up_payments,
 )
-from duecourse.plans.orders import DELIVERED, LABEL, PROMISED, PURCHASED, has_outcome, late_label
+from duecourse.plans.orders import (
+    DELIVERED,
+    LABEL,
+    PROMISED,
+    PURCHASED,
+    has_outcome,
+    is_open,
+    late_label,
+)
 from duecourse.sources.schemas import CUSTOMERS, ORDERS, PAYMENTS
 
 
-def describe_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def describe_orders(
+    orders: DataFrame, customers: DataFrame, census: DataFrame | None = None
+) -> DataFrame:
     """Add customer, calendar, promise and label to clean orders, dropping unknown customers' ones.
 
     ``customer_key`` is the person behind the customer record, or the record if it names none.
@@ -30,7 +40,7 @@ def describe_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
         F.coalesce("customer_unique_id", "customer_id").alias("customer_key"),
         "customer_state",
     )
-    return lookup(orders, buyers, ["customer_id"]).withColumns(
+    return lookup(orders, buyers, ["customer_id"], census=census).withColumns(
         {
             "purchase_month": F.month(PURCHASED),
             "purchase_day_of_week": day_of_week(F.col(PURCHASED)),
@@ -40,9 +50,10 @@ def describe_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def label_orders(tables: CleanTables) -> DataFrame:
-    """The described orders whose outcome is known."""
-    return describe_orders(tables[ORDERS].where(has_outcome()), tables[CUSTOMERS])
+def label_orders(tables: CleanTables, include_open: bool = False) -> DataFrame:
+    """The described orders whose outcome is known and, if asked, those still on their way."""
+    orders = tables[ORDERS].where(has_outcome() | is_open() if include_open else has_outcome())
+    return describe_orders(orders, tables[CUSTOMERS], tables.census(ORDERS))
 
 
 def with_item_features(orders: DataFrame, enriched: DataFrame, caps: Caps) -> DataFrame:

@@ -29,11 +29,11 @@ from duecourse.sources.workspace import materialize
 
 def count_usable_items(items: DataFrame, tables: CleanTables) -> DataFrame:
     """Per order with clean items, its ``usable_items``: those with a known product and seller."""
-    items = flagged = materialize(items.select("order_id", "product_id", "seller_id"))
+    flagged = items.select("order_id", "product_id", "seller_id")
     for table in (PRODUCTS, SELLERS):
         rule = CLEANING[table]
         known = rule.keyed(tables.raw[table]).select(*rule.key, F.lit(True).alias(table)).distinct()
-        flagged = lookup(flagged, known, rule.key, "left", census=items)
+        flagged = lookup(flagged, known, rule.key, "left", census=tables.census(ITEMS))
     usable = F.count_if(F.col(PRODUCTS) & F.col(SELLERS))
     return flagged.groupBy("order_id").agg(usable.alias("usable_items"))
 
@@ -76,7 +76,7 @@ def cohort_attrition(spark: SparkSession, source: str) -> DataFrame:
         .when(F.col("usable_items") == 0, "only_orphan_items")
     )
     return (
-        lookup(tables[ORDERS], customers, ["customer_id"], "left")
+        lookup(tables[ORDERS], customers, ["customer_id"], "left", census=tables.census(ORDERS))
         .join(count_usable_items(tables[ITEMS], tables), "order_id", "left")
         .select("order_id", STATUS, reason.alias("reason"))
         .where(F.col("reason").isNotNull())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from duecourse.functions.amounts import to_money, to_units
 from duecourse.functions.text import bucket_category
-from duecourse.operators.joins import lookup, with_known_size
+from duecourse.operators.joins import lookup
 from duecourse.plans.cleaning.tables import CleanTables, clean_order_payments
 from duecourse.plans.features.caps import Caps
 from duecourse.sources.schemas import ITEMS, PRODUCTS, SELLERS, TRANSLATIONS
@@ -40,7 +40,7 @@ _TALLIES = ("items", "price_units", "freight_units")
 def enrich_items(items: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
     """Add category, weight and seller state; items of an unknown product or seller are dropped."""
     items = materialize(items)
-    products = with_known_size(products.select("product_id", CATEGORY, WEIGHT))
+    products = products.select("product_id", CATEGORY, WEIGHT)
     sellers = sellers.select("seller_id", "seller_state")
     with_product = lookup(items, products, ["product_id"], census=items)
     return lookup(with_product, sellers, ["seller_id"], census=items)
@@ -48,7 +48,7 @@ def enrich_items(items: DataFrame, products: DataFrame, sellers: DataFrame) -> D
 
 def enriched_items(tables: CleanTables) -> DataFrame:
     """All clean items that have a known product and seller, with their attributes."""
-    return enrich_items(tables.stored_items, tables[PRODUCTS], tables[SELLERS])
+    return enrich_items(tables.stored_items, tables.stored_products, tables[SELLERS])
 
 
 def sum_amounts(capped: DataFrame) -> DataFrame:

@@ -11,14 +11,14 @@ from pyspark.sql.types import StructType
 from duecourse.operators.integrity import Tables, require_unique
 from duecourse.plans.cleaning.tables import CleanTables
 from duecourse.plans.features.caps import Caps
-from duecourse.plans.features.context import describe_orders, label_orders, with_contents
+from duecourse.plans.features.context import label_orders, with_contents
 from duecourse.plans.features.history import HISTORY_COLUMNS, with_history
-from duecourse.plans.orders import LABEL, has_outcome, is_open
+from duecourse.plans.orders import LABEL
 from duecourse.sources.catalog import Source
 from duecourse.sources.csv import publish_sorted, read_csv, with_file_position
 from duecourse.sources.files import ClusterPath
 from duecourse.sources.publication import Publication
-from duecourse.sources.schemas import CUSTOMERS, FEATURE_INPUTS, ORDERS
+from duecourse.sources.schemas import FEATURE_INPUTS
 from duecourse.sources.tables import Table
 from duecourse.sources.workspace import output_folder, scratch_scope
 
@@ -77,8 +77,7 @@ def finish_features(context: DataFrame) -> DataFrame:
 
 def labelled_and_open_features(tables: CleanTables, caps: Caps) -> DataFrame:
     """The feature table's rows together with those of open orders, whose label is null."""
-    orders = describe_orders(tables[ORDERS].where(has_outcome() | is_open()), tables[CUSTOMERS])
-    return finish_features(with_contents(orders, tables, caps))
+    return finish_features(with_contents(label_orders(tables, include_open=True), tables, caps))
 
 
 def publish_features(raw: Tables, output: ClusterPath, export: bool = False) -> DataFrame:

@@ -94,7 +94,10 @@ def feature_changes(stored: DataFrame, states: DataFrame, raw: Tables, caps: Cap
 
 
 def refresh_features(features: Table, raw_updates: DataFrame, raw: Tables) -> DataFrame:
-    """Bring the stored feature table in line with all updates so far, and return what changed."""
+    """Bring the stored feature table in line with all updates so far, and return what changed.
+
+    Changes replace stored rows by order id, so if they are unique, the new version is too.
+    """
     caps = Caps.from_json(features.properties()["caps"])
     changes = materialize(feature_changes(features.read(), newest_states(raw_updates), raw, caps))
     features.merge(changes, F.col("change_type") == "deleted", one_row_per_order)

@@ -93,6 +93,12 @@ class Table:
         draft = Version(previous.number, [*previous.folders, written], properties)
         self._publication.commit(previous, self._compacted(draft), properties)
 
+    def compact(self) -> ClusterPath:
+        """Fold all changes in, and return the one folder, which any Parquet reader understands."""
+        self.key = self.properties()["key"]
+        self.replace(self.read(), **self.properties())
+        return self._publication.current_folder()
+
     def _write(self, previous: Version, rows: DataFrame) -> str:
         folder = previous.next_folder()
         rows.write.parquet((self.root / folder).uri)

@@ -157,8 +157,9 @@ def test_the_watchlist_is_borne_out_and_explained(spark, sample, folder):
     for listed in ranking:
         factors = [row.odds_multiplier for row in reasons if row.order_id == listed.order_id]
         assert len(factors) <= 3 and factors == sorted(factors, reverse=True) and factors[-1] > 1
-    blamed = [float(row.feature_value) for row in reasons if row.feature == "promised_delivery_days"]
-    assert blamed and max(blamed) < np.mean(column(under_way.values(), "promised_delivery_days"))
+    promise = "promised_delivery_days"
+    blamed = [float(row.feature_value) for row in reasons if row.feature == promise]
+    assert blamed and max(blamed) < np.mean(column(under_way.values(), promise))
 
 
 def test_a_stored_model_scores_values_that_it_never_saw(spark, awkward, only_late, folder):

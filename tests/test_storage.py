@@ -65,6 +65,14 @@ def test_merges_insert_replace_delete_and_revive(spark, table):
     assert table.properties()["note"] == "first"
 
 
+def test_a_compacted_table_is_plain_parquet_and_takes_further_changes(spark, table):
+    table.merge(pairs(spark, "(1, 'gone')", "(NULL, 'gone')"), F.col("value") == "gone", batch=4)
+    assert spark.read.parquet(Table(table.root).compact().uri).collect() == [(2, "b")]
+    assert table.has_batch(4)
+    table.merge(pairs(spark, "(2, 'c')"))
+    assert contents(table) == {2: "c"}
+
+
 def test_a_replayed_batch_is_skipped(spark, table):
     table.merge(pairs(spark, "(1, 'once')"), batch=0)
     table.merge(pairs(spark, "(1, 'twice')"), batch=0)
