@@ -57,8 +57,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     inputs = Inputs(spark, options.source, options.landing, options.files_per_batch)
     job = STREAM_JOBS[options.job](inputs, options.output)
     if options.every is None:
-        return job.catch_up()
-    job.start(processingTime=options.every).awaitTermination()
+        return job.catch_up(options.state_partitions)
+    job.start(options.state_partitions, processingTime=options.every).awaitTermination()
     return job.result.read()
 
 
@@ -97,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = add(_stream, "source", "landing", "output", jobs=sorted(STREAM_JOBS))
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     stream.add_argument("--files-per-batch", type=int, help="the most files in one batch of a feed")
+    stream.add_argument("--state-partitions", type=int, help="fixed at the job's first start")
 
     load = add(_load, "dumps", "output")
     load.add_argument("--line-feeds", action="store_true", help="records end in LF, not CR LF")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecourse.session import min_hot_rows, shuffle_partitions
+from duecourse.sources.workspace import materialize
 
 
 def hot_key_filter(
@@ -38,14 +39,17 @@ def hot_key_filter(
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Emit each row as often as its ``copies`` column says, and drop that column.
 
-    A row with very many copies is cut into chunks that different tasks expand.
+    A row with very many copies is cut into chunks that different tasks expand. The number of tasks
+    follows the size of the output, which adaptive execution cannot foresee.
     """
+    rows = materialize(rows.where(F.col(copies) > 0))
     chunk = min_hot_rows(rows.sparkSession)
-    starts = F.sequence(F.lit(1), F.col(copies), F.lit(chunk))
-    chunks = rows.where(F.col(copies) > 0).withColumn("_start", F.explode(starts))
+    total = rows.agg(F.sum(copies)).first()[0] or 0
+    tasks = min(1 + total // chunk, shuffle_partitions(rows.sparkSession))
+    chunks = rows.withColumn("_start", F.explode(F.sequence(F.lit(1), copies, F.lit(chunk))))
     numbers = F.sequence("_start", F.least(F.col("_start") + (chunk - 1), F.col(copies)))
     return (
-        chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
+        chunks.repartition(tasks, *chunks.columns)
         .withColumn("_copy", F.explode(numbers))
         .drop(copies, "_start", "_copy")
     )

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from duecourse.session import SHUFFLE_PARTITIONS_SETTING, temporary_settings
 from duecourse.sources.schemas import SCHEMAS
 from duecourse.sources.tables import Table
 from duecourse.sources.workspace import materialize, scratch_scope
@@ -52,19 +52,28 @@ class StreamJob:
         result.create_if_absent(aggregate.schema)
         return cls(aggregate, result, lambda rows, batch: result.merge(rows, batch=batch), mode)
 
-    def start(self, **trigger: object) -> StreamingQuery:
-        """Start or resume the job, with a trigger such as ``processingTime="5 minutes"``."""
+    def start(self, state_partitions: int | None = None, **trigger: object) -> StreamingQuery:
+        """Start or resume the job, with a trigger such as ``processingTime="5 minutes"``.
+
+        The first start fixes ``state_partitions`` for good, by default at the session's shuffle
+        partitions. Every batch commits each of them, so about one per core is best.
+        """
+        spark = self.stream.sparkSession
+        settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+        if state_partitions is not None:
+            settings[SHUFFLE_PARTITIONS_SETTING] = str(state_partitions)
         writer = (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", (self.result.root / "_checkpoint").uri)
             .foreachBatch(self._process)
         )
-        with _state_defaults(self.stream.sparkSession):
+        # A stream takes its own copy of the session's settings when it starts.
+        with temporary_settings(spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self) -> DataFrame:
+    def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived, stop, and return the stored result."""
-        query = self.start(availableNow=True)
+        query = self.start(state_partitions, availableNow=True)
         try:
             query.awaitTermination()
         finally:
@@ -75,16 +84,3 @@ class StreamJob:
         # A stateful batch must be computed exactly once, however often ``apply`` reads it.
         with scratch_scope():
             self.apply(materialize(rows, self.stream.sparkSession), batch)
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in unset state settings just while a stream starts and copies the session's."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from duecourse.session import MIN_HOT_ROWS_SETTING, build_session
+from duecourse.session import MIN_HOT_ROWS_SETTING, build_session, temporary_settings
 from duecourse.sources.files import ClusterPath
 from tests.sources import awkward_tables, write_source
 
@@ -38,15 +38,8 @@ def spark():
 
 @pytest.fixture
 def as_if_large(spark):
-    before = {name: spark.conf.get(name, None) for name in LARGE_TABLE_SETTINGS}
-    for name, value in LARGE_TABLE_SETTINGS.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with temporary_settings(spark, LARGE_TABLE_SETTINGS):
+        yield
 
 
 @pytest.fixture(params=["small", "large"])
