@@ -23,29 +23,35 @@ _MERGE_LANES = 256
 def quantile_estimates(rows: DataFrame, percents: Sequence[int], rank_error: float) -> DataFrame:
     """Per numeric column and ``percent``: the exact ``value_count`` and an ``estimate``.
 
-    The estimate's rank is off by at most ``rank_error`` times the number of values.
+    Its rank is off by at most ``rank_error`` times the number of values. NaN is highest.
     """
     columns = numeric_columns(rows)
     if not columns:
         schema = "column_name string, percent int, value_count bigint, estimate double"
         return empty_frame(rows.sparkSession, schema)
     fractions = [percent / 100 for percent in percents]
-    sketched = rows.select(*[named(name).cast("double").alias(name) for name in columns]).select(
-        as_rows(
-            {
-                "column_name": name,
-                "value_count": F.count(named(name)),
-                "estimates": approximate_quantile(named(name), fractions, rank_error),
-            }
-            for name in columns
-        )
-    )
-    per_percent = as_rows(
-        {"percent": percent, "estimate": F.get("estimates", place)}
-        for place, percent in enumerate(percents)
-    )
-    estimates = sketched.select("column_name", "value_count", per_percent)
-    return estimates.select("column_name", "percent", "value_count", "estimate")
+
+    def sketch(name: str) -> dict[str, object]:
+        value = named(name).cast("double")
+        # NaN would scramble the sketch's order, so it goes in as infinity and is restored below.
+        sortable = F.nanvl(value, F.lit(math.inf))
+        return {
+            "column_name": name,
+            "value_count": F.count(value),
+            "nan_count": F.count_if(F.isnan(value)),
+            "estimates": approximate_quantile(sortable, fractions, rank_error),
+        }
+
+    def estimate(place: int) -> dict[str, object]:
+        among_nans = F.col("nan_count") > (1 - fractions[place]) * F.col("value_count")
+        return {
+            "percent": percents[place],
+            "value_count": F.col("value_count"),
+            "estimate": F.when(among_nans, math.nan).otherwise(F.get("estimates", place)),
+        }
+
+    sketched = rows.select(as_rows(map(sketch, columns)))
+    return sketched.select("column_name", as_rows(map(estimate, range(len(percents)))))
 
 
 def approximate_quantile(value: Column, fraction: float | list[float], rank_error: float) -> Column:

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecourse.functions.text import list_where, matches_whole
@@ -42,8 +40,8 @@ def count_value_defects(tables: Tables) -> DataFrame:
 
 def count_outliers(raw_items: DataFrame) -> DataFrame:
     """How many prices and freight values exceed the 99th percentile of the raw column."""
-    limits = Caps.fit(raw_items).by_column()
-    return count_rules(raw_items, {name: _exceeds(name, limit) for name, limit in limits.items()})
+    limits = Caps.fit(raw_items)
+    return count_rules(raw_items, {amount: limits.clips(amount) for amount in AMOUNTS})
 
 
 def defect_counts(spark: SparkSession, source: str) -> DataFrame:
@@ -75,8 +73,8 @@ def defective_items(spark: SparkSession, source: str) -> DataFrame:
         duplicate_key=F.col("duplicate_key"),
         negative_price=F.col("price") < 0,
         negative_freight=F.col("freight_value") < 0,
-        price_outlier=_exceeds("price", limits.price),
-        freight_outlier=_exceeds("freight_value", limits.freight),
+        price_outlier=limits.clips("price"),
+        freight_outlier=limits.clips("freight_value"),
         **{flag: F.col(flag) for flag in orphans},
     )
     return (
@@ -84,7 +82,3 @@ def defective_items(spark: SparkSession, source: str) -> DataFrame:
         .select(*items.columns, defects.alias("defects"))
         .where(F.col("defects") != "")
     )
-
-
-def _exceeds(amount: str, limit: Decimal | None) -> Column:
-    return F.col(amount) > F.lit(limit)

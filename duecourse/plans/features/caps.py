@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecourse.functions.amounts import clip_at, or_zero
@@ -66,6 +66,16 @@ class Caps:
             }
         )
 
+    def clips(self, amount: str) -> Column:
+        """Whether an item's price or freight lies strictly above its cap; null without a cap."""
+        return F.col(amount) > F.lit(self.by_column()[amount])
+
+    def excess(self, items: DataFrame) -> DataFrame:
+        """The items that a cap clips, with each amount replaced by what is clipped off it."""
+        caps = self.by_column()
+        cut = {name: F.col(name) - clip_at(F.col(name), caps[name]) for name in AMOUNTS}
+        return items.where(self.clips("price") | self.clips("freight_value")).withColumns(cut)
+
 
 def fit_caps(items: DataFrame) -> DataFrame:
     """One row: the ``item_count`` of priced items, their ``price_cap`` and ``freight_cap``."""
@@ -93,7 +103,7 @@ def approx_price_caps(spark: SparkSession, source: str) -> DataFrame:
                 "column_name": name,
                 "item_count": F.count("*"),
                 "cap_estimate": F.lit(cap).cast(CAP_TYPE),
-                "clipped_items": F.count_if(F.col(name) > F.lit(cap)),
+                "clipped_items": F.count_if(estimates.clips(name)),
             }
             for name, cap in estimates.by_column().items()
         )

@@ -21,6 +21,7 @@ ORDER_MONEY = "decimal(14,2)"
 CATEGORY = "product_category_name"
 WEIGHT = "product_weight_g"
 ITEM_ATTRIBUTES = (CATEGORY, WEIGHT, "seller_state")
+CAPPED_AMOUNTS = ("item_value_capped", "freight_value_capped", "avg_item_price_capped")
 
 # The product categories that keep a bucket of their own.
 MAIN_CATEGORIES = (
@@ -34,7 +35,8 @@ MAIN_CATEGORIES = (
     "telephony",
 )
 
-_TALLIES = ("items", "price_units", "freight_units")
+# An order's price and freight before rounding, in ten-thousandths.
+EXACT_TOTALS = ("price_units", "freight_units")
 
 
 def enrich_items(items: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -51,9 +53,20 @@ def enriched_items(tables: CleanTables) -> DataFrame:
     return enrich_items(tables.stored_items, tables.stored_products, tables[SELLERS])
 
 
+def with_amounts(totals: DataFrame) -> DataFrame:
+    """Add an order's three amounts from its item count and exact totals, each rounded only once."""
+    price, freight = map(F.col, EXACT_TOTALS)
+    amounts = {
+        "item_value_capped": to_money(price),
+        "freight_value_capped": to_money(freight),
+        "avg_item_price_capped": to_money(price, divided_by=F.col("item_count")),
+    }
+    return totals.withColumns({name: amount.cast(ORDER_MONEY) for name, amount in amounts.items()})
+
+
 def sum_amounts(capped: DataFrame) -> DataFrame:
-    """Per order, only those columns of :func:`roll_up_items` that depend on the caps."""
-    return _as_tallies(capped).groupBy("order_id").agg(*_order_amounts())
+    """Per order, only the count and amounts of :func:`roll_up_items`, which cost much less."""
+    return with_amounts(_as_tallies(capped).groupBy("order_id").agg(*_totals()))
 
 
 def roll_up_items(capped: DataFrame) -> DataFrame:
@@ -64,7 +77,7 @@ def roll_up_items(capped: DataFrame) -> DataFrame:
     Items are first added up, on the map side, into one cell per order, category and seller state.
     Only these few cells, not the items, are then brought together by order.
     """
-    totals = [*[F.sum(name).alias(name) for name in _TALLIES], F.max(WEIGHT).alias(WEIGHT)]
+    totals = [*_totals(), F.max(WEIGHT).alias(WEIGHT)]
     cells = _as_tallies(capped).groupBy("order_id", CATEGORY, "seller_state").agg(*totals)
     within_state = Window.partitionBy("order_id", "seller_state").orderBy(CATEGORY)
     state_once = F.when(F.row_number().over(within_state) == 1, F.col("seller_state"))
@@ -74,17 +87,17 @@ def roll_up_items(capped: DataFrame) -> DataFrame:
         .groupBy("order_id", CATEGORY)
         .agg(*totals, F.count("state_once").alias("states"))
     )
-    standing = F.when(F.isnotnull(CATEGORY), F.struct(F.negative("items"), CATEGORY))
+    standing = F.when(F.isnotnull(CATEGORY), F.struct(F.negative("item_count"), CATEGORY))
     dominant = F.min(standing)[CATEGORY]
-    return categories.groupBy("order_id").agg(
-        F.sum("items").alias("item_count"),
-        *_order_amounts(),
+    orders = categories.groupBy("order_id").agg(
+        *_totals(),
         F.count(CATEGORY).alias("distinct_categories"),
         dominant.alias("dominant_category"),
         bucket_category(dominant, MAIN_CATEGORIES).alias("product_category_bucket"),
         F.sum("states").alias("distinct_seller_states"),
         F.max(WEIGHT).alias("max_product_weight_g"),
     )
+    return with_amounts(orders)
 
 
 def roll_up_payments(payments: DataFrame) -> DataFrame:
@@ -106,7 +119,16 @@ def capped_items(spark: SparkSession, source: str) -> DataFrame:
 
 def order_item_rollup(spark: SparkSession, source: str) -> DataFrame:
     """The item features of every order that has an item with a known product and seller."""
-    return roll_up_items(capped_items(spark, source))
+    return roll_up_items(capped_items(spark, source)).select(
+        "order_id",
+        "item_count",
+        *CAPPED_AMOUNTS,
+        "distinct_categories",
+        "dominant_category",
+        "product_category_bucket",
+        "distinct_seller_states",
+        "max_product_weight_g",
+    )
 
 
 def order_payment_rollup(spark: SparkSession, source: str) -> DataFrame:
@@ -115,15 +137,9 @@ def order_payment_rollup(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _as_tallies(capped: DataFrame) -> DataFrame:
-    values = [F.lit(1), to_units(F.col("price_capped")), to_units(F.col("freight_capped"))]
-    return capped.withColumns(dict(zip(_TALLIES, values)))
-
-
-def _order_amounts() -> list[Column]:
-    """Aggregates of tallies: an order's three amounts, each rounded to cents once."""
-    items, price, freight = map(F.sum, _TALLIES)
-    return [
-        to_money(price).cast(ORDER_MONEY).alias("item_value_capped"),
-        to_money(freight).cast(ORDER_MONEY).alias("freight_value_capped"),
-        to_money(price, divided_by=items).cast(ORDER_MONEY).alias("avg_item_price_capped"),
-    ]
+    units = [to_units(F.col("price_capped")), to_units(F.col("freight_capped"))]
+    return capped.withColumns({"item_count": F.lit(1), **dict(zip(EXACT_TOTALS, units))})
+
+
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("item_count", *EXACT_TOTALS)]

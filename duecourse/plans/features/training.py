@@ -8,8 +8,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duecourse.functions.amounts import or_zero, to_units
 from duecourse.functions.times import wall_clock
-from duecourse.operators.joins import restrict_to
+from duecourse.operators.joins import lookup
 from duecourse.plans.cleaning.tables import CleanTables
 from duecourse.plans.features.caps import AMOUNTS, CAP_TYPE, Caps, fit_caps
 from duecourse.plans.features.context import (
@@ -19,10 +20,12 @@ from duecourse.plans.features.context import (
 )
 from duecourse.plans.features.history import with_history
 from duecourse.plans.features.rollups import (
+    CAPPED_AMOUNTS,
+    EXACT_TOTALS,
     ITEM_ATTRIBUTES,
     ITEM_INPUTS,
     enriched_items,
-    sum_amounts,
+    with_amounts,
 )
 from duecourse.plans.features.store import CONTEXT_COLUMNS
 from duecourse.plans.orders import DELIVERED, PURCHASED, outcome_known_at
@@ -31,7 +34,6 @@ from duecourse.sources.tables import Table
 from duecourse.sources.workspace import materialize, output_folder
 
 TRAINING_CUTOFF = date(2023, 7, 1)
-CAPPED_AMOUNTS = ("item_value_capped", "freight_value_capped", "avg_item_price_capped")
 
 
 def purchased_before(cutoff: date) -> Column:
@@ -48,16 +50,16 @@ def known_before(cutoff: date) -> Column:
 class UncappedOrders:
     """The feature table short of everything that depends on caps, stored for use with any caps.
 
-    Cleaning, joins and the wide rollup are done once. Each set of caps then costs one narrow sum
-    over the items and the history.
+    Cleaning, joins and rollups are done once. Applying caps then only subtracts what they clip off,
+    which concerns about one item in fifty, and redoes the history.
     """
 
     orders: DataFrame
-    """The modelled orders with their delivery time and all features that caps leave alone."""
+    """The modelled orders with their delivery time, uncapped totals and all other features."""
     items: DataFrame
-    """The amounts of all clean items, which caps are fitted on."""
+    """The amounts and purchase times of their clean items, whatever the product or seller."""
     counted_items: DataFrame
-    """The amounts of the items that count towards an order's value."""
+    """The items that count towards an order's totals."""
 
     @classmethod
     def build(cls, tables: CleanTables) -> UncappedOrders:
@@ -66,17 +68,14 @@ class UncappedOrders:
         orders = with_item_features(label_orders(tables), counted, Caps())
         if PAYMENTS in tables.raw:
             orders = with_payment_features(orders, tables[PAYMENTS])
-        wanted = {*CONTEXT_COLUMNS, DELIVERED} - set(CAPPED_AMOUNTS)
-        return cls(
-            materialize(orders.select(*[name for name in orders.columns if name in wanted])),
-            tables.stored_items.select("order_id", *AMOUNTS),
-            counted.select("order_id", *AMOUNTS),
-        )
+        wanted = {*CONTEXT_COLUMNS, *EXACT_TOTALS, DELIVERED} - set(CAPPED_AMOUNTS)
+        orders = materialize(orders.select(*[name for name in orders.columns if name in wanted]))
+        dated = lookup(tables.stored_items, orders.select("order_id", PURCHASED), ["order_id"])
+        return cls(orders, materialize(dated.select(PURCHASED, *AMOUNTS)), counted)
 
     def items_before(self, cutoff: date) -> DataFrame:
-        """The clean items, whatever their product or seller, of orders placed before the cutoff."""
-        earlier = self.orders.where(purchased_before(cutoff)).select("order_id")
-        return restrict_to(self.items, earlier)
+        """The items of orders placed before the cutoff."""
+        return self.items.where(purchased_before(cutoff))
 
     def caps_before(self, cutoff: date) -> Caps:
         """The caps that could have been fitted at the cutoff."""
@@ -85,7 +84,13 @@ class UncappedOrders:
     def features(self, caps: Caps, until: date | None = None) -> DataFrame:
         """All features under the given caps, for the orders placed before ``until`` if given."""
         orders = self.orders if until is None else self.orders.where(purchased_before(until))
-        return with_history(orders.join(sum_amounts(caps.apply(self.counted_items)), "order_id"))
+        excess = caps.excess(self.counted_items).groupBy("order_id")
+        clipped_off = excess.agg(*[F.sum(to_units(F.col(name))).alias(name) for name in AMOUNTS])
+        remaining = {
+            total: F.col(total) - or_zero(F.col(name)) for total, name in zip(EXACT_TOTALS, AMOUNTS)
+        }
+        capped = with_amounts(orders.join(clipped_off, "order_id", "left").withColumns(remaining))
+        return with_history(capped.drop(*EXACT_TOTALS, *AMOUNTS))
 
 
 def features_with_training_caps(

@@ -2,32 +2,66 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from duecourse.definitions import defined_names
 from duecourse.plans.catalog import BATCH_JOBS
 from duecourse.plans.features.review import feature_correlations
+from duecourse.session import temporary_settings
 from tests.comparison import assert_matches_definition
+from tests.conftest import LARGE_TABLE_SETTINGS
 
 DEFINED_JOBS = [name for name in BATCH_JOBS if name in defined_names()]
 
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_on_skewed_and_dirty_tables(spark, awkward, name):
-    assert_matches_definition(BATCH_JOBS[name](spark, awkward), awkward, name)
+def compare_side_by_side(request, spark, source: str) -> Iterator[Mapping[str, Future]]:
+    """Start the comparisons of a class's selected tests together; small jobs mostly wait."""
+
+    def compare(name: str) -> None:
+        assert_matches_definition(BATCH_JOBS[name](spark, source), source, name)
+
+    selected = [test for test in request.session.items if test.cls is request.cls]
+    names = [test.callspec.params["name"] for test in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestSkewedAndDirtyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def comparisons(cls, request, spark, awkward):
+        with temporary_settings(spark, LARGE_TABLE_SETTINGS):
+            yield from compare_side_by_side(request, spark, awkward)
+
+    @pytest.mark.parametrize("name", DEFINED_JOBS)
+    def test_job_matches(self, comparisons, name):
+        comparisons[name].result()
+
+
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def comparisons(cls, request, spark, empty):
+        yield from compare_side_by_side(request, spark, empty)
 
+    @pytest.mark.parametrize("name", [job for job in DEFINED_JOBS if job != "feature_correlations"])
+    def test_job_matches(self, comparisons, name):
+        comparisons[name].result()
 
-@pytest.mark.parametrize(
-    "name", ["eda_summary", "quality_audit", "feature_store_export", "customer_identity_groups"]
-)
-def test_on_the_sample(spark, sample, name):
-    assert_matches_definition(BATCH_JOBS[name](spark, sample), sample, name)
 
+class TestSample:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def comparisons(cls, request, spark, sample):
+        yield from compare_side_by_side(request, spark, sample)
 
-@pytest.mark.parametrize("name", [name for name in DEFINED_JOBS if name != "feature_correlations"])
-def test_on_empty_tables(spark, empty, name):
-    assert_matches_definition(BATCH_JOBS[name](spark, empty), empty, name)
+    @pytest.mark.parametrize("name", DEFINED_JOBS)
+    def test_job_matches(self, comparisons, name):
+        comparisons[name].result()
 
 
 def test_correlations_list_every_pair_even_without_orders(spark, empty):

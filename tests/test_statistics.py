@@ -17,7 +17,7 @@ from duecourse.operators.profiling import (
     pairwise_correlations,
 )
 from duecourse.operators.quantiles import exact_quantiles
-from duecourse.operators.sketches import heavy_values
+from duecourse.operators.sketches import heavy_values, quantile_estimates
 from duecourse.plans.audit import profiles
 from duecourse.plans.features.caps import Caps, approx_price_caps
 from duecourse.plans.models.odds import odds_ratios
@@ -131,6 +131,12 @@ def test_estimated_quantiles_keep_their_rank_error(spark, any_source):
         assert_within_ranks(row.estimate, values, row.percent / 100, 0.005)
 
 
+def test_estimated_quantiles_sort_nan_highest(spark):
+    rows = spark.range(0, 100_000, 1, 8).selectExpr("IF(id % 5 = 0, DOUBLE('NaN'), id) AS value")
+    estimates = [row.estimate for row in quantile_estimates(rows, [1, 40, 99], 0.005).collect()]
+    assert estimates == pytest.approx([1_250, 50_000, NAN], abs=625, nan_ok=True)
+
+
 def test_estimated_caps_count_what_they_clip(spark, any_source):
     items = defined_rows(any_source, "clean_order_items")
     estimates = approx_price_caps(spark, any_source).collect()
