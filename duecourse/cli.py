@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from duecourse.errors import IntegrityError, SourceError, StorageError
-from duecourse.plans.catalog import BATCH_JOBS
+from duecourse.plans.catalog import BATCH_JOBS, SELF_PUBLISHING_JOBS
 from duecourse.plans.ingest.dumps import load_dumps
 from duecourse.plans.ingest.snapshot import DEFAULT_READERS, snapshot_database
 from duecourse.plans.phases import PHASES, run_all_phases
@@ -45,11 +45,13 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run one batch job and publish its result under OUTPUT/results."""
+    """Run one batch job. A result that it does not publish itself goes to OUTPUT/results."""
     job = BATCH_JOBS[options.job]
     extra = {"output": options.output} if "output" in inspect.signature(job).parameters else {}
-    result = Table(ClusterPath(spark, options.output) / "results" / options.job)
-    return result.replace(job(spark, options.source, **extra))
+    result = job(spark, options.source, **extra)
+    if job in SELF_PUBLISHING_JOBS:
+        return result
+    return Table(ClusterPath(spark, options.output) / "results" / options.job).replace(result)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

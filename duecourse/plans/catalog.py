@@ -90,3 +90,13 @@ _JOBS = (
 )
 
 BATCH_JOBS = {job.__name__: job for job in _JOBS}
+
+# These return the very rows that they publish, so there is no point in storing their result again.
+SELF_PUBLISHING_JOBS = (
+    reports.eda_summary,
+    reports.quality_audit,
+    store.feature_store,
+    store.feature_store_export,
+    updates.upsert_order_updates,
+    watchlist.open_order_watchlist,
+)

@@ -46,13 +46,16 @@ class Publication:
 
     def __init__(self, root: ClusterPath):
         self.root = root
+        self._newest_seen = 0
 
     def latest(self) -> Version:
         """The current version, or version 0 if nothing was published yet."""
-        records = [name for name in (self.root / _RECORDS).children() if name.endswith(".json")]
-        if not records:
-            return Version()
-        return Version(**json.loads((self.root / _RECORDS / records[-1]).read_text()))
+        # A stream asks after every batch, so the records are listed once and then only followed.
+        number = self._newest_seen or self._newest_listed()
+        while self._record(number + 1).exists():
+            number += 1
+        self._newest_seen = number
+        return Version(**json.loads(self._record(number).read_text())) if number else Version()
 
     def current(self) -> Version:
         """The current version, which must exist."""
@@ -71,8 +74,7 @@ class Publication:
     ) -> None:
         """Make the folders current, unless another job has already followed ``previous``."""
         version = Version(previous.number + 1, list(folders), dict(properties or {}))
-        record = self.root / _RECORDS / f"{version.number:08d}.json"
-        record.create_text(json.dumps(asdict(version), indent=2))
+        self._record(version.number).create_text(json.dumps(asdict(version), indent=2))
 
     def superseded_folders(self) -> list[ClusterPath]:
         """Folders of earlier or abandoned versions. Expiring them is left to their owner."""
@@ -84,3 +86,10 @@ class Publication:
             and int(name[1:9]) <= version.number
             and name not in version.folders
         ]
+
+    def _record(self, number: int) -> ClusterPath:
+        return self.root / _RECORDS / f"{number:08d}.json"
+
+    def _newest_listed(self) -> int:
+        records = [name for name in (self.root / _RECORDS).children() if name.endswith(".json")]
+        return int(records[-1].removesuffix(".json")) if records else 0

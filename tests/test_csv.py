@@ -6,6 +6,7 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from duecourse.sources.csv import (
     publish_report,
@@ -58,6 +59,17 @@ def test_any_text_survives(spark, folder):
     assert [record[0] for record in records(file)[1:]] == [text or "" for text in texts]
 
 
+def test_dense_quotes_and_line_breaks_survive_across_read_buffers(spark, folder):
+    def noise(seed: int):
+        digits = F.expr(f"left(hex(xxhash64(id, {seed})), pmod(hash(id, {seed}), 9))")
+        return F.translate(digits, "0123456789ABCDE", '"""\r\r\r\n\n\n,,\\ \té').alias(f"t{seed}")
+
+    table = spark.range(0, 300_000, 1, 1).select(noise(1), "id", noise(2), noise(3))
+    write_csv(table, folder)
+    read_back = read_csv(folder, table.schema)
+    assert table.exceptAll(read_back).union(read_back.exceptAll(table)).take(3) == []
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_file_names_continue_the_sort(spark, folder):
     exported = publish_sorted(spark.range(200).selectExpr("200 - id AS key"), folder, ["key"])

@@ -207,6 +207,11 @@ def test_with_one_label_every_order_gets_the_late_share(spark, only_late):
     assert delivery_promise_model(spark, only_late).collect() == [("new", 8, pytest.approx(10))]
 
 
+def test_without_validation_orders_the_simplest_model_is_kept(spark, only_late):
+    (tested,) = late_model_selection(spark, only_late).where("period = 'test'").collect()
+    assert tested.model == "logistic_regression" and tested.area_under_roc is None
+
+
 @pytest.mark.parametrize("job", [late_risk_explanations, delivery_promise_model])
 def test_without_orders_there_is_nothing_to_score(spark, empty, job):
     assert job(spark, empty).isEmpty()

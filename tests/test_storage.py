@@ -98,6 +98,14 @@ def test_a_second_writer_cannot_take_the_same_version(table):
         publication.commit(seen, [])
 
 
+def test_old_and_new_readers_find_the_latest_version(folder):
+    writer, idle = Publication(folder), Publication(folder)
+    for number in range(1, 20):
+        writer.commit(writer.latest(), [])
+        assert Publication(folder).latest().number == number
+    assert idle.latest().number == 19
+
+
 def test_an_unpublished_table_cannot_be_read(folder):
     with pytest.raises(StorageError, match="Nothing has been published"):
         Table(folder).read()
