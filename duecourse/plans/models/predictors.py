@@ -40,9 +40,15 @@ def fit_model(training: DataFrame, learner: Estimator) -> PipelineModel:
         StandardScaler(inputCol="_measures", outputCol="_scaled", withMean=True),
         CountVectorizer(inputCol="_levels", outputCol="_one_hot", vocabSize=MAX_LEVELS),
         VectorAssembler(inputCols=["_scaled", "_one_hot"], outputCol="features"),
-        learner,
     ]
-    return Pipeline(stages=stages).fit(_with_inputs(training))
+    inputs = _with_inputs(training)
+    preparation = Pipeline(stages=stages).fit(inputs)
+    # Learners make many passes, and preparing a row costs far more than learning from it.
+    prepared = preparation.transform(inputs).select("features", learner.getLabelCol()).persist()
+    try:
+        return PipelineModel([*preparation.stages, learner.fit(prepared)])
+    finally:
+        prepared.unpersist()
 
 
 def apply_model(model: PipelineModel, orders: DataFrame) -> DataFrame:

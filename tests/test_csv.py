@@ -61,6 +61,7 @@ def test_any_text_survives(spark, folder):
 
 def test_dense_quotes_and_line_breaks_survive_across_read_buffers(spark, folder):
     def noise(seed: int):
+        """Made-up text of nothing but the characters that need care."""
         digits = F.expr(f"left(hex(xxhash64(id, {seed})), pmod(hash(id, {seed}), 9))")
         return F.translate(digits, "0123456789ABCDE", '"""\r\r\r\n\n\n,,\\ \té').alias(f"t{seed}")
 

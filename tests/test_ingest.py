@@ -13,7 +13,7 @@ from duecourse.plans.ingest.snapshot import snapshot_database
 from duecourse.sources.catalog import Source
 from duecourse.sources.csv import write_csv
 from duecourse.sources.database import Database
-from duecourse.sources.schemas import FEATURE_INPUTS, ITEMS, SELLERS
+from duecourse.sources.schemas import FEATURE_INPUTS, ITEMS, ORDERS, SELLERS
 from duecourse.sources.tables import Table
 from tests.comparison import assert_same_rows
 
@@ -53,6 +53,7 @@ def test_dumps_load_as_the_tables_that_were_dumped(spark, awkward, folder):
     assert_same_tables(spark, folder.uri, awkward)
 
 
+# Dumps that are made up, and corrupted on purpose.
 @pytest.mark.parametrize(
     "text, complaint",
     [
@@ -101,9 +102,10 @@ def test_a_snapshot_equals_the_database(spark, database, awkward, folder):
     assert_same_tables(spark, folder.uri, awkward)
 
 
+@pytest.mark.parametrize("table", [ITEMS, ORDERS, SELLERS])
 @pytest.mark.parametrize("readers", [1, 2, 5])
-def test_readers_share_the_rows_between_them(database, readers):
-    declared = database.describe(ITEMS)
+def test_readers_share_the_rows_between_them(database, table, readers):
+    declared = database.describe(table)
     rows = database.read(declared, readers)
     assert min(readers, 2) <= rows.selectExpr("spark_partition_id()").distinct().count() <= readers
     assert rows.count() == database.count(declared)
