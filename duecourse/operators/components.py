@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from duecourse.operators.joins import lookup
 from duecourse.operators.reshape import as_rows
-from duecourse.sources.workspace import materialize
+from duecourse.sources.workspace import materialize, materialize_step, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,11 +27,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _only_stars(edges):
-        edges = materialize(_relink_larger_neighbours(edges))
-        edges = materialize(_relink_smaller_neighbours(edges))
+        previous, edges = edges, materialize_step(links.sparkSession, _contract, edges)
+        release(previous)
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
+def _contract(edges: DataFrame) -> DataFrame:
+    return _relink_smaller_neighbours(materialize(_relink_larger_neighbours(edges)))
+
+
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("smallest"))
 

@@ -52,11 +52,15 @@ class ClusterPath:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        """Make a new UTF-8 file, as :meth:`create` does."""
+        self.create(text.encode("utf-8"))
+
+    def create(self, content: bytes) -> None:
         """Make a new file that appears whole or not at all; fail if the name is taken."""
         draft = ClusterPath(self.spark, f"{self.uri}.{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft._path, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         draft.rename(self)

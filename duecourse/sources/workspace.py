@@ -10,7 +10,7 @@ import re
 import tempfile
 import uuid
 import weakref
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -22,7 +22,7 @@ from duecourse.sources.files import ClusterPath, ScratchFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
-_materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+_materialized: weakref.WeakKeyDictionary[DataFrame, ScratchFolder] = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> ClusterPath:
@@ -60,12 +60,19 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     if rows in _materialized:
         return rows
-    spark = spark or rows.sparkSession
+    return _store(rows, scratch_folder(spark or rows.sparkSession))
+
+
+def materialize_step(spark: SparkSession, step: Callable[..., DataFrame], *inputs) -> DataFrame:
+    """Materialize ``step(*inputs)``, and remove the scratch tables that it wrote on the way."""
     folder = scratch_folder(spark)
-    rows.write.parquet(folder.uri, mode="append")
-    stored = spark.read.schema(rows.schema).parquet(folder.uri)
-    _materialized.add(stored)
-    return stored
+    with scratch_scope():
+        return _store(step(*inputs), folder)
+
+
+def release(stored: DataFrame) -> None:
+    """Remove a scratch table of the caller's own making that nothing will read again."""
+    _materialized.pop(stored).remove()
 
 
 @contextmanager
@@ -81,5 +88,12 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def _store(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
+    rows.write.parquet(folder.uri, mode="append")
+    stored = folder.spark.read.schema(rows.schema).parquet(folder.uri)
+    _materialized[stored] = folder
+    return stored
+
+
 def _application_folder(spark: SparkSession) -> ClusterPath:
     return shared_folder(spark) / f"duecourse-{spark.sparkContext.applicationId}"
