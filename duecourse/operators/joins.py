@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecourse.concurrency import in_parallel
-from duecourse.operators.skew import hot_key_filter
-from duecourse.session import shuffle_partitions
+from duecourse.operators.skew import HotKeys, find_hot_keys, fits_broadcast
 from duecourse.sources.workspace import materialize
 
 _LOOKUP_KINDS = ("inner", "left", "left_semi", "left_anti")
@@ -56,10 +55,10 @@ def lookup(
         return join_on(facts, F.broadcast(dimension), keys, how, nulls_match)
     if census is None:
         census = facts = materialize(facts)
-    is_hot = hot_key_filter(census, keys)
-    if is_hot is None:
+    hot = find_hot_keys(census, _as_compared(facts, dimension, keys))
+    if not hot:
         return join_on(facts, dimension, keys, how, nulls_match)
-    facts, dimension = _salted(facts, dimension, is_hot, "_salt")
+    facts, dimension = _salted(facts, dimension, hot, "_salt")
     return join_on(facts, dimension, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
@@ -67,12 +66,13 @@ def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     """An inner join of two stored tables, either or both of which may have hot keys."""
     if fits_broadcast(right):
         return left.join(F.broadcast(right), list(keys))
-    hot_on_left, hot_on_right = hot_key_filter(left, keys), hot_key_filter(right, keys)
+    compared = _as_compared(left, right, keys)
+    hot_on_left, hot_on_right = find_hot_keys(left, compared), find_hot_keys(right, compared)
     salts = []
-    if hot_on_left is not None:
+    if hot_on_left:
         salts.append("_left_salt")
         left, right = _salted(left, right, hot_on_left, salts[-1])
-    if hot_on_right is not None:
+    if hot_on_right:
         salts.append("_right_salt")
         right, left = _salted(right, left, hot_on_right, salts[-1])
     return left.join(right, [*keys, *salts]).drop(*salts)
@@ -100,13 +100,6 @@ def flag_listed(rows: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
     return flagged.fillna(False, list(lists))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= limit
-
-
 def with_known_size(rows: DataFrame) -> DataFrame:
     """Materialize a result that is probably far smaller than the planner's estimate of it.
 
@@ -116,15 +109,19 @@ def with_known_size(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
+def _as_compared(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """The keys in the types that both sides widen to, in which equal values have equal hashes."""
+    widened = left.select(*keys).union(right.select(*keys)).schema
+    return [F.col(key).cast(field.dataType) for key, field in zip(keys, widened)]
+
+
 def _salted(
-    skewed: DataFrame, other: DataFrame, is_hot: Column, salt: str
+    skewed: DataFrame, other: DataFrame, hot: HotKeys, salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Deal the hot rows out over many salts, and copy their partners to every salt.
+    """Deal a hot key's rows out over as many salts as it needs, and copy its partners to each.
 
     The salt is the partition that a row is in. Unlike a hash of the row, that also separates
     identical rows; unlike a random number, it is the same when a lost task runs again.
     """
-    pieces = shuffle_partitions(skewed.sparkSession)
-    dealt = F.when(is_hot, F.spark_partition_id() % pieces).otherwise(0)
-    every = F.sequence(F.lit(0), F.when(is_hot, pieces - 1).otherwise(0))
+    dealt, every = F.spark_partition_id() % hot.pieces, F.sequence(F.lit(0), hot.pieces - 1)
     return skewed.withColumn(salt, dealt), other.withColumn(salt, F.explode(every))

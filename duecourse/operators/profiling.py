@@ -9,13 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
-from duecourse.functions.amounts import or_zero
+from duecourse.functions.amounts import floor_at_zero, or_zero
 from duecourse.functions.names import named
 from duecourse.functions.text import is_blank
-from duecourse.operators.joins import lookup
-from duecourse.operators.quantiles import quantiles_of_counts, value_counts
+from duecourse.operators.quantiles import quantile_of_ranked, rank_counts, value_counts
 from duecourse.operators.reshape import as_rows, empty_frame, stack, union_all
-from duecourse.sources.workspace import materialize
 
 STATISTICS = ("min_value", "max_value", "avg_value", "stddev_value", "median_value")
 
@@ -110,21 +108,20 @@ def distributions(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     Statistics are null without values, and the deviation also with one. NaN sorts highest and
     spreads to the mean and the deviation.
     """
-    counts = materialize(counts)
-    medians = materialize(quantiles_of_counts(counts, groups, median_value=0.5))
     value, weight, size = F.col("value"), F.col("weight"), F.col("value_count")
-    # The median is within one deviation of the mean, so sums of squares around it lose no digits.
-    distance = value - F.col("median_value")
-    spread = F.sum(weight * distance**2) - F.sum(weight * distance) ** 2 / size
+    # Sums of squares around the mean lose no digits; the second term undoes the mean's rounding.
+    distance = value - F.col("value_sum") / size
+    spread = floor_at_zero(F.sum(weight * distance**2) - F.sum(weight * distance) ** 2 / size)
     return (
-        lookup(counts, medians, groups, "left", nulls_match=True)
-        .groupBy(*groups, "value_count", "median_value")
+        rank_counts(counts, groups, value_sum=weight * value)
+        .groupBy(*groups, "value_count")
         .agg(
             or_zero(F.sum(F.when(value.isNull(), weight))).alias("null_count"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
             (F.sum(weight * value) / size).alias("avg_value"),
             F.when(size > 1, F.sqrt(spread / (size - 1))).alias("stddev_value"),
+            quantile_of_ranked(0.5).alias("median_value"),
         )
         .select(*groups, or_zero(size).alias("value_count"), "null_count", *STATISTICS)
     )

@@ -15,10 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecourse.functions.names import named
-from duecourse.operators.joins import lookup, with_known_size
-from duecourse.operators.sequences import sum_of, with_preceding
+from duecourse.operators.sequences import sum_of, total_of, with_preceding
 from duecourse.session import min_hot_rows
-from duecourse.sources.workspace import materialize
 
 # A value with its count is so narrow that a task sorts this many in place of one ordinary row.
 _VALUES_PER_ROW = 20
@@ -53,23 +51,27 @@ def quantiles_of_counts(counts: DataFrame, groups: Sequence[str], **fractions: f
     The quantile lies at zero-based position ``fraction * (n - 1)`` of the sorted values, with NaN
     highest. Decimal values are interpolated in decimals, without any rounding.
     """
-    counts = materialize(counts)
-    present = F.col("value").isNotNull()
-    sizes = counts.where(present).groupBy(*groups).agg(F.sum("weight").alias("value_count"))
-    ranked = with_preceding(
+    ranked = rank_counts(counts, groups).where(F.col("value").isNotNull())
+    return ranked.groupBy(*groups, "value_count").agg(
+        *[quantile_of_ranked(fraction).alias(name) for name, fraction in fractions.items()]
+    )
+
+
+def rank_counts(counts: DataFrame, groups: Sequence[str], **totals: Column) -> DataFrame:
+    """Give value counts their ranks, their group's ``value_count``, and its sum of each total."""
+    sums = {"value_count": F.when(F.col("value").isNotNull(), F.col("weight")), **totals}
+    return with_preceding(
         counts,
         groups,
         [F.col("value").asc_nulls_last()],
-        {"_below": sum_of(F.col("weight"))},
+        {"_below": sum_of(F.col("weight")), **{name: total_of(sums[name]) for name in sums}},
         min_hot_rows=_VALUES_PER_ROW * min_hot_rows(counts.sparkSession),
-    ).where(present)
-    ranked = lookup(ranked, with_known_size(sizes), groups, nulls_match=True, census=counts)
-    return ranked.groupBy(*groups, "value_count").agg(
-        *[_interpolated(Decimal(str(part))).alias(name) for name, part in fractions.items()]
     )
 
 
-def _interpolated(fraction: Decimal) -> Column:
+def quantile_of_ranked(fraction: float | Decimal) -> Column:
+    """An aggregate over the rows of :func:`rank_counts`, grouped with their ``value_count``."""
+    fraction = Decimal(str(fraction))
     if not 0 <= fraction <= 1:
         raise ValueError(f"A quantile lies between 0 and 1, not at {fraction}")
     places = max(-fraction.as_tuple().exponent, 0)

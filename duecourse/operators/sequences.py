@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from duecourse.functions.amounts import or_zero
-from duecourse.operators.joins import join_on
+from duecourse.operators.joins import join_on, with_known_size
 from duecourse.operators.reshape import as_rows
-from duecourse.operators.skew import hot_key_filter
+from duecourse.operators.skew import find_hot_keys
 from duecourse.session import shuffle_partitions
 from duecourse.sources.workspace import materialize
 
@@ -54,6 +54,16 @@ def sum_of(value: Column) -> Running:
     )
 
 
+def total_of(value: Column) -> Running:
+    """The sum over the whole group: the one aggregate that sees the row itself and later ones."""
+    everything = Window.unboundedPreceding, Window.unboundedFollowing
+    return Running(
+        value,
+        lambda name, window: F.sum(name).over(window.rowsBetween(*everything)),
+        lambda whole, _: whole,
+    )
+
+
 def max_of(value: Column) -> Running:
     """The greatest earlier value, null without any."""
     return Running(value, lambda name, window: F.max(name).over(_before(window)), F.greatest)
@@ -94,13 +104,13 @@ def with_preceding(
     A row never contributes to its own result. Null keys form a group, and without keys the whole
     table is one. Rows that tie on ``order`` follow each other in no particular order.
     """
-    rows = materialize(rows)
-    is_hot = hot_key_filter(rows, keys, min_hot_rows)
+    rows = with_known_size(rows)
+    hot = find_hot_keys(rows, keys, min_hot_rows)
     rows = rows.withColumns({name: running.value for name, running in aggregates.items()})
-    if is_hot is None:
+    if not hot:
         return _scan(rows, keys, order, aggregates)
-    hot = _scan_in_slices(rows.where(is_hot), keys, order, aggregates)
-    return _scan(rows.where(~is_hot), keys, order, aggregates).unionByName(hot)
+    sliced = _scan_in_slices(rows.where(hot.is_hot), keys, order, aggregates)
+    return _scan(rows.where(~hot.is_hot), keys, order, aggregates).unionByName(sliced)
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:

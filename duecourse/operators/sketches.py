@@ -7,17 +7,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duecourse.functions.amounts import or_zero
 from duecourse.functions.names import named
 from duecourse.operators.profiling import numeric_columns
 from duecourse.operators.reshape import as_rows, empty_frame
+from duecourse.operators.skew import MERGE_LANES, frequent_values
 
 # 2^14 registers give a standard error of 0.8%.
 _DISTINCT_REGISTER_BITS = 14
-_MERGE_LANES = 256
 
 
 def quantile_estimates(rows: DataFrame, percents: Sequence[int], rank_error: float) -> DataFrame:
@@ -62,18 +64,21 @@ def approximate_quantile(value: Column, fraction: float | list[float], rank_erro
 def distinct_estimates(rows: DataFrame) -> DataFrame:
     """Per column: the exact ``value_count`` and a ``distinct_estimate`` that never exceeds it."""
 
-    def estimate(name: str) -> dict[str, object]:
+    def sketch(place: int, name: str) -> Column:
         value = named(name)
         # The sketch takes few types and skips empty text; a hash has neither problem.
         hashed = F.when(value.isNotNull(), F.xxhash64(value))
-        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _DISTINCT_REGISTER_BITS))
-        return {
-            "column_name": name,
-            "value_count": F.count(value),
-            "distinct_estimate": F.least(distinct, F.count(value)),
-        }
+        registers = F.hll_sketch_agg(hashed, _DISTINCT_REGISTER_BITS)
+        return F.struct(F.count(value).alias("size"), registers.alias("sketch")).alias(f"_{place}")
+
+    def estimate(place: int, name: str) -> dict[str, object]:
+        size = or_zero(F.sum(f"_{place}.size"))
+        distinct = F.least(F.hll_sketch_estimate(F.hll_union_agg(f"_{place}.sketch")), size)
+        return {"column_name": name, "value_count": size, "distinct_estimate": distinct}
 
-    return rows.select(as_rows(map(estimate, rows.columns)))
+    columns = list(enumerate(rows.columns))
+    lanes = rows.groupBy(F.spark_partition_id() % MERGE_LANES).agg(*starmap(sketch, columns))
+    return lanes.select(as_rows(starmap(estimate, columns)))
 
 
 def heavy_values(rows: DataFrame, min_share: float, error: float) -> DataFrame:
@@ -88,23 +93,7 @@ def heavy_values(rows: DataFrame, min_share: float, error: float) -> DataFrame:
     threshold = min_share - error / 2
     most_listed = math.ceil(1 / (min_share - error))
     cells = as_rows({"column_name": name, "value": named(name)} for name in rows.columns)
-    # Sketches are merged in two steps, so that no task receives one from every input partition.
-    lanes = (
-        rows.select(cells, (F.spark_partition_id() % _MERGE_LANES).alias("lane"))
-        .where(F.col("value").isNotNull())
-        .groupBy("column_name", "lane")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.expr(f"approx_top_k_accumulate(value, {counters})").alias("sketch"),
-        )
-    )
-    merged = lanes.groupBy("column_name").agg(
-        F.sum("value_count").alias("value_count"),
-        F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
-    )
-    leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_listed})"))
-    return (
-        merged.select("column_name", "value_count", leaders.alias("key_value", "count_estimate"))
-        .where(F.col("count_estimate") >= threshold * F.col("value_count"))
-        .select("column_name", "key_value", "value_count", "count_estimate")
-    )
+    values = rows.select(cells).where(F.col("value").isNotNull())
+    listed = frequent_values(values, counters, most_listed, ["column_name"])
+    heavy = listed.where(F.col("count_estimate") >= threshold * F.col("value_count"))
+    return heavy.select("column_name", "key_value", "value_count", "count_estimate")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,30 +13,91 @@ from pyspark.sql import functions as F
 from duecourse.session import min_hot_rows, shuffle_partitions
 from duecourse.sources.workspace import materialize
 
+#: Sketches are merged in two steps, so that no task receives one from every input partition.
+MERGE_LANES = 256
+# The bounds of a frequent-items sketch. With m counters it is off by at most 3.5 / m of its input.
+_MIN_COUNTERS, _MAX_COUNTERS = 1_000, 1_000_000
 
-def hot_key_filter(
-    rows: DataFrame, keys: Sequence[str], min_rows: int | None = None
-) -> Column | None:
-    """A condition that selects the rows of hot keys, or None if no key is hot.
 
-    A key is hot when it has more than ``min_rows`` rows and more than one shuffle partition's fair
-    share of them. There are thus fewer hot keys than shuffle partitions, whatever the data. Null
-    is a key like any other, and without key columns the whole table is one key.
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that are too large for one task, known by their hash. False if there are none.
 
-    This scans the key columns, so pass rows that are cheap to read. Keys are counted by their
-    hash, which keeps the shuffle narrow; a collision merely treats a small key as a hot one.
+    A collision merely treats a small key as a hot one.
     """
-    spark = rows.sparkSession
-    total = rows.count()
-    limit = max(min_rows or min_hot_rows(spark), total // shuffle_partitions(spark))
-    if total <= limit:
-        return None
-    if not keys:
-        return F.lit(True)
-    fingerprint = F.xxhash64(*keys)
-    sizes = rows.groupBy(fingerprint.alias("fingerprint")).count()
-    hot = [row.fingerprint for row in sizes.where(F.col("count") > limit).collect()]
-    return fingerprint.isin(hot) if hot else None
+
+    fingerprint: Column
+    by_pieces: Mapping[int, Sequence[int]]
+    """The fingerprints of the keys that need so many tasks each."""
+
+    def __bool__(self) -> bool:
+        return bool(self.by_pieces)
+
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row has a hot key."""
+        return self.fingerprint.isin([key for keys in self.by_pieces.values() for key in keys])
+
+    @property
+    def pieces(self) -> Column:
+        """The number of tasks that should share the rows of a row's key."""
+        needs = [F.when(self.fingerprint.isin(keys), n) for n, keys in self.by_pieces.items()]
+        return F.coalesce(*needs, F.lit(1))
+
+
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[Column | str], min_rows: int | None = None
+) -> HotKeys:
+    """Find the keys with more than ``min_rows`` rows and more than a shuffle partition's share.
+
+    There are thus fewer hot keys than shuffle partitions, whatever the data. Null is a key like
+    any other, and without key columns the whole table is one key. A table small enough to
+    broadcast fits any task, and is not read.
+
+    This is one scan of the key columns, so pass rows that are cheap to read. Tasks exchange only
+    sketches, whose error can move a key across the limit but never changes a result.
+    """
+    fingerprint = F.xxhash64(*keys) if keys else F.lit(0)
+    if fits_broadcast(rows):
+        return HotKeys(fingerprint, {})
+    partitions = shuffle_partitions(rows.sparkSession)
+    counters = min(max(16 * partitions, _MIN_COUNTERS), _MAX_COUNTERS)
+    values = rows.select(fingerprint.alias("value"))
+    by_pieces = defaultdict(list)
+    for total, key, count in frequent_values(values, counters, partitions).collect():
+        limit = max(min_rows or min_hot_rows(rows.sparkSession), total // partitions)
+        if count > limit:
+            # Pieces of at most half the limit, in powers of two so that few cases remain.
+            by_pieces[min(2 ** math.ceil(math.log2(2 * count / limit)), partitions)].append(key)
+    return HotKeys(fingerprint, by_pieces)
+
+
+def frequent_values(
+    rows: DataFrame, counters: int, most: int, groups: Sequence[str] = ()
+) -> DataFrame:
+    """The ``most`` frequent of each group's non-null ``value``s, from a frequent-items sketch.
+
+    Gives the groups, their exact ``value_count``, a ``key_value`` and its ``count_estimate``.
+    """
+    lanes = rows.withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+    sketches = lanes.groupBy(*groups, "lane").agg(
+        F.count("value").alias("value_count"),
+        F.expr(f"approx_top_k_accumulate(value, {counters})").alias("sketch"),
+    )
+    # Without a grouping key an empty task would have to hand on an empty merge, which Spark cannot.
+    merged = sketches.groupBy(*groups or [F.lit("all")]).agg(
+        F.sum("value_count").alias("value_count"),
+        F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
+    )
+    leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {min(most, counters)})"))
+    return merged.select(*groups, "value_count", leaders.alias("key_value", "count_estimate"))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= limit
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:

@@ -20,13 +20,18 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# By default Spark silently skips files a week older than the newest, as backfilled ones are.
+_ANY_FILE_AGE = "36500d"
 
 
 def read_feed(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with the raw table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    """The Parquet files that land in a folder, as a stream with the raw table's declared schema.
+
+    A file is read however old it is, so the stream remembers the name of every file it has seen.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(str(folder))

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from duecourse.operators.joins import flag_listed, join_many, lookup, restrict_to
-from duecourse.operators.skew import hot_key_filter, repeat_rows
+from duecourse.operators.skew import find_hot_keys, repeat_rows
+from duecourse.session import temporary_settings
 from tests.comparison import assert_same_rows
 
 
@@ -48,9 +49,36 @@ def test_a_lookup_cannot_keep_unmatched_dimension_rows(facts, dimension):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_only_keys_above_their_share_are_hot(facts):
-    hot = facts.where(hot_key_filter(facts, ["key"])).select("key").distinct()
+    hot = facts.where(find_hot_keys(facts, ["key"]).is_hot).select("key").distinct()
     assert {row.key for row in hot.collect()} == {1, None}
-    assert hot_key_filter(facts, ["fact"]) is None
+    assert not find_hot_keys(facts, ["fact"])
+    assert not find_hot_keys(facts.where("fact < 0"), ["key"])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_key_gets_salts_in_proportion_to_its_share(spark):
+    key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 33 = 1 THEN -2 ELSE id END AS key"
+    rows = spark.range(0, 300_000, 1, 6).selectExpr(key)
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "100"}):
+        hot = find_hot_keys(rows, ["key"])
+    assert dict(rows.where("key < 3").select("key", hot.pieces).distinct().collect()) == {
+        -1: 100,
+        -2: 8,
+        2: 1,
+    }
+
+
+@pytest.mark.usefixtures("any_size")
+@pytest.mark.parametrize("kind", ["int", "decimal(9,2)", "double"])
+def test_keys_of_different_types_still_meet(facts, dimension, kind):
+    facts = facts.withColumn("key", F.col("key").cast(kind))
+    expected = facts.join(dimension, "key").drop("key").collect()
+    for joined in (
+        lookup(facts, dimension, ["key"]),
+        join_many(facts, dimension, ["key"]),
+        join_many(dimension, facts, ["key"]),
+    ):
+        assert_same_rows(joined.select("fact", "detail").collect(), expected)
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import itertools
+import os
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -130,6 +132,16 @@ def test_the_daily_late_rate_keeps_late_and_repeated_rows(spark, tmp_path, awkwa
     )
 
 
+def test_a_backfilled_file_is_read_whatever_its_date(spark, tmp_path):
+    stream = Harness(spark, tmp_path, "daily_late_rate")
+    stream.land(ORDERS, [delivery("a", "c1", 1)] * 2)
+    assert stream.run("cohort_rows") == [(2,)]
+    stream.land(ORDERS, [delivery("b", "c1", 1)] * 10)
+    long_ago = time.time() - 90 * 86_400
+    os.utime(stream.landing / ORDERS / "1.parquet", (long_ago, long_ago))
+    assert stream.run("cohort_rows") == [(12,)]
+
+
 def test_a_better_order_row_moves_or_removes_history(spark, tmp_path):
     stream = Harness(spark, tmp_path, "customer_history", FIXED)
     stream.land(ORDERS, [delivery(f"o{n}", "c1", 10 + n) for n in (1, 2, 4)])
