@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from duecourse.errors import IntegrityError, SourceError, StorageError
 from duecourse.plans.catalog import BATCH_JOBS, SELF_PUBLISHING_JOBS
 from duecourse.plans.ingest.dumps import load_dumps
-from duecourse.plans.ingest.snapshot import DEFAULT_READERS, snapshot_database
+from duecourse.plans.ingest.snapshot import onboard_source, snapshot_database
 from duecourse.plans.phases import PHASES, run_all_phases
 from duecourse.session import build_session
-from duecourse.sources.database import Database
+from duecourse.sources.database import DEFAULT_READERS, Database
+from duecourse.sources.declarations import Origin
 from duecourse.sources.files import ClusterPath
+from duecourse.sources.namespace import Namespace
 from duecourse.sources.tables import Table
 from duecourse.streaming.catalog import STREAM_JOBS, Inputs
 
@@ -40,7 +42,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Check the source, write both reports, and publish the feature table and its export."""
+    """Check the source, write both reports, and publish the clean and the feature tables."""
     return run_all_phases(spark, options.source, options.output, options.phase)
 
 
@@ -71,10 +73,20 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _snapshot(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Copy the raw tables from a JDBC database into a source folder."""
+    """Copy all tables of ORIGIN, a JDBC URL or a database of Spark's catalog, into a folder."""
+    return snapshot_database(_origin(spark, options), options.output)
+
+
+def _onboard(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Take a snapshot of ORIGIN into OUTPUT/source, and run the whole build on it."""
+    return onboard_source(_origin(spark, options), options.output)
+
+
+def _origin(spark: SparkSession, options: argparse.Namespace) -> Origin:
+    if not options.origin.startswith("jdbc:"):
+        return Namespace(spark, options.origin)
     properties = json.loads(options.properties.read_text()) if options.properties else {}
-    database = Database(spark, options.url, options.schema, properties)
-    return snapshot_database(database, options.output, readers=options.readers)
+    return Database(spark, options.origin, options.schema, properties, options.readers)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -104,8 +116,9 @@ def _parser() -> argparse.ArgumentParser:
     load = add(_load, "dumps", "output")
     load.add_argument("--line-feeds", action="store_true", help="records end in LF, not CR LF")
 
-    snapshot = add(_snapshot, "url", "output")
-    snapshot.add_argument("--schema", help="the database schema that holds the tables")
-    snapshot.add_argument("--properties", type=Path, help="a JSON file of connection properties")
-    snapshot.add_argument("--readers", type=int, default=DEFAULT_READERS, help="open connections")
+    for command in (_snapshot, _onboard):
+        copying = add(command, "origin", "output")
+        copying.add_argument("--schema", help="the database schema that holds the tables")
+        copying.add_argument("--properties", type=Path, help="a JSON file of connection properties")
+        copying.add_argument("--readers", type=int, default=DEFAULT_READERS, help="connections")
     return parser

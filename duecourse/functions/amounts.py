@@ -44,3 +44,8 @@ def to_money(units: Column, divided_by: Column | None = None) -> Column:
 def ratio(part: Column, whole: Column) -> Column:
     """``part / whole`` as a double; null when the whole is zero."""
     return F.try_divide(part.cast("double"), whole)
+
+
+def bounded_mean(value: Column) -> Column:
+    """The mean of doubles, which rounding in their sum cannot move outside their range."""
+    return F.least(F.greatest(F.avg(value), F.min(value)), F.max(value))

@@ -8,4 +8,9 @@ from pyspark.sql import functions as F
 
 def named(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
+
+
+def quoted(name: str) -> str:
+    """Any name as an identifier of Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"

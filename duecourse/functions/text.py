@@ -39,6 +39,11 @@ def matches_whole(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def is_state_code(text: Column) -> Column:
+    """Whether text is exactly two ASCII letters of either case; null for null."""
+    return matches_whole(text, "[A-Za-z]{2}")
+
+
 def bucket_category(category: Column, keep: Sequence[str]) -> Column:
     """Keep the listed categories, and call null ``unknown`` and everything else ``other``."""
     return (

@@ -6,13 +6,11 @@ Every check is a count per key, so a hot key crosses the network as one row per
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecourse.errors import IntegrityError
-from duecourse.functions.amounts import or_zero
 from duecourse.operators.reshape import stack
 
 Tables = Mapping[str, DataFrame]
@@ -46,41 +44,3 @@ def require_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     if example is not None:
         raise IntegrityError(f"({', '.join(keys)}) is not unique, for example {example.asDict()}")
     return rows
-
-
-@dataclass(frozen=True)
-class UniqueKey:
-    """Columns that should identify a row."""
-
-    table: str
-    columns: tuple[str, ...]
-    kind: str = "PRIMARY KEY"
-    fold_text: bool = False
-    """Whether values that differ only in case and padding are the same key."""
-
-    def violations(self, tables: Tables) -> DataFrame:
-        """One row, whose ``violations`` counts the repeated keys rather than their rows."""
-        keys = [F.lower(F.trim(name)) if self.fold_text else name for name in self.columns]
-        return repeated_keys(tables[self.table], keys).agg(F.count("*").alias("violations"))
-
-
-@dataclass(frozen=True)
-class ForeignKey:
-    """A column whose every value should occur in the same-named column of a parent table."""
-
-    table: str
-    column: str
-    parent: str
-
-    @property
-    def target(self) -> str:
-        """The parent's column as ``table.column``."""
-        return f"{self.parent}.{self.column}"
-
-    def dangling(self, tables: Tables) -> DataFrame:
-        """The values that lead nowhere, with their ``row_count``."""
-        return dangling_values(tables[self.table], tables[self.parent], self.column)
-
-    def violations(self, tables: Tables) -> DataFrame:
-        """One row, whose ``violations`` counts the child rows that lead nowhere."""
-        return self.dangling(tables).agg(or_zero(F.sum("row_count")).alias("violations"))

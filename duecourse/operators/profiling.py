@@ -7,7 +7,7 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField
+from pyspark.sql.types import DecimalType, IntegralType, NumericType, StringType, StructField
 
 from duecourse.functions.amounts import floor_at_zero, or_zero
 from duecourse.functions.names import named
@@ -17,6 +17,8 @@ from duecourse.operators.reshape import as_rows, empty_frame, stack, union_all
 
 STATISTICS = ("min_value", "max_value", "avg_value", "stddev_value", "median_value")
 
+_TOTAL_TYPE = "decimal(28,2)"
+
 
 def numeric_columns(rows: DataFrame) -> list[str]:
     """The names of the integer, decimal and floating columns."""
@@ -56,6 +58,36 @@ def column_counts(rows: DataFrame, with_moments: bool = False) -> DataFrame:
     )
 
 
+def control_totals(rows: DataFrame) -> DataFrame:
+    """One row per column: its place, type, rows and nulls, and an exact ``control_total``.
+
+    That is the sum of an integer or decimal column and the UTF-8 bytes of a text column, 0 without
+    values. Other types have none.
+    """
+
+    def total(field: StructField) -> Column:
+        value = named(field.name)
+        if isinstance(field.dataType, StringType):
+            value = F.octet_length(value)
+        elif not isinstance(field.dataType, IntegralType | DecimalType):
+            return F.lit(None).cast(_TOTAL_TYPE)
+        return or_zero(F.sum(value)).cast(_TOTAL_TYPE)
+
+    return rows.select(
+        as_rows(
+            {
+                "column_name": field.name,
+                "position": position,
+                "data_type": field.dataType.simpleString(),
+                "row_count": F.count("*"),
+                "null_count": F.count_if(named(field.name).isNull()),
+                "control_total": total(field),
+            }
+            for position, field in enumerate(rows.schema, start=1)
+        )
+    )
+
+
 def column_fingerprints(rows: DataFrame) -> DataFrame:
     """Per column, exact figures that a faithful copy of the table reproduces.
 

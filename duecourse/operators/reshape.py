@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +38,21 @@ def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def labelled_aggregates(
+    rows: DataFrame, labels: Sequence[Mapping[str, str | None]], **columns: Sequence[Column]
+) -> DataFrame:
+    """One row per record of text labels, with the aggregate at the same place of each column.
+
+    All labels travel as one constant, which keeps a report of hundreds of rows quick to plan.
+    """
+    fields = ", ".join(f"{name} string" for name in labels[0])
+    records = F.from_json(F.lit(json.dumps(labels)), f"array<struct<{fields}>>")
+    measured = rows.agg(*[F.array(*values).alias(name) for name, values in columns.items()])
+    picked = [F.col(name)[F.col("_place")].alias(name) for name in columns]
+    listed = measured.select("*", F.posexplode(records).alias("_place", "_labels"))
+    return listed.select("_labels.*", *picked)
+
+
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     """Select the schema's columns, in its order and with its types."""
     fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duecourse.functions.text import list_where, matches_whole
+from duecourse.functions.text import is_state_code, list_where
 from duecourse.operators.integrity import Tables, repeated_keys
 from duecourse.operators.joins import flag_listed
 from duecourse.operators.profiling import count_rules
-from duecourse.operators.reshape import labelled, stack, union_all
+from duecourse.operators.reshape import stack
+from duecourse.plans.audit.keys import count_key_violations, dangling
 from duecourse.plans.features.caps import AMOUNTS, Caps
 from duecourse.plans.orders import is_late
 from duecourse.sources.catalog import Source
@@ -23,40 +24,37 @@ from duecourse.sources.schemas import (
     SELLERS,
 )
 
-# A state code is two ASCII letters of either case.
-STATE_PATTERN = "[A-Za-z]{2}"
 
-
-def count_value_defects(tables: Tables) -> DataFrame:
-    """Counts of malformed states, negative amounts and late deliveries. Null breaks no rule."""
-    rules = {
-        CUSTOMERS: {"customer_state": ~matches_whole(F.trim("customer_state"), STATE_PATTERN)},
-        SELLERS: {"seller_state": ~matches_whole(F.trim("seller_state"), STATE_PATTERN)},
+def value_rules() -> dict[str, dict[str, Column]]:
+    """Per table, what marks a malformed state, negative amount or late delivery. Null is none."""
+    return {
+        CUSTOMERS: {"customer_state": ~is_state_code(F.trim("customer_state"))},
+        SELLERS: {"seller_state": ~is_state_code(F.trim("seller_state"))},
         ITEMS: {amount: F.col(amount) < 0 for amount in AMOUNTS},
         ORDERS: {"delivery_dates": is_late()},
     }
-    return stack("table_name", {name: count_rules(tables[name], rules[name]) for name in rules})
 
 
-def count_outliers(raw_items: DataFrame) -> DataFrame:
-    """How many prices and freight values exceed the 99th percentile of the raw column."""
+def outlier_rules(raw_items: DataFrame) -> dict[str, Column]:
+    """What marks a price or freight value above the 99th percentile of the raw column."""
     limits = Caps.fit(raw_items)
-    return count_rules(raw_items, {amount: limits.clips(amount) for amount in AMOUNTS})
+    return {amount: limits.clips(amount) for amount in AMOUNTS}
 
 
 def defect_counts(spark: SparkSession, source: str) -> DataFrame:
     """The violations of the eight quality rules: states, amounts, lateness and orphan items."""
     tables = Source(spark, source).tables(ORDERS, ITEMS, CUSTOMERS, PRODUCTS, SELLERS)
-    orphans = [
-        labelled(key.violations(tables), table_name=ITEMS, column_name=f"orphan_{key.column}")
-        for key in ITEM_PARENTS.values()
-    ]
-    return union_all([count_value_defects(tables), *orphans])
+    broken = {name: count_rules(tables[name], rules) for name, rules in value_rules().items()}
+    orphans = count_key_violations(tables, list(ITEM_PARENTS.values())).select(
+        "table_name", F.concat(F.lit("orphan_"), "column_name").alias("column_name"), "violations"
+    )
+    return stack("table_name", broken).unionByName(orphans)
 
 
 def outlier_counts(spark: SparkSession, source: str) -> DataFrame:
     """How many raw prices and freight values lie above their column's exact 99th percentile."""
-    return count_outliers(Source(spark, source).table(ITEMS))
+    items = Source(spark, source).table(ITEMS)
+    return count_rules(items, outlier_rules(items))
 
 
 def defective_items(spark: SparkSession, source: str) -> DataFrame:
@@ -66,7 +64,7 @@ def defective_items(spark: SparkSession, source: str) -> DataFrame:
     limits = Caps.fit(items)
     duplicates = repeated_keys(items, ITEM_KEY.columns).select(*ITEM_KEY.columns)
     orphans = {
-        f"orphan_{parent}": key.dangling(tables).select(key.column)
+        f"orphan_{parent}": dangling(key, tables).select(key.column)
         for parent, key in ITEM_PARENTS.items()
     }
     defects = list_where(

@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecourse.functions.text import trim_or_null
 from duecourse.operators.integrity import key_sizes
-from duecourse.operators.joins import flag_listed, restrict_to
-from duecourse.operators.sequences import max_of, with_preceding
+from duecourse.operators.joins import flag_listed, restrict_to, with_known_size
+from duecourse.operators.sequences import last_of, max_of, with_preceding
+from duecourse.plans.cleaning.rules import CLEANING
 from duecourse.plans.cleaning.tables import CleanTables
+from duecourse.plans.features.updates import starting_states
+from duecourse.plans.orders import STATUS
 from duecourse.sources.schemas import ORDER_UPDATES, ORDERS
 from duecourse.sources.workspace import materialize
 
+# The statuses of each stage in an order's life. It may skip stages, but never goes back.
+STAGES = (
+    ("created",),
+    ("approved", "invoiced", "processing"),
+    ("shipped",),
+    ("delivered",),
+    ("canceled", "unavailable"),
+)
+
 
 def update_feed_quality(spark: SparkSession, source: str) -> DataFrame:
     """Per day of change, how many messages came twice, without a usable order, or out of order.
@@ -40,3 +52,34 @@ def update_feed_quality(spark: SparkSession, source: str) -> DataFrame:
         F.count_if(has_id & ~F.col("known")).alias("unknown_order"),
         F.count_if(has_id & (F.col("newest_seen") > F.col("updated_at"))).alias("stale"),
     )
+
+
+def order_status_transitions(spark: SparkSession, source: str) -> DataFrame:
+    """How often, and in how many orders, one status follows another, and if that is impossible.
+
+    An order's states are its clean row and then its messages by time and id. Null is a status.
+    A change is impossible if it leads to an earlier stage, and undecided if a status has no stage.
+    """
+    raw, rule = CleanTables.read(spark, source, ORDERS, ORDER_UPDATES).raw, CLEANING[ORDERS]
+    columns = ["order_id", "updated_at", "update_id", STATUS]
+    updates = rule.repair_all(raw[ORDER_UPDATES]).select(columns)
+    # An order without a message has no change, and a message that came twice makes none.
+    mentioned = with_known_size(updates.select("order_id").distinct())
+    orders = rule.clean(rule.rows_with_id(raw[ORDERS], mentioned))
+    states = starting_states(orders).select(columns).unionByName(updates)
+    before = {"before": last_of(F.col(STATUS))}
+    old, new = F.get("before", 0), F.col(STATUS)
+    return (
+        with_preceding(states, ["order_id"], ["updated_at", "update_id"], before)
+        .where(F.isnotnull("before") & ~old.eqNullSafe(new))
+        .groupBy(old.alias("from_status"), new.alias("to_status"))
+        .agg(
+            F.count("*").alias("transition_count"),
+            F.count_distinct("order_id").alias("order_count"),
+        )
+        .withColumn("is_impossible", _stage(F.col("to_status")) < _stage(F.col("from_status")))
+    )
+
+
+def _stage(status: Column) -> Column:
+    return F.coalesce(*[F.when(status.isin(*names), stage) for stage, names in enumerate(STAGES)])

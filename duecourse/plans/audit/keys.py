@@ -1,41 +1,76 @@
-"""How far the raw tables keep the keys that they are meant to have."""
+"""How far the raw tables keep the keys that they are meant to have, or that they declare."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duecourse.errors import SourceError
 from duecourse.functions.text import trim_or_null
-from duecourse.operators.integrity import ForeignKey, Tables
-from duecourse.operators.reshape import labelled, union_all
+from duecourse.operators.constraints import NOT_NULL, Constraint, tally_constraints
+from duecourse.operators.integrity import Tables, dangling_values
+from duecourse.operators.reshape import as_rows, conform, empty_frame, labelled, union_all
 from duecourse.sources.catalog import Source
-from duecourse.sources.schemas import ENTITY_TABLES, FEATURE_INPUTS, FOREIGN_KEYS, UNIQUE_KEYS
-
-
-def count_key_violations(tables: Tables) -> DataFrame:
-    """One row per column of each declared key, with its kind, its target and its violations."""
-    unique = [
-        labelled(key.violations(tables), table_name=key.table, kind=key.kind).withColumn(
-            "column_name", F.explode(F.lit(list(key.columns)))
-        )
-        for key in UNIQUE_KEYS
-    ]
-    foreign = [
-        labelled(
-            key.violations(tables),
-            table_name=key.table,
-            column_name=key.column,
-            kind="FOREIGN KEY",
-            target=key.target,
-        )
-        for key in FOREIGN_KEYS
-    ]
-    return union_all([*unique, *foreign]).select(
-        "table_name", "column_name", "kind", "target", "violations"
+from duecourse.sources.declarations import read_constraints
+from duecourse.sources.files import ClusterPath
+from duecourse.sources.schemas import ENTITY_TABLES, FOREIGN_KEYS, INTENDED_KEYS
+
+CONSTRAINT_AUDIT_SCHEMA = (
+    "table_name string, kind string, column_names string, target string, "
+    "row_count bigint, violating_rows bigint"
+)
+
+
+def audited_keys(source: Source) -> list[Constraint]:
+    """The keys that the jobs rely on, and any further ones that the source declares."""
+    declared = [key for key in source.constraints() if key.kind != NOT_NULL]
+    keys: dict[tuple, Constraint] = {}
+    for key in (*INTENDED_KEYS, *declared):
+        keys.setdefault((key.kind, key.table, frozenset(key.columns), key.parent), key)
+    return list(keys.values())
+
+
+def count_key_violations(tables: Tables, keys: Sequence[Constraint] = INTENDED_KEYS) -> DataFrame:
+    """One row per column of each key, with its kind, its target and its violations."""
+    counts, findings = tally_constraints(tables, keys)
+    measured = as_rows(
+        {
+            "table_name": key.table,
+            "column_name": list(key.columns),
+            "kind": key.kind,
+            "target": F.lit(key.target).cast("string"),
+            "violations": found.violations,
+        }
+        for key, found in findings.items()
     )
+    return counts.select(measured).withColumn("column_name", F.explode("column_name"))
 
 
-def explain_dangling(key: ForeignKey, tables: Tables) -> DataFrame:
+def audit_constraints(tables: Tables, constraints: Sequence[Constraint]) -> DataFrame:
+    """Per constraint, its table's ``row_count`` and the ``violating_rows`` among them."""
+    counts, findings = tally_constraints(tables, constraints)
+    measured = as_rows(
+        {
+            "table_name": key.table,
+            "kind": key.kind,
+            "column_names": ",".join(sorted(key.columns, key=tables[key.table].columns.index)),
+            "target": key.target,
+            "row_count": found.row_count,
+            "violating_rows": found.violating_rows,
+        }
+        for key, found in findings.items()
+    )
+    return conform(counts.select(measured), CONSTRAINT_AUDIT_SCHEMA)
+
+
+def dangling(key: Constraint, tables: Tables) -> DataFrame:
+    """The values of a reference that lead nowhere, with their ``row_count``."""
+    return dangling_values(tables[key.table], tables[key.parent], key.column)
+
+
+def explain_dangling(key: Constraint, tables: Tables) -> DataFrame:
     """Each value that leads nowhere, with its ``cause``: missing, padding or unknown."""
     bare_id = trim_or_null(F.col(key.column)).alias("bare_id")
     known = tables[key.parent].select(bare_id).distinct().withColumn("known", F.lit(True))
@@ -45,7 +80,7 @@ def explain_dangling(key: ForeignKey, tables: Tables) -> DataFrame:
         .otherwise("unknown")
     )
     return (
-        key.dangling(tables)
+        dangling(key, tables)
         .select("*", bare_id)
         .join(known, "bare_id", "left")
         .select(F.col(key.column).alias("orphan_value"), cause.alias("cause"), "row_count")
@@ -53,8 +88,29 @@ def explain_dangling(key: ForeignKey, tables: Tables) -> DataFrame:
 
 
 def key_violations(spark: SparkSession, source: str) -> DataFrame:
-    """The intended primary, unique and foreign keys, and how often the source breaks each."""
-    return count_key_violations(Source(spark, source).tables(*FEATURE_INPUTS))
+    """The intended and declared primary, unique and foreign keys, and how often each is broken."""
+    folder = Source(spark, source)
+    keys = audited_keys(folder)
+    return count_key_violations(_constrained_tables(folder, keys), keys)
+
+
+def declared_constraint_audit(
+    spark: SparkSession, source: str, declarations: str | None = None
+) -> DataFrame:
+    """Count the rows that break each key and each required column that a source declares.
+
+    The declarations are those stored with the source, or else those of the given JSON file. A null
+    breaks ``NOT NULL`` and a primary key, and satisfies ``UNIQUE`` and a foreign key. Findings
+    never fail the job, but a declaration on a table or column that is not there does.
+    """
+    folder = Source(spark, source)
+    if declarations is None:
+        constraints = folder.constraints()
+    else:
+        constraints = read_constraints(ClusterPath(spark, declarations))
+    if not constraints:
+        return empty_frame(spark, CONSTRAINT_AUDIT_SCHEMA)
+    return audit_constraints(_constrained_tables(folder, constraints), constraints)
 
 
 def orphan_keys(spark: SparkSession, source: str) -> DataFrame:
@@ -64,3 +120,13 @@ def orphan_keys(spark: SparkSession, source: str) -> DataFrame:
         labelled(explain_dangling(key, tables), table_name=key.table, column_name=key.column)
         for key in FOREIGN_KEYS
     )
+
+
+def _constrained_tables(source: Source, constraints: Sequence[Constraint]) -> Tables:
+    needed = {(key.table, column) for key in constraints for column in key.columns}
+    needed |= {(key.parent, column) for key in constraints for column in key.parent_columns}
+    tables = source.as_stored(*{table for table, _ in needed})
+    missing = [f"{table}.{name}" for table, name in needed if name not in tables[table].columns]
+    if missing:
+        raise SourceError(f"Columns absent from {source.folder.uri}: {', '.join(sorted(missing))}")
+    return tables

@@ -2,20 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duecourse.functions.names import named
+from duecourse.functions.text import is_blank
+from duecourse.operators.constraints import Constraint, tally_constraints
 from duecourse.operators.integrity import Tables
-from duecourse.operators.reshape import as_rows, conform, labelled, union_all
-from duecourse.plans.audit.defects import count_outliers, count_value_defects
-from duecourse.plans.audit.keys import count_key_violations
+from duecourse.operators.reshape import (
+    as_rows,
+    conform,
+    labelled,
+    labelled_aggregates,
+    stack,
+    union_all,
+)
+from duecourse.plans.audit.defects import outlier_rules, value_rules
+from duecourse.plans.audit.keys import audited_keys, count_key_violations
 from duecourse.plans.audit.outcomes import cohort_figures
-from duecourse.plans.audit.profiles import profile_columns, profile_numbers
+from duecourse.plans.audit.profiles import profile_numbers
 from duecourse.plans.orders import LABEL
 from duecourse.sources.catalog import Source
 from duecourse.sources.csv import publish_report
 from duecourse.sources.schemas import (
     FEATURE_INPUTS,
+    INTENDED_KEYS,
     ITEM_KEY,
     ITEM_PARENTS,
     ITEMS,
@@ -34,6 +48,8 @@ AUDIT_SCHEMA = (
     "is_nullable string, count bigint, details string"
 )
 
+_LABELS = ("audit_type", "column_name", "data_type", "is_nullable", "details")
+
 # The fixed wording of each audit type, which readers of the report match on.
 DETAILS = {
     "schema": "column inventory",
@@ -56,14 +72,17 @@ def summarize(tables: Tables) -> DataFrame:
     """The distribution of every numeric column, followed by target and integrity diagnostics."""
     numbers = profile_numbers(tables).withColumnRenamed("value_count", "row_count")
     cohort = tables[ORDERS].agg(*cohort_figures()).toDF("row_count", "avg_value")
-    diagnostics = [labelled(cohort, table_name=ORDERS, metric="target_cohort", column_name=LABEL)]
-    item_checks = [
-        ("duplicate_item_key", "/".join(ITEM_KEY.columns), ITEM_KEY),
-        *[(ORPHAN_METRICS[parent], key.column, key) for parent, key in ITEM_PARENTS.items()],
+    metrics = {key: ORPHAN_METRICS[parent] for parent, key in ITEM_PARENTS.items()}
+    metrics[ITEM_KEY] = "duplicate_item_key"
+    counts, findings = tally_constraints(tables, metrics)
+    faults = as_rows(
+        {"metric": metrics[key], "column_name": "/".join(key.columns), "row_count": violations}
+        for key, (_, _, violations) in findings.items()
+    )
+    diagnostics = [
+        labelled(cohort, table_name=ORDERS, metric="target_cohort", column_name=LABEL),
+        labelled(counts.select(faults), table_name=ITEMS),
     ]
-    for metric, column, key in item_checks:
-        count = key.violations(tables).toDF("row_count")
-        diagnostics.append(labelled(count, table_name=ITEMS, metric=metric, column_name=column))
     sections = [
         labelled(numbers, metric="numeric_distribution"),
         labelled(union_all(diagnostics), null_count=0),
@@ -71,21 +90,17 @@ def summarize(tables: Tables) -> DataFrame:
     return conform(union_all(sections), SUMMARY_SCHEMA)
 
 
-def audit(tables: Tables) -> DataFrame:
-    """A log of the tables' structure, missing data, key faults, rule defects and outliers."""
-    defects = labelled(count_value_defects(tables), audit_type="defect")
-    outliers = labelled(
-        count_outliers(tables[ITEMS]),
-        audit_type="outlier_cap",
-        table_name=ITEMS,
-        data_type="numeric",
-        is_nullable="YES",
-    )
-    rules = union_all([defects, outliers]).withColumnRenamed("violations", "count")
-    entries = union_all([_column_entries(tables), _key_entries(tables), rules])
-    wording = F.map_from_arrays(F.lit(list(DETAILS)), F.lit(list(DETAILS.values())))
-    details = F.coalesce("details", wording[F.col("audit_type")])
-    return conform(entries.withColumn("details", details), AUDIT_SCHEMA)
+def audit(tables: Tables, keys: Sequence[Constraint] = INTENDED_KEYS) -> DataFrame:
+    """A log of the tables' structure, missing data, key faults, rule defects and outliers.
+
+    Each table is scanned once for its profile and rules and once for its keys. The items' amounts
+    are read a third time, for their percentiles.
+    """
+    rules = defaultdict(dict, {name: {"defect": own} for name, own in value_rules().items()})
+    rules[ITEMS]["outlier_cap"] = outlier_rules(tables[ITEMS])
+    profiles = {name: _table_entries(rows, rules[name]) for name, rows in tables.items()}
+    entries = union_all([stack("table_name", profiles), _key_entries(tables, keys)])
+    return conform(entries, AUDIT_SCHEMA)
 
 
 def eda_summary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -98,11 +113,12 @@ def eda_summary(spark: SparkSession, source: str, output: str | None = None) ->
 
 def quality_audit(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Audit every source table and publish ``quality_audit``. Findings never fail the job."""
-    tables = _all_tables(Source(spark, source), *FEATURE_INPUTS)
+    folder = Source(spark, source)
+    tables = _all_tables(folder, *FEATURE_INPUTS)
     root = output_folder(spark, output) / "quality_audit"
     order = ["table_name", "audit_type", "column_name", "details"]
     with scratch_scope():
-        return publish_report(audit(tables), root, order)
+        return publish_report(audit(tables, audited_keys(folder)), root, order)
 
 
 def _all_tables(source: Source, *required: str) -> Tables:
@@ -111,32 +127,25 @@ def _all_tables(source: Source, *required: str) -> Tables:
     return tables
 
 
-def _column_entries(tables: Tables) -> DataFrame:
-    """Four kinds of entries from one profile, so that each table is scanned once."""
-
-    def entry(audit_type: str, count: object, applies: object, **overrides: object) -> dict:
-        return {
-            "audit_type": audit_type,
-            "column_name": F.col("column_name"),
-            "data_type": F.col("data_type"),
-            "is_nullable": "YES",
-            "count": F.lit(count).cast("long"),
-            "applies": applies,
-            **overrides,
-        }
-
-    whole_table = {"column_name": "*", "data_type": "bigint", "is_nullable": "NO"}
-    entries = [
-        entry("schema", None, True),
-        entry("row_count", F.col("row_count"), F.col("position") == 1, **whole_table),
-        entry("missing", F.col("null_count"), F.col("null_count") > 0),
-        entry("blank_text", F.col("blank_count"), F.col("blank_count") > 0),
-    ]
-    profile = profile_columns(tables)
-    return profile.select("table_name", as_rows(entries)).where("applies").drop("applies")
-
-
-def _key_entries(tables: Tables) -> DataFrame:
+def _table_entries(rows: DataFrame, rules: Mapping[str, Mapping[str, Column]]) -> DataFrame:
+    """A table's entries on its size, its columns and the rules of each audit type, in one scan."""
+    # Audit type, column, data type, nullability and the aggregate that gives the count.
+    entries = [("row_count", "*", "bigint", "NO", F.count("*"))]
+    nothing = F.lit(None)
+    for name, data_type in rows.dtypes:
+        counts = {"schema": nothing, "missing": F.count_if(named(name).isNull())}
+        if data_type == "string":
+            counts["blank_text"] = F.count_if(is_blank(named(name)))
+        entries += [(kind, name, data_type, "YES", count) for kind, count in counts.items()]
+    for kind, own in rules.items():
+        declared = ("numeric", "YES") if kind == "outlier_cap" else (None, None)
+        entries += [(kind, name, *declared, F.count_if(breaks)) for name, breaks in own.items()]
+    labels = [dict(zip(_LABELS, [*entry[:-1], DETAILS[entry[0]]])) for entry in entries]
+    counted = labelled_aggregates(rows, labels, count=[entry[-1] for entry in entries])
+    return counted.where(~F.col("audit_type").isin("missing", "blank_text") | (F.col("count") > 0))
+
+
+def _key_entries(tables: Tables, keys: Sequence[Constraint]) -> DataFrame:
     """An entry per key column. The items' foreign keys are rules too, and counted only once."""
     constraint = {
         "audit_type": "constraint",
@@ -154,7 +163,7 @@ def _key_entries(tables: Tables) -> DataFrame:
     }
     count = F.col("violations").alias("count")
     return (
-        count_key_violations(tables)
+        count_key_violations(tables, keys)
         .select("table_name", count, as_rows([constraint, orphan_rule]))
         .where("applies")
         .drop("applies")

@@ -1,22 +1,23 @@
 """Every batch job that reads a source folder, by name."""
 
 from duecourse.plans import phases
-from duecourse.plans.audit import defects, feed, keys, outcomes, profiles, reports
-from duecourse.plans.cleaning import identity, tables
+from duecourse.plans.audit import defects, feed, keys, outcomes, profiles, references, reports
+from duecourse.plans.cleaning import addresses, identity, stored, tables
 from duecourse.plans.cleaning import review as cleaning_review
-from duecourse.plans.delivery import sellers, trends
+from duecourse.plans.delivery import sellers, survival, trends
 from duecourse.plans.features import (
     caps,
     context,
     drift,
     history,
+    order_history,
     rollups,
     store,
     training,
     updates,
 )
 from duecourse.plans.features import review as feature_review
-from duecourse.plans.models import evaluation, odds, promises, risk, watchlist
+from duecourse.plans.models import calibration, evaluation, odds, promises, risk, watchlist
 
 _JOBS = (
     profiles.source_readiness,
@@ -26,7 +27,9 @@ _JOBS = (
     profiles.approx_distinct_profile,
     profiles.approx_heavy_keys,
     keys.key_violations,
+    keys.declared_constraint_audit,
     keys.orphan_keys,
+    references.discover_references,
     defects.defect_counts,
     defects.outlier_counts,
     defects.defective_items,
@@ -36,6 +39,7 @@ _JOBS = (
     outcomes.visit_sequence,
     outcomes.visit_preview,
     feed.update_feed_quality,
+    feed.order_status_transitions,
     reports.eda_summary,
     reports.quality_audit,
     tables.clean_orders,
@@ -45,12 +49,14 @@ _JOBS = (
     tables.clean_products,
     tables.clean_sellers,
     tables.publish_clean_views,
+    stored.store_clean_tables,
     cleaning_review.cleaning_rejects,
     cleaning_review.cleaning_changes,
     cleaning_review.duplicate_conflicts,
     cleaning_review.raw_versus_clean_profile,
     cleaning_review.translation_coverage,
     identity.customer_identity_groups,
+    addresses.address_state_repairs,
     caps.price_caps,
     caps.approx_price_caps,
     rollups.capped_items,
@@ -65,6 +71,7 @@ _JOBS = (
     training.features_with_training_caps,
     updates.upsert_order_updates,
     updates.feature_store_refresh,
+    order_history.order_state_history,
     feature_review.acceptance_checks,
     feature_review.cohort_attrition,
     feature_review.payment_reconciliation,
@@ -77,11 +84,13 @@ _JOBS = (
     trends.delivery_stage_durations,
     trends.rolling_late_rate,
     trends.overdue_backlog,
+    survival.delivery_survival,
     sellers.seller_late_ranking,
     sellers.route_delivery_times,
     sellers.seller_record_at_purchase,
     odds.late_odds_ratios,
     risk.late_delivery_classifier,
+    calibration.late_model_calibration,
     evaluation.late_model_backtest,
     evaluation.late_model_selection,
     watchlist.open_order_watchlist,
@@ -98,5 +107,6 @@ SELF_PUBLISHING_JOBS = (
     store.feature_store,
     store.feature_store_export,
     updates.upsert_order_updates,
+    order_history.order_state_history,
     watchlist.open_order_watchlist,
 )

@@ -16,7 +16,8 @@ from duecourse.operators.joins import lookup
 from duecourse.operators.profiling import row_counts
 from duecourse.operators.reshape import labelled, union_all
 from duecourse.plans.cleaning.rules import CLEANING
-from duecourse.sources.catalog import RAW_PREFIX, Source
+from duecourse.sources.catalog import Source
+from duecourse.sources.declarations import RAW_PREFIX
 from duecourse.sources.schemas import (
     CUSTOMERS,
     ENTITY_TABLES,

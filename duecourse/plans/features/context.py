@@ -56,9 +56,11 @@ def label_orders(tables: CleanTables, include_open: bool = False) -> DataFrame:
     return describe_orders(orders, tables[CUSTOMERS], tables.census(ORDERS))
 
 
-def with_item_features(orders: DataFrame, enriched: DataFrame, caps: Caps) -> DataFrame:
+def with_item_features(
+    orders: DataFrame, enriched: DataFrame, caps: Caps, census: DataFrame
+) -> DataFrame:
     """Add the rollup of each order's enriched items. Orders without any are dropped."""
-    return orders.join(roll_up_items(caps.apply(enriched)), "order_id")
+    return orders.join(roll_up_items(caps.apply(enriched), census), "order_id")
 
 
 def with_payment_features(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -70,15 +72,15 @@ def with_payment_features(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 def with_contents(orders: DataFrame, tables: CleanTables, caps: Caps) -> DataFrame:
     """Add both item and payment features to described orders."""
-    with_items = with_item_features(orders, enriched_items(tables), caps)
+    with_items = with_item_features(orders, enriched_items(tables), caps, tables.stored_items)
     return with_payment_features(with_items, tables[PAYMENTS])
 
 
 def modelled_orders(spark: SparkSession, source: str) -> DataFrame:
     """The feature table's orders with their times and item features, but no payments or history."""
     tables = CleanTables.read(spark, source, ORDERS, CUSTOMERS, *ITEM_INPUTS)
-    caps = Caps.fit(tables.stored_items)
-    return with_item_features(label_orders(tables), enriched_items(tables), caps)
+    items = tables.stored_items
+    return with_item_features(label_orders(tables), enriched_items(tables), Caps.fit(items), items)
 
 
 def labelled_orders(spark: SparkSession, source: str) -> DataFrame:

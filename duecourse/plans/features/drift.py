@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 from duecourse.operators.profiling import numeric_columns, numeric_value_counts
 from duecourse.operators.quantiles import quantiles_of_counts
 from duecourse.operators.reshape import as_rows
+from duecourse.plans.features.history import HISTORY_COLUMNS
 from duecourse.plans.features.store import stored_features
 from duecourse.plans.features.training import TRAINING_CUTOFF, purchased_before
 
 TEXT_FEATURES = ("customer_state", "product_category_bucket")
+#: Two periods differ in their months by definition, which says nothing about the orders.
+CALENDAR_FEATURE = "purchase_month"
+#: By convention an index below 0.1 is stable, and one above this calls for retraining.
+RETRAIN_LEVEL = 0.25
 
 _DECILES = {f"decile_{tenth}": tenth / 10 for tenth in range(1, 10)}
 # Added to both counts of every bin, so that a bin that one period lacks has a finite effect.
@@ -24,9 +29,14 @@ _SMOOTHING = 0.5
 def stability_indexes(features: DataFrame, is_baseline: Column) -> DataFrame:
     """The population stability index of each feature, between baseline rows and all others.
 
-    Numbers are binned at the baseline's deciles and text by value; null is a bin of its own. The
-    index is null unless both periods have orders.
+    Numbers are cut at the baseline's deciles, and text is binned by value. Null has a bin of its
+    own, and so has a number that equals a cut: otherwise a count that is nearly always 1 would
+    share its bin with 0. The index is null unless both periods have orders.
+
+    ``retrain`` tells whether it passes ``RETRAIN_LEVEL``. The three history features never raise
+    that alarm, because they rise by themselves as customers' histories lengthen.
     """
+    features = features.drop(CALENDAR_FEATURE)
     counts = numeric_value_counts(features.where(is_baseline))
     deciles = quantiles_of_counts(counts, ["column_name"], **_DECILES)
     edges = F.array_distinct(F.array(*[F.round(name, 6) for name in _DECILES]))
@@ -43,26 +53,25 @@ def stability_indexes(features: DataFrame, is_baseline: Column) -> DataFrame:
     old, new = F.col("old") + _SMOOTHING, F.col("new") + _SMOOTHING
     shift = F.log(new / old)
     index = F.sum(new * shift) / F.sum(new) - F.sum(old * shift) / F.sum(old)
-    return sizes.groupBy("feature").agg(
+    indexes = sizes.groupBy("feature").agg(
         F.sum("old").alias("baseline_orders"),
         F.sum("new").alias("later_orders"),
         F.count("*").alias("bin_count"),
         F.when(F.least(F.sum("old"), F.sum("new")) > 0, index).alias("stability_index"),
     )
+    alarm = (F.col("stability_index") > RETRAIN_LEVEL) & ~F.col("feature").isin(*HISTORY_COLUMNS)
+    return indexes.withColumn("retrain", F.coalesce(alarm, F.lit(False)))
 
 
 def feature_drift(
     spark: SparkSession, source: str, output: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """How far each feature's distribution has moved since the training cutoff, in one number.
-
-    By convention an index below 0.1 is stable, and one above 0.25 calls for retraining.
-    """
+    """How far each feature's distribution has moved since the cutoff, and whether to retrain."""
     return stability_indexes(stored_features(spark, source, output), purchased_before(cutoff))
 
 
 def _bin(value: Column, cuts: Sequence[float]) -> Column:
     place = F.when(value.isNull(), None)
     for number, cut in enumerate(cuts):
-        place = place.when(value <= cut, str(number))
-    return place.otherwise(str(len(cuts)))
+        place = place.when(value < cut, f"below {number}").when(value == cut, f"at {number}")
+    return place.otherwise("above")

@@ -1,5 +1,7 @@
 WITH numbers AS (
-    SELECT *, month_start < DATE '2023-07-01' AS is_baseline FROM feature_values
+    SELECT *, month_start < DATE '2023-07-01' AS is_baseline
+    FROM feature_values
+    WHERE feature <> 'purchase_month'
 ), cuts AS (
     SELECT feature, quantile_cont(number, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS deciles
     FROM numbers
@@ -9,7 +11,9 @@ WITH numbers AS (
     SELECT
         feature,
         is_baseline,
-        if(number IS NULL, NULL, [number > round(cut, 6) FOR cut IN ifnull(deciles, [])]::TEXT)
+        CASE WHEN number IS NOT NULL
+            THEN [sign(number - round(cut, 6)) FOR cut IN ifnull(deciles, [])]::TEXT
+        END
     FROM numbers
     LEFT JOIN cuts USING (feature)
     UNION ALL
@@ -35,6 +39,9 @@ SELECT
     count(*) AS bin_count,
     CASE WHEN baseline_orders > 0 AND later_orders > 0
         THEN sum((new_share - old_share) * ln(new_share / old_share))
-    END AS stability_index
+    END AS stability_index,
+    ifnull(stability_index > 0.25, false) AND feature NOT IN (
+        'prior_customer_orders', 'days_since_prior_purchase', 'prior_three_order_value'
+    ) AS retrain
 FROM shares
 GROUP BY feature

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from duecourse.functions.amounts import to_money, to_units
 from duecourse.functions.text import bucket_category
 from duecourse.operators.joins import lookup
+from duecourse.operators.skew import find_hot_keys
 from duecourse.plans.cleaning.tables import CleanTables, clean_order_payments
 from duecourse.plans.features.caps import Caps
 from duecourse.sources.schemas import ITEMS, PRODUCTS, SELLERS, TRANSLATIONS
-from duecourse.sources.workspace import materialize
 
 ITEM_INPUTS = (ITEMS, PRODUCTS, SELLERS, TRANSLATIONS)
 ORDER_MONEY = "decimal(14,2)"
@@ -40,8 +40,7 @@ EXACT_TOTALS = ("price_units", "freight_units")
 
 
 def enrich_items(items: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Add category, weight and seller state; items of an unknown product or seller are dropped."""
-    items = materialize(items)
+    """Give stored items category, weight and seller state, dropping those that lack a parent."""
     products = products.select("product_id", CATEGORY, WEIGHT)
     sellers = sellers.select("seller_id", "seller_state")
     with_product = lookup(items, products, ["product_id"], census=items)
@@ -69,16 +68,18 @@ def sum_amounts(capped: DataFrame) -> DataFrame:
     return with_amounts(_as_tallies(capped).groupBy("order_id").agg(*_totals()))
 
 
-def roll_up_items(capped: DataFrame) -> DataFrame:
+def roll_up_items(capped: DataFrame, census: DataFrame) -> DataFrame:
     """Per order: its size, value, variety, dominant category and heaviest product.
 
     The dominant category is the most frequent known one, ties going to the smallest name.
 
-    Items are first added up, on the map side, into one cell per order, category and seller state.
-    Only these few cells, not the items, are then brought together by order.
+    Items are shuffled once, by order. If ``census``, the stored items, shows an order too large
+    for that, they are first added up on the map side into one cell per category and seller state.
     """
     totals = [*_totals(), F.max(WEIGHT).alias(WEIGHT)]
-    cells = _as_tallies(capped).groupBy("order_id", CATEGORY, "seller_state").agg(*totals)
+    cells = _as_tallies(capped).select("order_id", *ITEM_ATTRIBUTES, "item_count", *EXACT_TOTALS)
+    if find_hot_keys(census, ["order_id"]):
+        cells = cells.groupBy("order_id", CATEGORY, "seller_state").agg(*totals)
     within_state = Window.partitionBy("order_id", "seller_state").orderBy(CATEGORY)
     state_once = F.when(F.row_number().over(within_state) == 1, F.col("seller_state"))
     categories = (
@@ -119,7 +120,9 @@ def capped_items(spark: SparkSession, source: str) -> DataFrame:
 
 def order_item_rollup(spark: SparkSession, source: str) -> DataFrame:
     """The item features of every order that has an item with a known product and seller."""
-    return roll_up_items(capped_items(spark, source)).select(
+    tables = CleanTables.read(spark, source, *ITEM_INPUTS)
+    capped = Caps.fit(tables.stored_items).apply(enriched_items(tables))
+    return roll_up_items(capped, tables.stored_items).select(
         "order_id",
         "item_count",
         *CAPPED_AMOUNTS,

@@ -8,17 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duecourse.operators.integrity import Tables, require_unique
+from duecourse.operators.integrity import require_unique
 from duecourse.plans.cleaning.tables import CleanTables
 from duecourse.plans.features.caps import Caps
 from duecourse.plans.features.context import label_orders, with_contents
 from duecourse.plans.features.history import HISTORY_COLUMNS, with_history
 from duecourse.plans.orders import LABEL
-from duecourse.sources.catalog import Source
-from duecourse.sources.csv import publish_sorted, read_csv, with_file_position
+from duecourse.sources.csv import export_sorted, read_csv
 from duecourse.sources.files import ClusterPath
 from duecourse.sources.publication import Publication
-from duecourse.sources.schemas import FEATURE_INPUTS
 from duecourse.sources.tables import Table
 from duecourse.sources.workspace import output_folder, scratch_scope
 
@@ -80,27 +78,26 @@ def labelled_and_open_features(tables: CleanTables, caps: Caps) -> DataFrame:
     return finish_features(with_contents(label_orders(tables, include_open=True), tables, caps))
 
 
-def publish_features(raw: Tables, output: ClusterPath, export: bool = False) -> DataFrame:
+def publish_features(tables: CleanTables, output: ClusterPath, export: bool = False) -> DataFrame:
     """Rebuild the feature table, and its CSV export if asked, and return the table as stored.
 
-    Making the new table current is the last step, so any failure keeps the previous one.
+    Both are written and checked before either becomes current. The table goes first, so that the
+    current export always holds a published version, which it names as ``table_version``.
     """
+    table, exports = feature_table(output), []
 
     def before_publishing(stored: DataFrame) -> None:
         one_row_per_order(stored)
         if export:
-            export_features(stored, output)
+            exports.append(export_sorted(stored, output / EXPORT_NAME, ["order_id"]))
 
     with scratch_scope():
-        tables = CleanTables(raw)
         caps = Caps.fit(tables.stored_items)
         features = finish_features(with_contents(label_orders(tables), tables, caps))
-        return feature_table(output).replace(features, before_publishing, caps=caps.to_json())
-
-
-def export_features(stored: DataFrame, output: ClusterPath) -> DataFrame:
-    """Publish stored features as CSV sorted by order, and return the records as read back."""
-    return publish_sorted(stored, output / EXPORT_NAME, ["order_id"])
+        stored = table.replace(features, before_publishing, caps=caps.to_json())
+    for checked in exports:
+        checked.publish(table_version=table.version())
+    return stored
 
 
 def read_export(output: ClusterPath) -> DataFrame:
@@ -114,8 +111,7 @@ def feature_store(spark: SparkSession, source: str, output: str | None = None) -
     It has one row per delivered order with known times, a known customer and at least one item
     with a known product and seller.
     """
-    raw = Source(spark, source).tables(*FEATURE_INPUTS)
-    return publish_features(raw, output_folder(spark, output))
+    return publish_features(CleanTables.read(spark, source), output_folder(spark, output))
 
 
 def stored_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -131,7 +127,9 @@ def feature_store_export(spark: SparkSession, source: str, output: str | None =
     The table is built first if the output folder has none.
     """
     folder = output_folder(spark, output)
-    return with_file_position(export_features(stored_features(spark, source, folder.uri), folder))
+    stored, version = stored_features(spark, source, folder.uri), feature_table(folder).version()
+    export = export_sorted(stored, folder / EXPORT_NAME, ["order_id"], numbered=True)
+    return export.publish(table_version=version)
 
 
 def open_order_features(spark: SparkSession, source: str) -> DataFrame:

@@ -65,7 +65,7 @@ class UncappedOrders:
     def build(cls, tables: CleanTables) -> UncappedOrders:
         """Prepare the orders, with payment features if the tables include payments."""
         counted = materialize(enriched_items(tables).select("order_id", *AMOUNTS, *ITEM_ATTRIBUTES))
-        orders = with_item_features(label_orders(tables), counted, Caps())
+        orders = with_item_features(label_orders(tables), counted, Caps(), counted)
         if PAYMENTS in tables.raw:
             orders = with_payment_features(orders, tables[PAYMENTS])
         wanted = {*CONTEXT_COLUMNS, *EXACT_TOTALS, DELIVERED} - set(CAPPED_AMOUNTS)

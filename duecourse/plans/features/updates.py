@@ -5,12 +5,14 @@ Each message carries the order's whole state, and every message is newer than th
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecourse.concurrency import in_parallel
 from duecourse.operators.integrity import Tables
-from duecourse.operators.joins import restrict_to
+from duecourse.operators.reshape import empty_frame, labelled
 from duecourse.plans.cleaning.rules import CLEANING
 from duecourse.plans.cleaning.tables import CleanTables
 from duecourse.plans.features.caps import Caps
@@ -18,6 +20,7 @@ from duecourse.plans.features.context import describe_orders, with_contents
 from duecourse.plans.features.store import (
     CONTEXT_COLUMNS,
     FEATURE_COLUMNS,
+    feature_schema,
     feature_table,
     finish_features,
     one_row_per_order,
@@ -34,7 +37,10 @@ from duecourse.sources.schemas import (
     PAYMENTS,
 )
 from duecourse.sources.tables import Table
-from duecourse.sources.workspace import materialize, output_folder, scratch_scope
+from duecourse.sources.workspace import materialize, materialize_step, output_folder, scratch_scope
+
+#: The property in which a table remembers the greatest update id that it has taken in.
+APPLIED_UPDATE = "applied_update_id"
 
 _STORED_NAMES = {"update_id": "last_update_id", "updated_at": "last_updated_at"}
 
@@ -53,18 +59,35 @@ def newest_states(raw_updates: DataFrame) -> DataFrame:
     return updates.groupBy("order_id").agg(newest.alias("newest")).select("order_id", "newest.*")
 
 
-def merge_order_updates(orders: Table, raw_updates: DataFrame) -> None:
+def pending_batches(
+    table: Table, raw_updates: DataFrame, batches: int
+) -> Iterator[tuple[DataFrame, dict[str, int]]]:
+    """The messages that a table has not taken in yet, in up to so many ranges of update ids.
+
+    Each comes with the properties that mark it as applied when they are stored with its changes.
+    Ids rise with arrival, so the mark is a plain filter that the scan of the feed can skip by.
+    """
+    update_id = F.col("update_id")
+    applied = table.properties().get(APPLIED_UPDATE)
+    fresh = raw_updates if applied is None else raw_updates.where(update_id > applied)
+    first, last = fresh.agg(F.min(update_id), F.max(update_id)).first()
+    if first is not None:
+        width = (last - first) // batches + 1
+        for start in range(first, last + 1, width):
+            end = min(start + width - 1, last)
+            yield raw_updates.where(update_id.between(start, end)), {APPLIED_UPDATE: end}
+
+
+def merge_order_updates(orders: Table, raw_updates: DataFrame, **properties: int) -> None:
     """Merge one batch into the stored orders. Stale and replayed messages change nothing."""
     with scratch_scope():
         offered = materialize(newest_states(raw_updates).withColumnsRenamed(_STORED_NAMES))
-        # Orders that were never updated lose to any message, so they need not be looked at.
-        updated = orders.read().where(F.col("last_update_id").isNotNull())
-        held = restrict_to(updated, offered.select("order_id"))
+        held = orders.read_for(offered.select("order_id"))
         newer = offered.join(held.select("order_id", _stamp().alias("held")), "order_id", "left")
-        orders.merge(newer.where(F.col("held").isNull() | (_stamp() > F.col("held"))))
+        orders.merge(newer.where(F.isnull("held") | (_stamp() > F.col("held"))), **properties)
 
 
-def feature_changes(stored: DataFrame, states: DataFrame, raw: Tables, caps: Caps) -> DataFrame:
+def feature_changes(features: Table, states: DataFrame, raw: Tables, caps: Caps) -> DataFrame:
     """How the stored features change when orders take on new states, with each ``change_type``.
 
     Only the changed orders are rebuilt from the raw tables. History is then redone, from stored
@@ -73,12 +96,12 @@ def feature_changes(stored: DataFrame, states: DataFrame, raw: Tables, caps: Cap
     states = materialize(states)
     changed_ids = states.select("order_id")
     arriving, leaving = in_parallel(
-        stored.sparkSession,
+        states.sparkSession,
         materialize,
-        [_context_of(states, raw, caps), restrict_to(stored, changed_ids).select("customer_key")],
+        [_context_of(states, raw, caps), features.read_for(changed_ids).select("customer_key")],
     )
     customers = arriving.select("customer_key").unionByName(leaving).distinct()
-    before = materialize(restrict_to(stored, customers))
+    before = materialize(features.read_for(customers))
     staying = before.join(changed_ids, "order_id", "left_anti").select(*CONTEXT_COLUMNS)
     after = finish_features(staying.unionByName(arriving))
 
@@ -94,13 +117,23 @@ def feature_changes(stored: DataFrame, states: DataFrame, raw: Tables, caps: Cap
 
 
 def refresh_features(features: Table, raw_updates: DataFrame, raw: Tables) -> DataFrame:
-    """Bring the stored feature table in line with all updates so far, and return what changed.
+    """Apply the messages that the stored feature table has not seen yet, and return what changed.
 
+    A new message may be older than one applied before, so all messages about its order compete.
     Changes replace stored rows by order id, so if they are unique, the new version is too.
     """
+    spark = raw_updates.sparkSession
     caps = Caps.from_json(features.properties()["caps"])
-    changes = materialize(feature_changes(features.read(), newest_states(raw_updates), raw, caps))
-    features.merge(changes, F.col("change_type") == "deleted", one_row_per_order)
+
+    def changes_by(fresh: DataFrame) -> DataFrame:
+        named = materialize(CLEANING[ORDERS].keyed(fresh).select("order_id").distinct())
+        states = newest_states(CLEANING[ORDERS].rows_with_id(raw_updates, named))
+        return feature_changes(features, states, raw, caps)
+
+    changes = labelled(empty_frame(spark, feature_schema()), change_type="")
+    for fresh, applied in pending_batches(features, raw_updates, batches=1):
+        changes = materialize_step(spark, changes_by, fresh)
+        features.merge(changes, F.col("change_type") == "deleted", one_row_per_order, **applied)
     return changes
 
 
@@ -109,20 +142,15 @@ def upsert_order_updates(
 ) -> DataFrame:
     """Merge the update feed into the stored ``current_orders``, so each shows its newest state.
 
-    The table starts as the clean orders. The feed is merged in ``batches`` ranges of update ids,
-    each applied whole or not at all, so a stopped run can simply be repeated.
+    The table starts as the clean orders. New messages are merged in ``batches`` ranges of update
+    ids, each applied whole or not at all, so the next run goes on where this one stopped.
     """
     tables = CleanTables.read(spark, source, ORDERS, ORDER_UPDATES)
     orders = Table(output_folder(spark, output) / "current_orders", ["order_id"])
     if not orders.exists():
         orders.replace(starting_states(tables[ORDERS]).withColumnsRenamed(_STORED_NAMES))
-    updates = tables.raw[ORDER_UPDATES]
-    first, last = updates.agg(F.min("update_id"), F.max("update_id")).first()
-    if first is not None:
-        width = (last - first) // batches + 1
-        for start in range(first, last + 1, width):
-            in_batch = F.col("update_id").between(start, min(start + width - 1, last))
-            merge_order_updates(orders, updates.where(in_batch))
+    for batch, applied in pending_batches(orders, tables.raw[ORDER_UPDATES], batches):
+        merge_order_updates(orders, batch, **applied)
     return orders.read()
 
 
@@ -135,7 +163,7 @@ def feature_store_refresh(spark: SparkSession, source: str, output: str | None =
     raw = Source(spark, source).tables(*FEATURE_INPUTS, ORDER_UPDATES)
     folder = output_folder(spark, output)
     if not feature_table(folder).exists():
-        publish_features(raw, folder)
+        publish_features(CleanTables(raw), folder)
     return refresh_features(feature_table(folder), raw[ORDER_UPDATES], raw)
 
 

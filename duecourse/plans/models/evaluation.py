@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecourse.concurrency import in_parallel
+from duecourse.functions.amounts import bounded_mean
 from duecourse.functions.times import period_start
 from duecourse.operators.joins import lookup, with_known_size
 from duecourse.operators.reshape import as_rows, conform, empty_frame, labelled, union_all
@@ -25,7 +26,7 @@ from duecourse.plans.features.training import (
 )
 from duecourse.plans.models.risk import PROBABILITY, Learner, RiskModel, logistic_regression
 from duecourse.plans.orders import LABEL, PURCHASED, outcome_known_at
-from duecourse.sources.workspace import materialize, output_folder
+from duecourse.sources.workspace import materialize, materialize_step, output_folder
 
 VALIDATION_START = date(2023, 4, 1)
 
@@ -66,10 +67,7 @@ def risk_deciles(scores: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("order_count"),
             F.sum(LABEL).alias("late_orders"),
-            # Rounding in the sum must not lift a mean above its own scores or sink it below them.
-            F.least(F.greatest(F.avg(PROBABILITY), F.min(PROBABILITY)), F.max(PROBABILITY)).alias(
-                "mean_probability"
-            ),
+            bounded_mean(F.col(PROBABILITY)).alias("mean_probability"),
         )
     )
     return conform(deciles, BACKTEST_SCHEMA)
@@ -81,12 +79,12 @@ def assess(model: RiskModel, orders: DataFrame) -> dict[str, float | None]:
     given = F.when(F.col(LABEL) == 1, F.col(PROBABILITY)).otherwise(1 - F.col(PROBABILITY))
     loss = -F.log(F.greatest(given, F.lit(_SMALLEST_PROBABILITY)))
     count, late, log_loss = scored.agg(F.count("*"), F.sum(LABEL), F.avg(loss)).first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol=PROBABILITY, labelCol=LABEL)
+    exact = BinaryClassificationEvaluator(rawPredictionCol=PROBABILITY, labelCol=LABEL, numBins=0)
     return {
         "training_orders": model.training_orders,
         "order_count": count,
         "log_loss": log_loss,
-        "area_under_roc": evaluator.evaluate(scored) if count and 0 < late < count else None,
+        "area_under_roc": exact.evaluate(scored) if count and 0 < late < count else None,
     }
 
 
@@ -95,9 +93,8 @@ def late_model_backtest(spark: SparkSession, source: str) -> DataFrame:
 
     Caps and model are fitted anew each time. Quarters before both labels were known are left out.
     """
-    uncapped = UncappedOrders.build(CleanTables.read(spark, source))
 
-    def score_quarter(start: date) -> DataFrame:
+    def score_quarter(uncapped: UncappedOrders, start: date) -> DataFrame:
         caps = uncapped.caps_before(start)
         end = (start + timedelta(days=92)).replace(day=1)
         features = materialize(uncapped.features(caps, until=end))
@@ -106,10 +103,16 @@ def late_model_backtest(spark: SparkSession, source: str) -> DataFrame:
         scores = scores.select("order_id", LABEL, PROBABILITY)
         return labelled(scores, quarter_start=start, training_orders=model.training_orders)
 
-    quarters = _testable_quarters(uncapped.orders)
-    if not quarters:
-        return empty_frame(spark, BACKTEST_SCHEMA)
-    return risk_deciles(union_all(in_parallel(spark, score_quarter, quarters)))
+    def backtest() -> DataFrame:
+        uncapped = UncappedOrders.build(CleanTables.read(spark, source))
+        quarters = _testable_quarters(uncapped.orders)
+        if not quarters:
+            return empty_frame(spark, BACKTEST_SCHEMA)
+        # Each quarter has its own copy of the features, of which only the scores are kept.
+        scored = partial(materialize_step, spark, score_quarter, uncapped)
+        return risk_deciles(union_all(in_parallel(spark, scored, quarters)))
+
+    return materialize_step(spark, backtest)
 
 
 def late_model_selection(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecourse.functions.amounts import floor_at_zero, or_zero
+from duecourse.functions.text import is_state_code
 
 MEASURES = (
     "item_count",
@@ -28,17 +29,13 @@ MEASURES = (
 OPTIONAL_MEASURES = ("max_product_weight_g", "days_since_prior_purchase")
 CATEGORIES = ("customer_state", "product_category_bucket", "purchase_month", "purchase_day_of_week")
 
-# Malformed states survive cleaning, so there is no end to their number. Levels beyond the most
-# frequent ones get no weight of their own, just like levels that training never saw.
-MAX_LEVELS = 256
-
 
 def fit_model(training: DataFrame, learner: Estimator) -> PipelineModel:
     """Fit the preparation and then the learner, which finds its inputs in ``features``."""
     stages = [
         VectorAssembler(inputCols=[f"_log_{name}" for name in MEASURES], outputCol="_measures"),
         StandardScaler(inputCol="_measures", outputCol="_scaled", withMean=True),
-        CountVectorizer(inputCol="_levels", outputCol="_one_hot", vocabSize=MAX_LEVELS),
+        CountVectorizer(inputCol="_levels", outputCol="_one_hot"),
         VectorAssembler(inputCols=["_scaled", "_one_hot"], outputCol="features"),
     ]
     inputs = _with_inputs(training)
@@ -80,5 +77,9 @@ def _logarithm(measure: str) -> Column:
 
 def _levels() -> dict[str, Column]:
     values = {name: F.col(name) for name in CATEGORIES}
+    # There is no end to the malformed states that survive cleaning, so they share one level. That
+    # leaves some 700 possible levels in all, and each that training sees gets its own weight.
+    state = values["customer_state"]
+    values["customer_state"] = F.when(~is_state_code(state), "malformed").otherwise(state)
     values |= {name: F.isnull(name) for name in OPTIONAL_MEASURES}
     return {name: F.concat_ws("=", F.lit(name), value) for name, value in values.items()}

@@ -94,6 +94,16 @@ class RiskModel:
         return apply_model(self.fitted, orders).select(*orders.columns, late.alias(PROBABILITY))
 
 
+def score_later_orders(tables: CleanTables, output: ClusterPath, cutoff: date) -> DataFrame:
+    """Train on what was known at the cutoff, store ``late_model``, and score all later orders."""
+    uncapped = UncappedOrders.build(tables)
+    caps = uncapped.caps_before(cutoff)
+    features = materialize(uncapped.features(caps))
+    root = output / "late_model"
+    RiskModel.fit(features.where(known_before(cutoff)), caps).publish(root)
+    return RiskModel.load(root).score(features.where(~purchased_before(cutoff)))
+
+
 def late_delivery_classifier(
     spark: SparkSession, source: str, output: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
@@ -101,10 +111,6 @@ def late_delivery_classifier(
 
     Caps, preparation and model see nothing from after the cutoff. Scores come with the true label.
     """
-    uncapped = UncappedOrders.build(CleanTables.read(spark, source))
-    caps = uncapped.caps_before(cutoff)
-    features = materialize(uncapped.features(caps))
-    root = output_folder(spark, output) / "late_model"
-    RiskModel.fit(features.where(known_before(cutoff)), caps).publish(root)
-    scored = RiskModel.load(root).score(features.where(~purchased_before(cutoff)))
-    return scored.select("order_id", LABEL, PROBABILITY)
+    tables, folder = CleanTables.read(spark, source), output_folder(spark, output)
+    columns = ["order_id", LABEL, PROBABILITY]
+    return materialize_step(spark, lambda: score_later_orders(tables, folder, cutoff)[columns])

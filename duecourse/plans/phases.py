@@ -11,6 +11,7 @@ from duecourse.operators.profiling import row_counts
 from duecourse.operators.reshape import stack
 from duecourse.plans.audit.profiles import source_readiness
 from duecourse.plans.audit.reports import eda_summary, quality_audit
+from duecourse.plans.cleaning.stored import StoredCleanTables, clean_tables_output
 from duecourse.plans.cleaning.tables import VIEW_NAMES, CleanTables, publish_views
 from duecourse.plans.features.store import EXPORT_NAME, TABLE_NAME, publish_features, read_export
 from duecourse.sources.files import ClusterPath
@@ -30,11 +31,13 @@ def _write_reports(spark: SparkSession, source: str, output: ClusterPath) -> Dat
 
 
 def _prepare_features(spark: SparkSession, source: str, output: ClusterPath) -> DataFrame:
-    tables = CleanTables.read(spark, source)
+    draft = clean_tables_output(output).draft()
+    tables = StoredCleanTables.write(CleanTables.read(spark, source), draft.folder)
+    features = publish_features(tables, output, export=True)
+    draft.commit()
     publish_views(tables)
-    views = materialize(row_counts({view: spark.table(view) for view in VIEW_NAMES.values()}))
-    stored = publish_features(tables.raw, output, export=True)
-    return views.unionByName(row_counts({TABLE_NAME: stored, EXPORT_NAME: read_export(output)}))
+    clean = {name: tables[table] for table, name in VIEW_NAMES.items()}
+    return row_counts({**clean, TABLE_NAME: features, EXPORT_NAME: read_export(output)})
 
 
 PHASES = {1: _check_readiness, 2: _write_reports, 3: _prepare_features}
@@ -47,7 +50,7 @@ def run_all_phases(
 
     1. Check that the required tables exist, and count them.
     2. Publish the summary and the audit report.
-    3. Publish the clean views, the feature table and its CSV export.
+    3. Publish the clean tables and their views, and from them the feature table and its export.
 
     No phase needs another's output. An error stops the later phases; audit findings do not.
     """

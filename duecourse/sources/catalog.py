@@ -9,19 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duecourse.concurrency import in_parallel
 from duecourse.errors import SourceError
+from duecourse.operators.constraints import Constraint
 from duecourse.operators.reshape import conform
+from duecourse.sources.declarations import RAW_PREFIX, parse_constraints, read_constraints
 from duecourse.sources.files import ClusterPath
 from duecourse.sources.schemas import SCHEMAS
 from duecourse.sources.tables import Table
 
-RAW_PREFIX = "raw_"
+CONSTRAINTS_FILE = "constraints.json"
 
 
 class Source:
     """A folder of raw tables, each named ``raw_<something>`` with or without ``.parquet``.
 
-    A table is a Parquet file, a folder of Parquet files, or the output of an ingest job.
-    Everything else in the folder is ignored.
+    A table is a Parquet file, a folder of Parquet files, or the output of an ingest job. A file
+    ``constraints.json`` may declare keys. Everything else in the folder is ignored.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -70,9 +72,18 @@ class Source:
         """One table with exactly its declared columns."""
         return self.tables(name)[name]
 
+    def constraints(self) -> list[Constraint]:
+        """What the source declares: in its constraints file, and with each table copied into it."""
+        file = self.folder / CONSTRAINTS_FILE
+        declared = read_constraints(file) if file.exists() else []
+        for table in filter(None, map(self._ingested, self._locations)):
+            declared += parse_constraints(table.properties().get("constraints", []))
+        return list(dict.fromkeys(declared))
+
     def _read(self, name: str) -> DataFrame:
-        location = self._locations[name]
-        ingested = Table(location)
-        if not location.uri.endswith(".parquet") and ingested.exists():
-            return ingested.read()
-        return self.spark.read.parquet(location.uri)
+        ingested = self._ingested(name)
+        return ingested.read() if ingested else self.spark.read.parquet(self._locations[name].uri)
+
+    def _ingested(self, name: str) -> Table | None:
+        table = Table(self._locations[name])
+        return table if not table.root.uri.endswith(".parquet") and table.exists() else None

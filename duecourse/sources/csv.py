@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from duecourse.operators.joins import lookup
 from duecourse.operators.sequences import sum_of, with_preceding
 from duecourse.session import shuffle_partitions
 from duecourse.sources.files import ClusterPath
-from duecourse.sources.publication import Publication
+from duecourse.sources.publication import Draft, Publication
 from duecourse.sources.workspace import materialize
 
 RECORD_END = "\r\n"
@@ -56,14 +57,17 @@ def read_csv(path: ClusterPath, schema: StructType, record_end: str = RECORD_END
     )
 
 
-def write_csv(rows: DataFrame, folder: ClusterPath) -> None:
-    """Write each partition, in order, as one file of a new folder; without rows, just a header."""
+def write_csv(rows: DataFrame, folder: ClusterPath, is_empty: bool | None = None) -> None:
+    """Write each partition, in order, as one file of a new folder; without rows, just a header.
+
+    A caller who knows whether there are rows saves a pass by saying so.
+    """
     header = F.concat_ws(",", *[_quoted(F.lit(name)) for name in rows.columns])
     record = F.concat_ws(",", *map(_field, rows.schema))
     starts_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
     lines = rows.select(F.concat_ws(RECORD_END, F.when(starts_file, header), record))
     options = {"lineSep": RECORD_END, "maxRecordsPerFile": 0, "compression": "none"}
-    if rows.isEmpty():
+    if rows.isEmpty() if is_empty is None else is_empty:
         lines = rows.sparkSession.range(0, 1, 1, 1).select(header)
     lines.write.options(**options).text(folder.uri)
     stems = [name.removesuffix(".txt") for name in folder.children() if name.endswith(".txt")]
@@ -72,51 +76,62 @@ def write_csv(rows: DataFrame, folder: ClusterPath) -> None:
     )
 
 
+@dataclass(frozen=True)
+class Export:
+    """CSV files that were read back and found complete, but are not current until published."""
+
+    draft: Draft
+    records: DataFrame
+    size: int
+
+    def publish(self, **properties: object) -> DataFrame:
+        """Put the files in place of the previous export, and return their records."""
+        self.draft.commit(records=self.size, **properties)
+        return self.records
+
+
 def publish_report(report: DataFrame, root: ClusterPath, order: Sequence[str]) -> DataFrame:
     """Publish a report as one sorted CSV file in place of the previous one, and return its rows.
 
     Meant for results with a few rows per column or rule, whose size is independent of the data.
     """
     report = materialize(report)
-    return _publish(report.coalesce(1).sortWithinPartitions(*order), root, report.count())
+    return _export(report.coalesce(1).sortWithinPartitions(*order), root, report.count()).publish()
 
 
-def publish_sorted(stored: DataFrame, root: ClusterPath, order: Sequence[str]) -> DataFrame:
-    """Publish a stored table as CSV files whose name order continues the sort; return its rows.
+def export_sorted(
+    stored: DataFrame, root: ClusterPath, order: Sequence[str], numbered: bool = False
+) -> Export:
+    """Write a stored table as CSV files whose name order continues the sort.
 
-    The previous export stays current unless the new one reads back with as many rows as the table.
+    Fails unless they read back with as many rows as the table. With ``numbered``, that same read
+    gives each record its ``position``, from 1, by file name and place in the file.
     """
     if shuffle_partitions(stored.sparkSession) <= _MAX_ORDERED_FILES:
         ordered = stored.orderBy(*order)
     else:
         ordered = stored.repartitionByRange(_MAX_ORDERED_FILES, *order).sortWithinPartitions(*order)
-    return _publish(ordered, root, stored.count())
+    return _export(ordered, root, stored.count(), numbered)
 
 
-def with_file_position(records: DataFrame) -> DataFrame:
-    """Number records read from CSV as ``position``, from 1, by file name and place in the file.
+def _export(rows: DataFrame, root: ClusterPath, size: int, numbered: bool = False) -> Export:
+    draft = Publication(root).draft()
+    write_csv(rows, draft.folder, is_empty=size == 0)
+    records = read_csv(draft.folder, rows.schema)
+    if numbered:
+        place = {"_file": F.col("_metadata.file_name"), "_id": F.monotonically_increasing_id()}
+        records = materialize(records.withColumns(place))
+    if (found := records.count()) != size:
+        raise IntegrityError(f"{draft.folder.uri} has {found} records, not {size}")
+    return Export(draft, _with_position(records) if numbered else records, size)
 
-    Only one count per file is sorted; the records themselves are not shuffled.
-    """
-    place = {"_file": F.col("_metadata.file_name"), "_id": F.monotonically_increasing_id()}
-    placed = materialize(records.withColumns(place))
+
+def _with_position(placed: DataFrame) -> DataFrame:
+    """Only one count per file is sorted; the records themselves are not shuffled."""
     files = placed.groupBy("_file").agg(F.min("_id").alias("_first"), F.count("*").alias("_rows"))
     files = with_preceding(files, [], ["_file"], {"_earlier": sum_of(F.col("_rows"))})
-    position = F.col("_earlier") + F.col("_id") - F.col("_first") + 1
-    return lookup(placed, files, ["_file"]).select(position.alias("position"), *records.columns)
-
-
-def _publish(rows: DataFrame, root: ClusterPath, expected_rows: int) -> DataFrame:
-    publication = Publication(root)
-    previous = publication.latest()
-    folder = previous.next_folder()
-    write_csv(rows, root / folder)
-    records = read_csv(root / folder, rows.schema)
-    found_rows = records.count()
-    if found_rows != expected_rows:
-        raise IntegrityError(f"{(root / folder).uri} has {found_rows} records, not {expected_rows}")
-    publication.commit(previous, [folder], {"records": found_rows})
-    return records
+    position = (F.col("_earlier") + F.col("_id") - F.col("_first") + 1).alias("position")
+    return lookup(placed, files, ["_file"]).select(position, *placed.drop("_file", "_id").columns)
 
 
 def _field(field: StructField) -> Column:

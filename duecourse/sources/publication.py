@@ -41,6 +41,24 @@ class Version:
         return f"v{self.number + 1:08d}-{uuid.uuid4().hex[:8]}"
 
 
+@dataclass(frozen=True)
+class Draft:
+    """The folder of an output's next version. No reader sees it until it is committed."""
+
+    publication: Publication
+    previous: Version
+    name: str
+
+    @property
+    def folder(self) -> ClusterPath:
+        """Where to write the new version."""
+        return self.publication.root / self.name
+
+    def commit(self, **properties: Any) -> None:
+        """Make the folder current, in place of all earlier ones."""
+        self.publication.commit(self.previous, [self.name], properties)
+
+
 class Publication:
     """The versions of one output. One job at a time may write; any number may read."""
 
@@ -69,6 +87,11 @@ class Publication:
         (name,) = self.current().folders
         return self.root / name
 
+    def draft(self) -> Draft:
+        """Begin a version that will replace the current one whole."""
+        previous = self.latest()
+        return Draft(self, previous, previous.next_folder())
+
     def commit(
         self, previous: Version, folders: Sequence[str], properties: Mapping[str, Any] | None = None
     ) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from duecourse.operators.integrity import ForeignKey, UniqueKey
+from duecourse.operators.constraints import PRIMARY_KEY, UNIQUE, Constraint
 
 ORDERS = "raw_orders"
 ITEMS = "raw_order_items"
@@ -91,27 +91,30 @@ SCHEMAS = {
     ORDER_UPDATES: _table(update_id=LongType(), updated_at=_TIME, **_ORDER_COLUMNS),
 }
 
-ITEM_KEY = UniqueKey(ITEMS, ("order_id", "order_item_id"))
+ITEM_KEY = Constraint(PRIMARY_KEY, ITEMS, ("order_id", "order_item_id"))
 
-UNIQUE_KEYS = (
-    UniqueKey(ORDERS, ("order_id",)),
+PRIMARY_KEYS = (
+    Constraint(PRIMARY_KEY, ORDERS, ("order_id",)),
     ITEM_KEY,
-    UniqueKey(PAYMENTS, ("order_id", "payment_sequential")),
-    UniqueKey(CUSTOMERS, ("customer_id",)),
-    UniqueKey(PRODUCTS, ("product_id",)),
-    UniqueKey(SELLERS, ("seller_id",)),
-    # Products are joined to the folded name, so two spellings of one name repeat their items.
-    UniqueKey(TRANSLATIONS, ("product_category_name",), kind="UNIQUE", fold_text=True),
+    Constraint(PRIMARY_KEY, PAYMENTS, ("order_id", "payment_sequential")),
+    Constraint(PRIMARY_KEY, CUSTOMERS, ("customer_id",)),
+    Constraint(PRIMARY_KEY, PRODUCTS, ("product_id",)),
+    Constraint(PRIMARY_KEY, SELLERS, ("seller_id",)),
 )
 
+# Products are joined to the folded name, so two spellings of one name repeat their items.
+TRANSLATION_KEY = Constraint(UNIQUE, TRANSLATIONS, ("product_category_name",), fold_text=True)
+
 ITEM_PARENTS = {
-    "order": ForeignKey(ITEMS, "order_id", ORDERS),
-    "product": ForeignKey(ITEMS, "product_id", PRODUCTS),
-    "seller": ForeignKey(ITEMS, "seller_id", SELLERS),
+    "order": Constraint.reference(ITEMS, "order_id", ORDERS),
+    "product": Constraint.reference(ITEMS, "product_id", PRODUCTS),
+    "seller": Constraint.reference(ITEMS, "seller_id", SELLERS),
 }
 
 FOREIGN_KEYS = (
-    ForeignKey(ORDERS, "customer_id", CUSTOMERS),
+    Constraint.reference(ORDERS, "customer_id", CUSTOMERS),
     *ITEM_PARENTS.values(),
-    ForeignKey(PAYMENTS, "order_id", ORDERS),
+    Constraint.reference(PAYMENTS, "order_id", ORDERS),
 )
+
+INTENDED_KEYS = (*PRIMARY_KEYS, TRANSLATION_KEY, *FOREIGN_KEYS)

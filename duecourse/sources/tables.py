@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duecourse.operators.joins import join_on
+from duecourse.operators.joins import join_on, restrict_to, with_known_size
 from duecourse.operators.reshape import empty_frame, union_all
 from duecourse.sources.files import ClusterPath
 from duecourse.sources.publication import Publication, Version
 
 MAX_CHANGE_FOLDERS = 12
+#: Changes are folded into the base once they exceed both this share of it and this many bytes.
+MAX_CHANGE_SHARE, MIN_FOLDED_BYTES = 0.25, 16 << 20
 
 _DELETED = "_deleted"
 _AGE = "_age"
@@ -36,7 +38,11 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any version has been published."""
-        return self._publication.latest().number > 0
+        return self.version() > 0
+
+    def version(self) -> int:
+        """The number of the current version, counted from 1."""
+        return self._publication.latest().number
 
     def properties(self) -> Mapping[str, Any]:
         """The facts that were stored with the current version."""
@@ -50,6 +56,26 @@ class Table:
         """The current rows. Later versions do not affect a DataFrame that was already returned."""
         return self._read(self._publication.current())
 
+    def read_for(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose values are among ``wanted``, a table of distinct ones.
+
+        Rows are picked from each folder before their versions are compared. So while the wanted
+        values are few, only their rows are shuffled, however large the table and its changes.
+        """
+        version, wanted = self._publication.current(), with_known_size(wanted)
+        picked = restrict_to(self._all_rows(version), wanted)
+        if set(wanted.columns) <= set(version.properties["key"]) or len(version.folders) < 2:
+            return _live(_newest(version, picked))
+        # The row that matched may have been replaced by one that does not.
+        current = self.read_for(picked.select(version.properties["key"]).distinct())
+        return restrict_to(with_known_size(current), wanted)
+
+    def read_where(self, condition: Column) -> DataFrame:
+        """The current rows that meet a rare condition, shuffling only those that ever did."""
+        version = self._publication.current()
+        keys = self._all_rows(version).where(condition).select(version.properties["key"])
+        return self.read_for(keys.distinct()).where(condition)
+
     def create_if_absent(self, schema: StructType) -> None:
         """Publish an empty first version, so that readers need not wait for the first batch."""
         if not self.exists():
@@ -109,34 +135,50 @@ class Table:
         return self.root.spark.read.schema(schema).parquet((self.root / folder).uri)
 
     def _read(self, version: Version) -> DataFrame:
-        if not version.folders:
-            return empty_frame(self.root.spark, _schema(version))
-        rows = self._scan(version, version.folders[0])
-        if len(version.folders) > 1:
-            changes = self._newest_changes(version)
-            key = version.properties["key"]
-            unchanged = join_on(rows, changes.select(*key), key, "left_anti", nulls_match=True)
-            rows = unchanged.unionByName(changes)
-        return rows.where(~F.coalesce(F.col(_DELETED), F.lit(False))).drop(_DELETED)
+        if len(version.folders) < 2:
+            return _live(self._all_rows(version))
+        base = self._scan(version, version.folders[0])
+        changes, key = self._newest_changes(version), version.properties["key"]
+        unchanged = join_on(base, changes.select(*key), key, "left_anti", nulls_match=True)
+        return _live(unchanged.unionByName(changes))
+
+    def _all_rows(self, version: Version, skipped_folders: int = 0) -> DataFrame:
+        """Current, replaced and deleted rows alike, each with the age of its folder."""
+        scans = [self._scan(version, name) for name in reversed(version.folders[skipped_folders:])]
+        scans = scans or [empty_frame(self.root.spark, _schema(version).add(_DELETED, "boolean"))]
+        return union_all(rows.withColumn(_AGE, F.lit(age)) for age, rows in enumerate(scans))
 
     def _newest_changes(self, version: Version) -> DataFrame:
-        batches = [self._scan(version, folder) for folder in reversed(version.folders[1:])]
-        if len(batches) == 1:
-            return batches[0]
-        key = version.properties["key"]
-        values = F.struct(*[name for name in batches[0].columns if name not in key])
-        aged = union_all(batch.withColumn(_AGE, F.lit(age)) for age, batch in enumerate(batches))
-        return aged.groupBy(*key).agg(F.min_by(values, _AGE).alias("new")).select(*key, "new.*")
+        if len(version.folders) == 2:
+            return self._scan(version, version.folders[1])
+        return _newest(version, self._all_rows(version, skipped_folders=1))
 
     def _compacted(self, version: Version) -> Sequence[str]:
-        """Keep reads short: fold many changes into one folder, or into the base they outweigh."""
+        """Keep reads short: fold large changes into the base, and many into one folder."""
         base, *changes = version.folders
-        if len(changes) <= MAX_CHANGE_FOLDERS:
+        changed_bytes = sum((self.root / folder).size() for folder in changes)
+        too_many = len(changes) > MAX_CHANGE_FOLDERS
+        if not too_many and changed_bytes <= MIN_FOLDED_BYTES:
             return version.folders
-        if sum((self.root / folder).size() for folder in changes) < (self.root / base).size():
+        if changed_bytes > MAX_CHANGE_SHARE * (self.root / base).size():
+            return [self._write(version, self._read(version))]
+        if too_many:
             return [base, self._write(version, self._newest_changes(version))]
-        return [self._write(version, self._read(version))]
+        return version.folders
 
 
 def _schema(version: Version) -> StructType:
     return StructType.fromJson(version.properties["schema"])
+
+
+def _newest(version: Version, aged: DataFrame) -> DataFrame:
+    """Of each key's rows, the one from the youngest folder."""
+    if len(version.folders) < 2:
+        return aged
+    key = version.properties["key"]
+    newest = F.min_by(F.struct(*aged.drop(_AGE, *key).columns), _AGE).alias("new")
+    return aged.groupBy(*key).agg(newest).select(*key, "new.*").select(aged.drop(_AGE).columns)
+
+
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.coalesce(F.col(_DELETED), F.lit(False))).drop(_DELETED, _AGE)

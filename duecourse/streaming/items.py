@@ -50,7 +50,7 @@ def count_item_defects(items: DataFrame, parents: Tables, output: str | None = N
 
     def apply(arrived: DataFrame, batch: int) -> None:
         added = materialize(_defects_by_seller(arrived, parents))
-        held = restrict_to(result.read(), added.select("seller_id"))
+        held = result.read_for(added.select("seller_id"))
         totals = [F.sum(name).alias(name) for name in added.drop("seller_id").columns]
         result.merge(held.unionByName(added).groupBy("seller_id").agg(*totals), batch=batch)
 

@@ -73,12 +73,12 @@ def track_customer_history(
     )
 
     def apply(changed: DataFrame, batch: int) -> None:
-        changed_ids, held = changed.select("order_id"), counted.read()
+        changed_ids = changed.select("order_id")
+        leaving = counted.read_for(changed_ids)
         valued = _label(changed, customers).join(restrict_to(values, changed_ids), "order_id")
-        arriving = materialize(valued.select(*held.columns))
-        moved = restrict_to(held, changed_ids).unionByName(arriving)
-        touched = materialize(moved.select("customer_key").distinct())
-        staying = restrict_to(held, touched).join(changed_ids, "order_id", "left_anti")
+        arriving = materialize(valued.select(*leaving.columns))
+        touched = materialize(leaving.unionByName(arriving).select("customer_key").distinct())
+        staying = counted.read_for(touched).join(changed_ids, "order_id", "left_anti")
         remaining = current_history(staying.unionByName(arriving))
         history = touched.join(remaining, "customer_key", "left")
         # Customers first: a replay needs the orders as they were, to find who lost one.
@@ -117,7 +117,7 @@ def assemble_order_features(
         touched = materialize(mixed.select(F.trim(ids).alias("order_id")).dropna().distinct())
 
         def clean_rows(name: str) -> DataFrame:
-            held = restrict_to(best_rows[name].read(), touched).select("raw.*")
+            held = best_rows[name].read_for(touched).select("raw.*")
             candidates = held.unionByName(mixed.select(f"{name}.*"))
             best = materialize(CLEANING[name].survivors(candidates))
             best_rows[name].merge(best, batch=batch)
@@ -125,7 +125,7 @@ def assemble_order_features(
 
         orders, items, payments = in_parallel(spark, clean_rows, STREAMED_TABLES)
         enriched = enrich_items(items, products, sellers)
-        with_items = with_item_features(_label(orders, customers), enriched, caps)
+        with_items = with_item_features(_label(orders, customers), enriched, caps, items)
         features = touched.join(with_payment_features(with_items, payments), "order_id", "left")
         result.merge(features, F.col(LABEL).isNull(), batch=batch)
 

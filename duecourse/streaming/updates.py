@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duecourse.functions.times import wall_clock
-from duecourse.operators.joins import restrict_to
 from duecourse.operators.sequences import last_of, min_of, with_preceding
 from duecourse.plans.cleaning.rules import CLEANING
 from duecourse.plans.features.updates import starting_states
@@ -44,7 +43,7 @@ def log_label_changes(
     def apply(arrived: DataFrame, batch: int) -> None:
         touched = _record(states, arrived, batch)
         sequenced = with_preceding(
-            restrict_to(states.read(), touched),
+            states.read_for(touched),
             ["order_id"],
             ["updated_at", "update_id"],
             {"previous": last_of(F.col("label"))},
@@ -76,10 +75,10 @@ def alert_on_overdue_orders(
         then = datetime.fromisoformat(result.properties().get("clock", datetime.min.isoformat()))
         now = max(then, newest)
         touched = _record(states, arrived, batch)
-        stored = states.read()
-        passed = stored.where((F.col("due") >= wall_clock(then)) & (F.col("due") < wall_clock(now)))
+        due = F.col("due")
+        passed = states.read_where((due >= wall_clock(then)) & (due < wall_clock(now)))
         examined = materialize(touched.unionByName(passed.select("order_id")).distinct())
-        alerts = _first_overdue_spell(restrict_to(stored, examined), wall_clock(now))
+        alerts = _first_overdue_spell(states.read_for(examined), wall_clock(now))
         result.merge(
             examined.join(alerts, "order_id", "left"),
             F.col("overdue_since").isNull(),

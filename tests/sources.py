@@ -30,7 +30,10 @@ DEALS = "raw_marketing_deals"
 ARROW_SCHEMAS = {
     **{name: to_arrow_schema(schema) for name, schema in SCHEMAS.items()},
     LEADS: pa.schema({"lead_id": pa.int64(), "contacted": pa.date32(), "cost": pa.float64()}),
-    DEALS: pa.schema({"has_company": pa.bool_(), "discount": pa.float64(), "notes": pa.string()}),
+    DEALS: pa.schema(
+        {"lead_id": pa.int64(), "seller_id": pa.string()}
+        | {"has_company": pa.bool_(), "discount": pa.float64(), "notes": pa.string()}
+    ),
 }
 
 AWKWARD_TEXT = [None, "", " ", "\t", "\v", "\xa0", " São ", 'a,"b"\\', "x\n", "y\r\n", "z\r", "📦"]
@@ -68,6 +71,12 @@ def order(order_id, customer, status, purchased, delivered, promised) -> tuple:
     return (order_id, customer, status, at(purchased), None, None, at(delivered), at(promised))
 
 
+def update(number: int, day: int, order_id, status, delivered=None, promised="2023-02-10") -> tuple:
+    """A message of February 2023 about an order that customer ``c1`` placed on New Year's Day."""
+    state = order(order_id, "c1", status, "2023-01-01", delivered, promised)
+    return (number, at(f"2023-02-{day:02}"), *state)
+
+
 def item(order_id, position, product, seller, price, freight=0) -> tuple:
     """A raw item without a shipping deadline."""
     return (order_id, position, product, seller, None, money(price), money(freight))
@@ -155,7 +164,10 @@ def awkward_tables(seed: int = 1) -> dict[str, Rows]:
             (maybe(10**12 + number), maybe(date(2023, 1, 1)), maybe(chance.random()))
             for number in range(200)
         ],
-        DEALS: [(maybe(True), None, text) for text in AWKWARD_TEXT],
+        DEALS: [
+            (10**12 + 20 * number, f"s{number}" if number % 3 else None, maybe(True), None, text)
+            for number, text in enumerate(AWKWARD_TEXT)
+        ],
     }
     for name, rows in tables.items():
         if name != TRANSLATIONS:

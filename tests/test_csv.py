@@ -8,13 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from duecourse.sources.csv import (
-    publish_report,
-    publish_sorted,
-    read_csv,
-    with_file_position,
-    write_csv,
-)
+from duecourse.sources.csv import export_sorted, publish_report, read_csv, write_csv
 from duecourse.sources.files import ClusterPath
 from duecourse.sources.publication import Publication
 from tests.sources import AWKWARD_TEXT, at, money
@@ -73,13 +67,12 @@ def test_dense_quotes_and_line_breaks_survive_across_read_buffers(spark, folder)
 
 @pytest.mark.usefixtures("as_if_large")
 def test_file_names_continue_the_sort(spark, folder):
-    exported = publish_sorted(spark.range(200).selectExpr("200 - id AS key"), folder, ["key"])
+    keys = spark.range(200).selectExpr("200 - id AS key")
+    exported = export_sorted(keys, folder, ["key"], numbered=True).publish()
     parts = list(map(records, files(Publication(folder).current_folder())))
     assert len(parts) > 1 and all(part[0] == ["key"] for part in parts)
     assert [int(key) for part in parts for (key,) in part[1:]] == list(range(1, 201))
-    assert sorted(map(tuple, with_file_position(exported).collect())) == [
-        (key, key) for key in range(1, 201)
-    ]
+    assert sorted(map(tuple, exported.collect())) == [(key, key) for key in range(1, 201)]
 
 
 def test_an_empty_report_replaces_a_full_one_and_keeps_its_header(spark, folder):

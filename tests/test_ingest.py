@@ -3,21 +3,27 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
+from duecourse.cli import main
 from duecourse.errors import IntegrityError, SourceError
+from duecourse.operators.constraints import PRIMARY_KEY, Constraint
+from duecourse.plans.audit.keys import declared_constraint_audit, key_violations
+from duecourse.plans.features.store import feature_table
 from duecourse.plans.ingest.dumps import load_dumps
-from duecourse.plans.ingest.snapshot import snapshot_database
+from duecourse.plans.ingest.snapshot import onboard_source, snapshot_database
 from duecourse.sources.catalog import Source
 from duecourse.sources.csv import write_csv
 from duecourse.sources.database import Database
 from duecourse.sources.schemas import FEATURE_INPUTS, ITEMS, ORDERS, SELLERS
 from duecourse.sources.tables import Table
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_definition, assert_same_rows
 
 HEADER = "seller_id,seller_zip_code_prefix,seller_city,seller_state\n"
+PLAIN_NAMES = [name.removeprefix("raw_") for name in FEATURE_INPUTS]
 
 
 def assert_same_tables(spark, copy: str, original: str) -> None:
@@ -28,22 +34,37 @@ def assert_same_tables(spark, copy: str, original: str) -> None:
 
 
 @pytest.fixture(scope="module")
-def database(spark, awkward, tmp_path_factory):
-    """Spark's bundled Derby, in this process's memory. It opens no port."""
+def new_database(spark, tmp_path_factory):
+    """Makes databases with Spark's bundled Derby, in this process's memory. It opens no port."""
     log = tmp_path_factory.mktemp("derby") / "derby.log"
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(log))
-    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex}"
-    connection = spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true")
-    for statement in (
+
+    def create(*statements: str) -> Database:
+        url = f"jdbc:derby:memory:test_{uuid.uuid4().hex}"
+        connection = spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true")
+        for statement in statements:
+            connection.createStatement().execute(statement)
+        connection.close()
+        return Database(spark, url)
+
+    return create
+
+
+@pytest.fixture(scope="module")
+def database(spark, awkward, new_database):
+    """The seven tables under their plain names, and three more that declare keys."""
+    filled = new_database(
         "CREATE TABLE raw_shops (shop INT PRIMARY KEY, code CHAR(2) NOT NULL UNIQUE)",
         "CREATE TABLE raw_stock (shop INT REFERENCES raw_shops (shop))",
+        "CREATE TABLE shelves (aisle INT, bay INT, next_aisle INT, next_bay INT, "
+        "PRIMARY KEY (bay, aisle), FOREIGN KEY (next_bay, next_aisle) REFERENCES shelves)",
+        "CREATE VIEW not_a_table AS SELECT * FROM shelves",
         "INSERT INTO raw_shops VALUES (1, 'aa'), (2, 'bb')",
-    ):
-        connection.createStatement().execute(statement)
+        "INSERT INTO shelves VALUES (1, 2, NULL, 7), (1, 3, 1, 2)",
+    )
     for name, rows in Source(spark, awkward).tables(*FEATURE_INPUTS).items():
-        rows.write.jdbc(url, name)
-    yield Database(spark, url)
-    connection.close()
+        rows.write.jdbc(filled.url, name.removeprefix("raw_"))
+    return filled
 
 
 def test_dumps_load_as_the_tables_that_were_dumped(spark, awkward, folder):
@@ -97,7 +118,7 @@ def test_absent_inputs_are_named(spark, database, tmp_path):
 
 
 def test_a_snapshot_equals_the_database(spark, database, awkward, folder):
-    columns = snapshot_database(database, folder.uri).collect()
+    columns = snapshot_database(database, folder.uri, PLAIN_NAMES).collect()
     assert len(columns) == 37 and all(row.copied_rows == row.source_rows > 0 for row in columns)
     assert_same_tables(spark, folder.uri, awkward)
 
@@ -105,8 +126,8 @@ def test_a_snapshot_equals_the_database(spark, database, awkward, folder):
 @pytest.mark.parametrize("table", [ITEMS, ORDERS, SELLERS])
 @pytest.mark.parametrize("readers", [1, 2, 5])
 def test_readers_share_the_rows_between_them(database, table, readers):
-    declared = database.describe(table)
-    rows = database.read(declared, readers)
+    declared = database.describe(table.removeprefix("raw_"))
+    rows = replace(database, readers=readers).read(declared)
     assert min(readers, 2) <= rows.selectExpr("spark_partition_id()").distinct().count() <= readers
     assert rows.count() == database.count(declared)
 
@@ -121,7 +142,8 @@ def test_declared_types_and_keys_are_kept(database, folder):
             ("shop", "INTEGER", True, "FOREIGN KEY references raw_shops.shop"),
         ],
     )
-    assert Table(folder / "raw_shops").properties()["declared"][0]["keys"] == ["PRIMARY KEY"]
+    primary_key = Constraint(PRIMARY_KEY, "raw_shops", ("shop",))
+    assert primary_key in Source(database.spark, folder.uri).constraints()
 
 
 def test_an_incomplete_copy_is_not_published(database, folder, monkeypatch):
@@ -129,3 +151,67 @@ def test_an_incomplete_copy_is_not_published(database, folder, monkeypatch):
     with pytest.raises(IntegrityError, match="copied 2 of 3"):
         snapshot_database(database, folder.uri, ["raw_shops"])
     assert not Table(folder / "raw_shops").exists()
+
+
+@pytest.mark.parametrize(
+    "declared, value",
+    [
+        ("INT", "IF(id < 10000, NULL, INT(id))"),
+        ("DECIMAL(18, 2)", "CAST(IF(id = 0, 1e15, exp(id / 3000)) AS DECIMAL(18, 2))"),
+        ("DATE", "DATE '2020-01-01' + INT(id / 100)"),
+        ("VARCHAR(40)", "concat('no-', md5(STRING(id)))"),
+    ],
+)
+def test_readers_get_even_shares_whatever_the_first_rows(spark, new_database, declared, value):
+    database = replace(new_database(f'CREATE TABLE lone ("value" {declared})'), readers=3)
+    rows = spark.range(0, 30_000, 1, 1).selectExpr(f"{value} AS value")
+    rows.write.jdbc(database.url, "lone", mode="append")
+    read = database.read(database.describe("lone"))
+    shares = read.dropna().selectExpr("spark_partition_id() AS reader").groupBy("reader").count()
+    sizes = [share["count"] for share in shares.collect()]
+    assert read.count() == 30_000 and len(sizes) == 3 and max(sizes) < 0.55 * sum(sizes)
+
+
+def test_a_database_is_taken_on_with_all_its_tables_and_keys(spark, database, awkward, folder):
+    counts = onboard_source(database, folder.uri).collect()
+    copied = {row.name: row.row_count for row in counts if row.phase == 0}
+    assert copied.keys() == {*PLAIN_NAMES, "raw_shops", "raw_stock", "shelves"}
+    assert (copied["shelves"], copied["raw_stock"], len(counts)) == (2, 0, 26)
+    assert_matches_definition(feature_table(folder).read(), awkward, "feature_store")
+
+    copy, of_shelves = (folder / "source").uri, "table_name = 'raw_shelves'"
+    assert_same_rows(
+        key_violations(spark, copy).where(of_shelves).drop("table_name").collect(),
+        [
+            ("aisle", "PRIMARY KEY", None, 0),
+            ("bay", "PRIMARY KEY", None, 0),
+            ("next_aisle", "FOREIGN KEY", "raw_shelves.bay,aisle", 1),
+            ("next_bay", "FOREIGN KEY", "raw_shelves.bay,aisle", 1),
+        ],
+    )
+    audited = declared_constraint_audit(spark, copy).where(of_shelves)
+    assert_same_rows(
+        audited.select("kind", "column_names", "row_count", "violating_rows").collect(),
+        [
+            ("PRIMARY KEY", "aisle,bay", 2, 0),
+            ("FOREIGN KEY", "next_aisle,next_bay", 2, 0),
+            ("NOT NULL", "aisle", 2, 0),
+            ("NOT NULL", "bay", 2, 0),
+        ],
+    )
+
+
+def test_missing_tables_are_named_as_the_source_would(new_database, folder):
+    partial = new_database(*[f"CREATE TABLE {name} (id INT)" for name in PLAIN_NAMES[2:]])
+    with pytest.raises(SourceError, match=": order_items, orders$"):
+        onboard_source(partial, folder.uri)
+    assert not folder.exists()
+
+
+def test_the_command_line_copies_a_database_of_the_catalog(spark, tmp_path, folder):
+    spark.sql(f"CREATE DATABASE shop LOCATION '{tmp_path / 'shop'}'")
+    spark.range(3).toDF("Lead").write.saveAsTable("shop.leads")
+    for _ in range(2):
+        assert main(["snapshot", "shop", folder.uri], spark) == 0
+    ((name, copy),) = Source(spark, folder.uri).discover().items()
+    assert (name, copy.columns, copy.count()) == ("raw_leads", ["lead"], 3)

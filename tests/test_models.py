@@ -4,21 +4,28 @@ from __future__ import annotations
 
 from collections import defaultdict
 from datetime import datetime, timedelta
+from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from duecourse.plans.features.caps import Caps
 from duecourse.plans.features.store import FEATURE_TYPES
-from duecourse.plans.models.evaluation import late_model_backtest, late_model_selection
+from duecourse.plans.models import evaluation
+from duecourse.plans.models.calibration import calibration_bands, late_model_calibration
+from duecourse.plans.models.evaluation import assess, late_model_backtest, late_model_selection
 from duecourse.plans.models.odds import late_odds_ratios
+from duecourse.plans.models.predictors import CATEGORIES, MEASURES
 from duecourse.plans.models.promises import delivery_promise_model
 from duecourse.plans.models.risk import RiskModel, late_delivery_classifier
 from duecourse.plans.models.watchlist import late_risk_explanations, open_order_watchlist
 from duecourse.plans.orders import DELIVERED, LABEL, PROMISED, PURCHASED
 from duecourse.sources.schemas import CUSTOMERS, FEATURE_INPUTS, ITEMS, ORDERS, PRODUCTS, SELLERS
 from duecourse.sources.tables import Table
-from tests.comparison import defined_rows
+from duecourse.sources.workspace import shared_folder
+from tests.comparison import assert_same_rows, defined_rows
 from tests.sources import item, order, write_source
 
 CUTOFF = datetime(2023, 7, 1)
@@ -105,8 +112,22 @@ def test_later_outcomes_move_no_prediction(spark, small_sample, tmp_path, job, t
     assert column(after, prediction) == pytest.approx(column(before, prediction), rel=1e-9)
 
 
-def test_the_backtest_ranks_every_quarter(spark, sample, orders):
+def test_the_backtest_ranks_every_quarter_and_keeps_only_its_scores(
+    spark, sample, orders, monkeypatch
+):
+    def scratch_tables() -> int:
+        return len(list(Path(shared_folder(spark).uri.removeprefix("file:")).glob("*/scratch-*")))
+
+    def count_and_rank(scores, rank=evaluation.risk_deciles):
+        held.append(scratch_tables())
+        return rank(scores)
+
+    held = [scratch_tables()]
+    monkeypatch.setattr(evaluation, "risk_deciles", count_and_rank)
     deciles = late_model_backtest(spark, sample).orderBy("risk_decile").collect()
+    shared_inputs, quarters = 5, len({row.quarter_start for row in deciles})
+    assert held[1] - held[0] == shared_inputs + quarters and scratch_tables() == held[0] + 1
+
     purchases, reported = defaultdict(list), defaultdict(list)
     for row in orders:
         moment = row[PURCHASED]
@@ -126,6 +147,53 @@ def test_the_backtest_ranks_every_quarter(spark, sample, orders):
     assert caught > 2 * column(orders, LABEL).mean()
 
 
+def test_every_state_gets_a_weight_and_malformed_ones_share_one(spark):
+    state = "IF(id < 900, concat(chr(65 + id % 300 DIV 26), chr(65 + id % 300 % 26)), STRING(id))"
+    others = [f"id % 7 AS {name}" for name in (*MEASURES, *CATEGORIES[1:])]
+    training = spark.range(1200).selectExpr(
+        f"{state} AS customer_state", *others, f"INT(id % 11 < 3) AS {LABEL}"
+    )
+    levels = RiskModel.fit(training, Caps()).fitted.stages[2].vocabulary
+    states = [level for level in levels if level.startswith("customer_state=")]
+    assert len(states) == 301 and "customer_state=malformed" in states
+
+
+def test_the_area_under_the_curve_is_exact_for_many_distinct_scores(spark):
+    scored = spark.range(1, 6001).selectExpr(
+        "id / 6001 AS late_probability", f"INT(pmod(hash(id), 9000) < id) AS {LABEL}"
+    )
+    already_scored = SimpleNamespace(score=lambda orders: orders, training_orders=0)
+    rows = scored.collect()
+    expected = area_under_roc(column(rows, LABEL), column(rows, "late_probability"))
+    assert assess(already_scored, scored)["area_under_roc"] == pytest.approx(expected, abs=1e-12)
+
+
+def test_calibration_bands_worked_by_hand(spark):
+    scored = spark.createDataFrame(
+        [("AA", 0.1, 0), ("AA", 0.15, 1), ("AA", 1.0, 1), (None, 0.0, 0)],
+        f"customer_state string, late_probability double, {LABEL} int",
+    )
+    bands = calibration_bands(scored).collect()
+    assert len(bands) == 20 and ("AA", 0, 3, 2, 0, 0, None, None, None, None) in bands
+    assert_same_rows(
+        [band for band in bands if band.order_count],
+        [
+            ("AA", 1, 3, 2, 2, 1, 0.125, 0.5, 0.375, (0.01 + 0.7225) / 2),
+            ("AA", 9, 3, 2, 1, 1, 1.0, 1.0, 0.0, 0.0),
+            (None, 0, 1, 0, 1, 0, 0.0, 0.0, 0.0, 0.0),
+        ],
+    )
+
+
+def test_the_calibrated_model_beats_the_base_rate(spark, sample, orders, later_orders):
+    bands = late_model_calibration(spark, sample).where("order_count > 0").collect()
+    sizes = column(bands, "order_count")
+    base_rate = column(known_before(orders, CUTOFF), LABEL).mean()
+    constant_guess = np.mean((column(later_orders, LABEL) - base_rate) ** 2)
+    assert sizes.sum() == len(later_orders)
+    assert np.average(column(bands, "brier_score"), weights=sizes) < constant_guess
+
+
 def test_only_the_best_candidate_is_tested(spark, small_sample, folder):
     results = late_model_selection(spark, small_sample, folder.uri).collect()
     validated = [row for row in results if row.period == "validation"]

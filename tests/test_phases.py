@@ -8,6 +8,8 @@ import pytest
 
 from duecourse.cli import main
 from duecourse.errors import IntegrityError, SourceError
+from duecourse.plans.cleaning.stored import open_clean_tables, store_clean_tables
+from duecourse.plans.cleaning.tables import VIEW_NAMES, CleanTables
 from duecourse.plans.features import store
 from duecourse.plans.phases import run_all_phases
 from duecourse.sources.publication import Publication
@@ -27,7 +29,7 @@ def test_a_failed_phase_keeps_the_outputs_and_a_rerun_repeats_them(
     raw = file_contents(awkward)
     first = run_all_phases(spark, awkward, folder.uri, phase=3).collect()
     assert {row.phase for row in first} == {3} and len(first) == 8
-    assert folder.children() == ["feature_store", "feature_store_export"]
+    assert folder.children() == ["clean_tables", "feature_store", "feature_store_export"]
     published = [Publication(folder / name).current() for name in folder.children()]
 
     def lose_the_disk(*arguments):
@@ -36,7 +38,7 @@ def test_a_failed_phase_keeps_the_outputs_and_a_rerun_repeats_them(
     stored = store.feature_table(folder).read()
     faults = [
         ("finish_features", lambda context: stored.union(stored), IntegrityError),
-        ("publish_sorted", lose_the_disk, OSError),
+        ("export_sorted", lose_the_disk, OSError),
     ]
     for step, fault, error in faults:
         with monkeypatch.context() as patch, pytest.raises(error):
@@ -50,6 +52,42 @@ def test_a_failed_phase_keeps_the_outputs_and_a_rerun_repeats_them(
     assert file_contents(awkward) == raw
 
 
+@pytest.mark.parametrize("failing", [store.TABLE_NAME, store.EXPORT_NAME])
+def test_the_current_export_always_holds_a_published_table(
+    spark, empty, small_sample, folder, monkeypatch, failing
+):
+    store.publish_features(CleanTables.read(spark, empty), folder, export=True)
+    commit = Publication.commit
+
+    def commit_or_fail(publication, *arguments):
+        if publication.root == folder / failing:
+            raise OSError("no space left")
+        commit(publication, *arguments)
+
+    monkeypatch.setattr(Publication, "commit", commit_or_fail)
+    with pytest.raises(OSError):
+        store.publish_features(CleanTables.read(spark, small_sample), folder, export=True)
+    export = Publication(folder / store.EXPORT_NAME).current()
+    assert export.properties == {"records": 0, "table_version": 1}
+    assert store.feature_table(folder).version() == (1 if failing == store.TABLE_NAME else 2)
+
+
+def test_clean_tables_outlive_their_session_and_change_together(
+    spark, awkward, empty, folder, monkeypatch
+):
+    def fail(*arguments):
+        raise OSError("no space left")
+
+    store_clean_tables(spark, awkward, folder.uri)
+    monkeypatch.setattr("duecourse.plans.cleaning.tables.translate_categories", fail)
+    with pytest.raises(OSError):
+        store_clean_tables(spark, empty, folder.uri)
+    later = spark.newSession()
+    open_clean_tables(later, folder.uri)
+    for name in VIEW_NAMES.values():
+        assert_matches_definition(later.table(name), awkward, name)
+
+
 def test_missing_tables_stop_the_build_before_it_writes(spark, tmp_path, folder):
     for table in (ORDERS, ITEMS, CUSTOMERS, PRODUCTS):
         write_table(tmp_path / f"{table}.parquet", table, [])

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrameWriter
 from duecourse.plans.audit.defects import defect_counts
 from duecourse.plans.audit.outcomes import missing_delivery_by_status
 from duecourse.plans.audit.profiles import column_profile
+from duecourse.plans.audit.reports import audit
 from duecourse.plans.cleaning.tables import clean_order_items
 from duecourse.plans.features.store import feature_store
+from duecourse.sources.catalog import Source
 
 
 @pytest.fixture
@@ -47,6 +49,13 @@ def test_orphans_are_counted_without_a_join(spark, small_sample, plan_of):
     assert "Join" not in plan_of(defect_counts(spark, small_sample))
 
 
+def test_the_audit_scans_each_table_twice_once_its_limits_are_fitted(spark, small_sample, plan_of):
+    plan = plan_of(audit(Source(spark, small_sample).discover()))
+    scanned = re.findall(r"^Location: .*/(raw_\w+)\.parquet", plan, re.MULTILINE)
+    assert scanned.count("raw_order_items") == max(map(scanned.count, scanned)) == 2
+    assert plan.count("hashpartitioning") == 1 and "Join" not in plan
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_the_feature_build_splits_hot_keys_and_stays_in_the_jvm(
     spark, awkward, plan_of, monkeypatch

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from duecourse.concurrency import in_parallel
 from duecourse.errors import IntegrityError, SourceError, StorageError
 from duecourse.operators.integrity import require_unique
+from duecourse.session import temporary_settings
 from duecourse.sources import tables
 from duecourse.sources.catalog import Source
 from duecourse.sources.files import ClusterPath
@@ -19,6 +20,7 @@ from duecourse.sources.publication import Publication
 from duecourse.sources.schemas import SELLERS
 from duecourse.sources.tables import Table
 from duecourse.sources.workspace import materialize, scratch_scope, shared_folder
+from tests.plans import shuffled_rows
 
 
 def pairs(spark, *rows: str):
@@ -90,6 +92,37 @@ def test_many_changes_are_folded_together(spark, folder, monkeypatch, base_rows,
     assert contents(table) == {1: "newest", **dict.fromkeys(range(2, base_rows), "old")}
 
 
+def test_changes_are_folded_in_before_they_rival_the_base(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "MIN_FOLDED_BYTES", 0)
+    table, rows = Table(folder, ["key"]), spark.range(9000).selectExpr("id AS key", "hash(id) AS v")
+    table.replace(rows)
+    for changed, folders_left in [(10, 2), (4000, 1)]:
+        table.merge(rows.where(F.col("key") < changed))
+        assert len(Publication(folder).current().folders) == folders_left
+    assert table.read().count() == 9000
+
+
+@pytest.mark.usefixtures("any_size")
+def test_selective_reads_see_only_current_rows(spark, table):
+    table.merge(pairs(spark, "(1, 'x')", "(2, 'gone')", "(3, 'b')"), F.col("value") == "gone")
+    table.merge(pairs(spark, "(NULL, 'a')", "(4, 'x')"))
+    wanted = pairs(spark, "(1, 'a')", "(2, 'b')", "(NULL, 'gone')")
+    assert dict(table.read_for(wanted.select("key")).collect()) == {1: "x", None: "a"}
+    assert dict(table.read_for(wanted.select("value")).collect()) == {3: "b", None: "a"}
+    assert dict(table.read_where(F.col("value") < "x").collect()) == {3: "b", None: "a"}
+
+
+def test_reading_one_key_shuffles_only_its_rows_however_large_the_changes(spark, folder):
+    table = Table(folder, ["key"])
+    table.replace(spark.range(50_000).selectExpr("id AS key", "0 AS value"))
+    for value in (1, 2):
+        table.merge(spark.range(20_000).selectExpr("id AS key", f"{value} AS value"))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2000"}):
+        found = table.read_for(spark.range(7, 8).toDF("key"))
+        assert found.collect() == [(7, 2)]
+    assert 0 < shuffled_rows(found) <= 3
+
+
 def test_a_second_writer_cannot_take_the_same_version(table):
     publication = Publication(table.root)
     seen = publication.latest()

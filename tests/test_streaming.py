@@ -25,7 +25,7 @@ from duecourse.sources.schemas import (
 from duecourse.sources.tables import Table
 from duecourse.streaming.catalog import STREAM_JOBS, Inputs
 from tests.comparison import assert_same_rows, defined_rows
-from tests.sources import at, awkward_tables, item, money, order, write_source, write_table
+from tests.sources import at, awkward_tables, item, money, order, update, write_source, write_table
 
 FIXED = {
     CUSTOMERS: [("c1", "u1", None, None, "AA"), ("c2", None, None, None, "BB")],
@@ -77,11 +77,6 @@ def delivery(order_id: str, customer: str, day: int, status: str = "delivered")
     return order(order_id, customer, status, f"2023-01-{day:02}", "2023-02-01", "2023-02-05")
 
 
-def update(number: int, day: int, order_id, status, delivered=None, promised="2023-02-10") -> tuple:
-    state = order(order_id, "c1", status, "2023-01-01", delivered, promised)
-    return (number, at(f"2023-02-{day:02}"), *state)
-
-
 def test_clean_items_equal_the_batch_table(spark, tmp_path, awkward):
     stream = Harness(spark, tmp_path, "clean_order_items")
     expected = [row.values() for row in defined_rows(awkward, "clean_order_items")]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from duecourse.plans.features import order_history
 from duecourse.plans.features.store import feature_table
 from duecourse.plans.features.updates import (
     feature_store_refresh,
@@ -14,7 +15,7 @@ from duecourse.sources.catalog import Source
 from duecourse.sources.schemas import ORDER_UPDATES, ORDERS, SCHEMAS
 from duecourse.sources.tables import Table
 from tests.comparison import assert_matches_definition, assert_same_rows, defined_rows
-from tests.sources import awkward_tables, write_source
+from tests.sources import at, awkward_tables, order, update, write_source
 
 
 def features_by_order(source: str) -> dict[str, tuple]:
@@ -61,3 +62,41 @@ def test_a_refresh_equals_a_rebuild_even_after_a_stop(
 def test_a_second_refresh_finds_nothing_to_do(spark, small_sample, folder):
     assert feature_store_refresh(spark, small_sample, folder.uri).count() > 0
     assert feature_store_refresh(spark, small_sample, folder.uri).count() == 0
+    assert feature_table(folder).version() == 2
+
+
+def test_later_runs_take_in_only_the_new_messages(spark, awkward, tmp_path, folder):
+    tables = awkward_tables()
+    early = [message for message in tables[ORDER_UPDATES] if message[0] < 300]
+    at_first = write_source(tmp_path / "first", {**tables, ORDER_UPDATES: early})
+    for source in (at_first, awkward, awkward):
+        orders = upsert_order_updates(spark, source, folder.uri, batches=1)
+        feature_store_refresh(spark, source, folder.uri)
+    assert_matches_definition(orders, awkward, "upsert_order_updates")
+    assert Table(folder / "current_orders").version() == feature_table(folder).version() == 3
+
+    newest = [tuple(row[name] for name in SCHEMAS[ORDERS].names) for row in orders.collect()]
+    rebuilt = features_by_order(write_source(tmp_path / "rebuilt", {**tables, ORDERS: newest}))
+    assert_same_rows(feature_table(folder).read().collect(), rebuilt.values())
+
+
+def test_late_messages_split_and_join_the_versions_of_an_order(spark, tmp_path, folder):
+    def versions_after(*messages: tuple) -> list[tuple]:
+        batch = spark.createDataFrame(list(messages), SCHEMAS[ORDER_UPDATES])
+        order_history.merge_into_history(history, batch)
+        shown = ("version", "day(valid_from)", "day(valid_to)", "order_status")
+        return sorted(order_history.read_versions(history).selectExpr(*shown).collect())
+
+    placed = order("a", "c1", "approved", "2023-01-01", None, "2023-02-10")
+    order_history.order_state_history(spark, write_source(tmp_path, {ORDERS: [placed]}), folder.uri)
+    history, first = order_history.history_table(folder), (1, None, 3, "approved")
+    shipped, unchanged = update(1, 3, "a", "shipped"), update(2, 9, " a", "SHIPPED")
+    assert versions_after(shipped, unchanged, shipped) == [first, (2, 3, None, "shipped")]
+
+    split = [first, (2, 3, 5, "shipped"), (3, 5, 9, None), (4, 9, None, "shipped")]
+    assert versions_after(update(3, 5, "a", None), unchanged) == split
+    for moment, status in {"2023-01-01": "approved", "2023-02-05": None}.items():
+        (state,) = order_history.orders_as_of(history, at(moment)).collect()
+        assert state.order_status == status
+
+    assert versions_after(update(4, 5, "a", "shipped")) == [first, (2, 3, None, "shipped")]
