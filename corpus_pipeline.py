@@ -16,8 +16,9 @@ from duecourse.llm.exact_dedup import find_exact_copies
 from duecourse.llm.lsh_forest import join_similar
 from duecourse.llm.quality import fit_likelihood_ratio, keep_good_documents
 from duecourse.llm.queries import packed_pieces, trusted_ids
+from duecourse.llm.sparse_join import join_sparse
 from duecourse.llm.suffix_dedup import cut_spans, find_repeats
-from duecourse.sources.workspace import materialize, release
+from duecourse.sources.workspace import release
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -81,10 +82,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _documents(docs: DataFrame) -> DataFrame:
-    return one_row_per_id(docs.select(DOCUMENT_COLUMNS))
+    return one_row_per_id(docs.select(F.col("doc_id").cast("long"), *DOCUMENT_COLUMNS[1:]))
 
 
 def _only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    # Once stored, the dropped ids have a known size, and are broadcast while they are few.
-    dropped = materialize(verdicts.where(~F.col("kept")).select("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti")
+    return join_sparse(docs, verdicts.where(~F.col("kept")).select("doc_id"), "left_anti")

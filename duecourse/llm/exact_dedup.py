@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from duecourse.llm.corpus import id_and_text, one_row_per_id, stored_step
 from duecourse.llm.fuse_filter import FuseFilter
+from duecourse.llm.sparse_join import join_sparse
 from duecourse.llm.tasks import Batches, Columns, group_bounds, map_batches, map_groups
 from duecourse.operators.reshape import union_all
 from duecourse.sources.files import ClusterPath
@@ -130,11 +131,8 @@ def confirm_claims(claims: DataFrame, documents: DataFrame) -> DataFrame:
     Gives each of them the ``keep_id`` and ``group_size`` of the texts that are really equal to it.
     """
     originals = claims.select(F.col("original_id").alias("doc_id"), "original_id").distinct()
-    suspects = materialize(claims.unionByName(originals))
     contents = materialize(
-        id_and_text(documents)
-        .join(suspects, "doc_id")
-        .select(
+        join_sparse(id_and_text(documents), claims.unionByName(originals)).select(
             "doc_id",
             "original_id",
             F.length("text").alias("n_chars"),

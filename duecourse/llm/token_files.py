@@ -101,7 +101,9 @@ class TokenFiles:
 
     def _placed(self, documents: DataFrame) -> DataFrame:
         start = (F.col("shard_start") + F.col("shard_offset")).alias("start")
-        return documents.join(self._shards(), "shard").select("doc_id", start, "n_tokens", "ids")
+        # One row per shuffle partition of the job that wrote the files.
+        shards = F.broadcast(self._shards())
+        return documents.join(shards, "shard").select("doc_id", start, "n_tokens", "ids")
 
     def _documents(self) -> DataFrame:
         reader = self.folder.spark.read.schema(f"{_DOCUMENT_SCHEMA}, shard int")

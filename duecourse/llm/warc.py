@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from duecourse.errors import StorageError
 from duecourse.llm.corpus import one_row_per_id, or_empty, stored_step
+from duecourse.llm.sparse_join import join_sparse
 from duecourse.llm.tasks import Batches, Columns, in_lists, map_batches, text_slices
 from duecourse.session import shuffle_partitions
 from duecourse.sources.files import ClusterPath
@@ -111,7 +112,7 @@ def write_archives(
             yield [name], [size]
 
     def write_all() -> DataFrame:
-        marked = pages.join(_revisits(pages, min_revisit_bytes), "page_id", "left")
+        marked = join_sparse(pages, _revisits(pages, min_revisit_bytes), "left", ["page_id"])
         return map_batches(marked.sortWithinPartitions("page_id"), write, "file string, bytes long")
 
     stored_step(folder.spark, write_all).write.parquet((folder / "_files").uri)
@@ -161,7 +162,7 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     groups = digests.groupBy("digest").agg(F.max("page").alias("original"), F.count("*").alias("n"))
     repeats = digests.join(materialize(groups.where(F.col("n") > 1)), "digest")
     revisits = repeats.where(F.col("page.page_id") != F.col("original.page_id"))
-    return materialize(revisits.select("page.page_id", "original"))
+    return revisits.select("page.page_id", "original")
 
 
 def _page_record(page: dict) -> Record:
