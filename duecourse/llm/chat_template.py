@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duecourse.llm.corpus import or_empty
+from duecourse.llm.corpus import let, or_empty
 
 _ESCAPE = "\\"
 
@@ -52,7 +52,7 @@ class ChatTemplate:
         """One row per ``tree_id`` and ``branch``, with its ``formatted`` text and ``loss_spans``.
 
         Takes one row per ``position`` with ``role`` and ``text``; null counts as empty. Each span
-        gives ``start`` (from 0) and ``length``, in code points, of one text of the trained role.
+        gives ``start`` (from 0) and ``length``, in UTF-8 bytes, of one text of the trained role.
         A conversation becomes a single value, so the turns of one path meet in one task.
         """
         path = ["tree_id", "branch"]
@@ -66,9 +66,9 @@ class ChatTemplate:
         )
         in_order = Window.partitionBy(path).orderBy("position")
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        length = F.length("body")
-        end = F.sum(F.length("head") + length + len(self.end)).over(so_far)
-        span = F.struct((end - len(self.end) - length).alias("start"), length.alias("length"))
+        length, closing = F.octet_length("body"), len(self.end.encode())
+        end = F.sum(F.octet_length("head") + length + closing).over(so_far)
+        span = F.struct((end - closing - length).alias("start"), length.alias("length"))
         turn = F.struct(
             "position",
             F.concat("head", "body", F.lit(self.end)).alias("text"),
@@ -98,7 +98,11 @@ class ChatTemplate:
     def text_under_loss(self, formatted: Column, loss_spans: Column) -> Column:
         """All text under the loss mask, unescaped and with nothing between its parts."""
 
-        def cut(span: Column) -> Column:
-            return self.unescape(F.substring(formatted, span["start"] + 1, span["length"]))
+        def cut(content: Column, span: Column) -> Column:
+            return F.substring(content, span["start"] + 1, span["length"]).cast("string")
 
-        return F.array_join(F.transform(loss_spans, cut), "")
+        def cut_all(content: Column) -> Column:
+            return F.transform(loss_spans, lambda span: self.unescape(cut(content, span)))
+
+        # Bytes are cut in constant time, while text would be walked from its start for each span.
+        return F.array_join(let(formatted.cast("binary"), cut_all), "")

@@ -31,6 +31,11 @@ def or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).alias(column)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once. As a plain column, Catalyst might inline it into a lambda's loop."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def id_and_text(documents: DataFrame) -> DataFrame:
     """Just ``doc_id`` and a ``text`` that is never null."""
     return documents.select(F.col("doc_id").cast("long"), or_empty("text"))

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duecourse.llm.corpus import id_and_text, or_empty
+from duecourse.llm.corpus import id_and_text, let, or_empty
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -52,7 +52,7 @@ class LikelihoodRatio:
             )
             return total / F.greatest(F.size(grams), F.lit(1))
 
-        return _let(_ngram_hashes(text), mean_weight)
+        return let(_ngram_hashes(text), mean_weight)
 
 
 def fit_likelihood_ratio(
@@ -127,12 +127,12 @@ def text_statistics(text: Column) -> Column:
             "n_words": F.size(F.array_remove(fields, "")),
             "word_chars": F.length(text) - F.size(fields) + 1,
             "n_symbols": F.octet_length(text) - F.octet_length(plain),
-            "n_dup_lines": _let(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))),
-            "n_repeat_words": _let(F.array_remove(fields, ""), _repeated_words),
+            "n_dup_lines": let(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))),
+            "n_repeat_words": let(F.array_remove(fields, ""), _repeated_words),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 
-    return _let(F.split(spaced, " "), count)
+    return let(F.split(spaced, " "), count)
 
 
 def _verdict(text: Column, model: LikelihoodRatio, min_score: float) -> Column:
@@ -149,7 +149,7 @@ def _verdict(text: Column, model: LikelihoodRatio, min_score: float) -> Column:
         )
 
     measured = F.struct(text_statistics(text).alias("counts"), model.score(text).alias("score"))
-    return _let(measured, decide)
+    return let(measured, decide)
 
 
 def _repeated_words(words: Column) -> Column:
@@ -176,7 +176,7 @@ def _repeated_words(words: Column) -> Column:
 
 def _with_twin(values: Column, same: Callable[[Column, Column], Column]) -> Column:
     """The elements of an array that are the ``same`` as a neighbour once it is sorted."""
-    return _let(
+    return let(
         F.sort_array(values),
         lambda ordered: F.filter(
             ordered,
@@ -195,13 +195,8 @@ def _ngram_hashes(text: Column) -> Column:
         return F.concat(hashes, F.zip_with(firsts, seconds, lambda a, b: F.xxhash64(a, b)))
 
     tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    return _let(F.transform(tokens, lambda token: F.xxhash64(token)), with_pairs)
+    return let(F.transform(tokens, lambda token: F.xxhash64(token)), with_pairs)
 
 
 def _bucket(gram: Column, buckets: int) -> Column:
     return F.pmod(gram, F.lit(buckets))
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once. As a plain column, Catalyst might inline it into a lambda's loop."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
