@@ -24,11 +24,12 @@ FURNITURE_TAGS = frozenset(
 )
 # Words in a class, id or ARIA role by which authors mark the same kinds of content.
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related search share sidebar social
-    sponsored subscribe""".split()
+    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs
+    comment comments complementary consent contentinfo cookie cookies copyright dialog footer gdpr
+    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
+    replies reply search share sidebar social sponsor sponsored subscribe toolbar topbar""".split()
 )
+MENU_LINK_SHARE = 0.8
 # The open elements that a start tag ends, where HTML lets authors leave the end tag out.
 _IMPLIED_ENDS = {
     "li": ("li",),
@@ -62,11 +63,15 @@ class Subtree(NamedTuple):
 
 
 class Block(NamedTuple):
-    """A run of text. It is furniture if the markup declares it a menu, advert or the like."""
+    """A run of text. It is furniture if the markup declares it a menu, advert or the like.
+
+    Outside an article, text that is nearly all links is a menu too, unless it is a headline.
+    """
 
     text: str
     furniture: bool
     in_article: bool
+    is_headline: bool
 
 
 @dataclass(slots=True)
@@ -75,6 +80,7 @@ class _Element:
     first: int
     furniture: bool
     in_article: bool
+    in_link: bool
     nearest_block: str
     hasher: xxh3_64 = field(default_factory=xxh3_64)
 
@@ -89,9 +95,10 @@ class Page:
     def __init__(self, html: str):
         self.blocks: list[Block] = []
         self.subtrees: list[Subtree] = []
-        self._open = [_Element("", 0, False, False, "")]
+        self._open = [_Element("", 0, False, False, False, "")]
         self._open_tags: Counter[str] = Counter()
         self._pending: list[str] = []
+        self._linked: list[str] = []
         self._writer = self._open[0]
         position = 0
         for markup in _MARKUP.finditer(html):
@@ -114,6 +121,8 @@ class Page:
         if not element.furniture or element.nearest_block:
             self._pending.append(unescape(text))
             self._writer = element
+            if element.in_link:
+                self._linked.append(self._pending[-1])
 
     def _start(self, tag: str, attributes: str) -> None:
         is_block = tag in BLOCK_TAGS
@@ -128,7 +137,10 @@ class Page:
         parent = self._open[-1]
         article, furniture = _declared_kind(tag, attributes, parent.in_article)
         nearest = tag if is_block else "" if furniture else parent.nearest_block
-        flags = parent.furniture or furniture, parent.in_article or article
+        # Some sites wrap the whole page in a form, or in a box named after its sidebar.
+        inherited = parent.furniture and tag != "main"
+        in_link = parent.in_link or (tag == "a" and "href" in attributes.lower())
+        flags = inherited or furniture, parent.in_article or article, in_link
         self._open.append(_Element(tag, len(self.blocks), *flags, nearest))
         self._open_tags[tag] += 1
 
@@ -154,8 +166,18 @@ class Page:
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pending).split()):
             self._open[-1].hasher.update(text.encode())
-            self.blocks.append(Block(text, self._writer.furniture, self._writer.in_article))
+            writer = self._writer
+            is_headline = writer.nearest_block == "h1"
+            furniture = writer.furniture
+            if self._linked and not (furniture or writer.in_article or is_headline):
+                furniture = _letters("".join(self._linked)) >= MENU_LINK_SHARE * _letters(text)
+            self.blocks.append(Block(text, furniture, writer.in_article, is_headline))
         self._pending.clear()
+        self._linked.clear()
+
+
+def _letters(text: str) -> int:
+    return sum(map(str.isalnum, text))
 
 
 def _declared_kind(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:

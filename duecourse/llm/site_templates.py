@@ -10,7 +10,8 @@ Pages are parsed twice rather than stored or shuffled in parsed form: the counts
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from duecourse.llm.corpus import or_empty, stored_step
-from duecourse.llm.html_blocks import Block, Page
+from duecourse.llm.html_blocks import Page
 from duecourse.llm.tasks import Batches, Columns, map_batches, text_slices
 from duecourse.operators.joins import lookup
 from duecourse.sources.workspace import materialize
@@ -58,7 +59,8 @@ def find_templates(
     def hash_subtrees(batches: Batches) -> Iterator[Columns]:
         for batch in text_slices(batches, _SLICE_BYTES, "html"):
             parsed = [Page(html) for html in batch["html"].to_pylist()]
-            contents = [xxh3_64_intdigest(_main_text(page.blocks).encode()) >> 1 for page in parsed]
+            texts = [_main_text(page, range(len(page.blocks))) for page in parsed]
+            contents = [xxh3_64_intdigest(text.encode()) >> 1 for text in texts]
             yield batch["host"], contents, [list(set(_template_keys(page))) for page in parsed]
 
     def count() -> DataFrame:
@@ -85,9 +87,10 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     """Per row: ``page_id``, ``url``, ``text``, ``n_chars``, and its ``template_blocks`` removed.
 
     The text is the remaining blocks in page order, one per line, with character references decoded
-    and white space collapsed. If any lie in an ``article`` or ``main`` element, only those count.
-    Null or empty html gives an empty text. Every row gets a row, also if it is repeated or lacks
-    an id or url.
+    and white space collapsed. If any lie in an ``article`` or ``main`` element, only those count;
+    otherwise those of the innermost element that holds the headline and most of the text. Null or
+    empty html gives an empty text, and long pages are read whole. Every row gets a row, also if it
+    is repeated or lacks an id or url.
     """
 
     def extract(batches: Batches) -> Iterator[Columns]:
@@ -96,7 +99,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
             for html, keys in zip(batch["html"].to_pylist(), batch["templates"].to_pylist()):
                 page = Page(html)
                 blocks = _outside_templates(page, set(keys or ()))
-                texts.append(_main_text(blocks))
+                texts.append(_main_text(page, blocks))
                 removed.append(len(page.blocks) - len(blocks))
             yield batch["page_id"], batch["url"], texts, list(map(len, texts)), removed
 
@@ -116,16 +119,33 @@ def _template_keys(page: Page) -> list[int]:
     return [~tree.digest if tree.in_article else tree.digest for tree in page.subtrees]
 
 
-def _outside_templates(page: Page, templates: set[int]) -> list[Block]:
+def _outside_templates(page: Page, templates: set[int]) -> list[int]:
+    """The places of the blocks that lie in no template."""
     entered = [0] * (len(page.blocks) + 1)
     for subtree, key in zip(page.subtrees, _template_keys(page)):
         if key in templates:
             entered[subtree.first] += 1
             entered[subtree.end] -= 1
-    return [block for block, depth in zip(page.blocks, accumulate(entered)) if not depth]
-
-
-def _main_text(blocks: list[Block]) -> str:
-    content = [block for block in blocks if not block.furniture]
-    article = [block for block in content if block.in_article]
-    return "\n".join(block.text for block in article or content)
+    return [at for at, depth in enumerate(accumulate(entered[:-1])) if not depth]
+
+
+def _main_text(page: Page, places: Iterable[int]) -> str:
+    content = [at for at in places if not page.blocks[at].furniture]
+    article = [at for at in content if page.blocks[at].in_article] or _headed_by(page, content)
+    return "\n".join(page.blocks[at].text for at in article)
+
+
+def _headed_by(page: Page, content: list[int]) -> list[int]:
+    """The content of the innermost element with the first headline and most of the other text."""
+    headline = next((at for at in content if page.blocks[at].is_headline), None)
+    if headline is None:
+        return content
+    sizes = [len(page.blocks[at].text) * (at != headline) for at in content]
+    before = [0, *accumulate(sizes)]
+    # Subtrees are listed as they close, so inner ones come first.
+    for subtree in page.subtrees:
+        if subtree.first <= headline < subtree.end:
+            start, end = bisect_left(content, subtree.first), bisect_left(content, subtree.end)
+            if 2 * (before[end] - before[start]) > before[-1]:
+                return content[start:end]
+    return content
