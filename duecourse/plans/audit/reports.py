@@ -158,7 +158,7 @@ def _key_entries(tables: Tables, keys: Sequence[Constraint]) -> DataFrame:
         "audit_type": "defect",
         "column_name": F.concat(F.lit("orphan_"), "column_name"),
         "is_nullable": None,
-        "details": None,
+        "details": DETAILS["defect"],
         "applies": (F.col("table_name") == ITEMS) & F.col("target").isNotNull(),
     }
     count = F.col("violations").alias("count")
