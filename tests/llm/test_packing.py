@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import count
 
 import numpy as np
 import pytest
@@ -45,17 +46,21 @@ def test_the_longest_goes_first_to_the_cheapest_sequence_with_room():
     assert {piece.doc_id: piece.sequence_id for piece in pieces} == {2: 0, 3: 1, 4: 1, 5: 0, 1: 1}
 
 
-def test_costs_are_more_even_than_in_order_of_arrival():
+def test_costs_are_more_even_than_with_first_fit():
     chance = random.Random(1)
     lengths = {doc_id: chance.choice([16, 32, 64, 128, 1024]) for doc_id in range(2000)}
-    balanced, in_order, position = Counter(), Counter(), 0
+    balanced, first_fit, filled = Counter(), Counter(), Counter()
     for piece in plan_pool(lengths, 2048, COST):
         balanced[piece.sequence_id] += COST(piece.length)
-    for length in lengths.values():
-        first = min(length, 2048 - position % 2048)
-        in_order.update({position // 2048: COST(first), position // 2048 + 1: COST(length - first)})
-        position += length
-    assert np.std(list(balanced.values())) < 0.6 * np.std(list(in_order.values())[:-2])
+    for length in sorted(lengths.values(), reverse=True):
+        sequence = next(number for number in count() if filled[number] + length <= 2048)
+        filled[sequence] += length
+        first_fit[sequence] += COST(length)
+    assert len(balanced) == len(first_fit)
+    assert np.std(list(balanced.values())) < np.std(list(first_fit.values()))
+    # No more sequences hold two long documents than must, given how many there are of each.
+    unavoidable = list(lengths.values()).count(1024) - len(balanced)
+    assert list(balanced.values()).count(2 * COST(1024)) == unavoidable
 
 
 @pytest.mark.usefixtures("as_if_large")
