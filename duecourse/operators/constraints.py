@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -86,7 +86,7 @@ class _Side(NamedTuple):
     def values(self) -> list[Column]:
         values = [named(name) for name in self.columns]
         if self.only_nulls:
-            return [F.when(~_any_null(values), True)]
+            return [F.when(reduce(and_, map(F.isnotnull, values)), True)]
         return [F.lower(F.trim(value)) for value in values] if self.fold_text else values
 
 
@@ -111,22 +111,21 @@ def tally_constraints(
     def findings(constraint: Constraint) -> Findings:
         own, parent = sides[constraint]
         domain = list(domains).index(parent)
-        rows = F.col(counters[domains[parent].index(own)])
-        in_domain, has_null = F.col("domain") == domain, _any_null(map(F.col, slots[domain]))
-
-        def total(amount: Column | int, where: Column) -> Column:
-            return or_zero(F.sum(F.when(where, amount)))
-
-        if constraint.kind == NOT_NULL:
-            refused = harmful = total(rows, in_domain & has_null)
-        elif constraint.kind == FOREIGN_KEY:
-            absent = F.col(counters[0]) == 0
-            refused = total(rows, in_domain & absent & ~has_null)
-            harmful = total(rows, in_domain & (absent | has_null))
-        else:
-            breaks = F.when(has_null, constraint.kind == PRIMARY_KEY).otherwise(rows > 1)
-            refused, harmful = total(rows, in_domain & breaks), total(1, in_domain & (rows > 1))
-        return Findings(total(rows, in_domain), refused, harmful)
+        rows, parent_rows = counters[domains[parent].index(own)], counters[0]
+        has_null = "(" + " OR ".join(f"{slot} IS NULL" for slot in slots[domain]) + ")"
+        # What one key value adds to the violating rows, and to the violations.
+        repeated, with_null = f"IF({rows} > 1, 1, 0)", f"IF({has_null}, {rows}, 0)"
+        refused, harmful = {
+            NOT_NULL: (with_null, with_null),
+            UNIQUE: (f"IF({rows} > 1 AND NOT {has_null}, {rows}, 0)", repeated),
+            PRIMARY_KEY: (f"IF({rows} > 1 OR {has_null}, {rows}, 0)", repeated),
+            FOREIGN_KEY: (
+                f"IF({parent_rows} = 0 AND NOT {has_null}, {rows}, 0)",
+                f"IF({parent_rows} = 0 OR {has_null}, {rows}, 0)",
+            ),
+        }[constraint.kind]
+        total = f"coalesce(sum(IF(domain = {domain}, {{}}, 0)), 0)"
+        return Findings(*[F.expr(total.format(part)) for part in (rows, refused, harmful)])
 
     return counts, {constraint: findings(constraint) for constraint in sides}
 
@@ -163,7 +162,3 @@ def _list_values(
         for table, own in records.items()
     ]
     return union_all(listed), slots
-
-
-def _any_null(values: Iterable[Column]) -> Column:
-    return reduce(or_, (value.isNull() for value in values))

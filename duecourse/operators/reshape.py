@@ -30,9 +30,13 @@ def stack(label: str, frames: Mapping[object, DataFrame]) -> DataFrame:
 
 def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
     """A generator that turns each input row into one row per record of columns or constants."""
-    label = cache(F.lit)
+    text = cache(F.lit)
+
+    def column(value: object) -> Column:
+        return text(value) if isinstance(value, str) else F.lit(value)
+
     structs = [
-        F.named_struct(*[part for name in record for part in (label(name), F.lit(record[name]))])
+        F.named_struct(*[column(part) for cell in record.items() for part in cell])
         for record in records
     ]
     return F.inline(F.array(*structs))

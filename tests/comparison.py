@@ -12,9 +12,9 @@ from duecourse.definitions import definition
 
 
 def run_sql(source: str, statement: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a DuckDB statement over a source folder's raw tables."""
+    """The column names and rows of a DuckDB statement over a source folder's tables."""
     connection = duckdb.connect()
-    for file in Path(source).glob("raw_*.parquet"):
+    for file in Path(source).glob("*.parquet"):
         connection.sql(f"CREATE VIEW {file.stem} AS FROM '{file}'")
     result = connection.sql(statement)
     return list(result.columns), result.fetchall()
