@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from duecourse.functions.amounts import or_zero
 from duecourse.functions.names import named
 from duecourse.operators.integrity import Tables
 from duecourse.operators.reshape import as_rows, union_all

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecourse.functions.text import is_state_code, list_where
-from duecourse.operators.integrity import Tables, repeated_keys
+from duecourse.operators.integrity import repeated_keys
 from duecourse.operators.joins import flag_listed
 from duecourse.operators.profiling import count_rules
 from duecourse.operators.reshape import stack

@@ -26,7 +26,7 @@ from duecourse.plans.features.training import (
 )
 from duecourse.plans.models.risk import PROBABILITY, Learner, RiskModel, logistic_regression
 from duecourse.plans.orders import LABEL, PURCHASED, outcome_known_at
-from duecourse.sources.workspace import materialize, materialize_step, output_folder
+from duecourse.sources.workspace import materialize, materialize_step, output_folder, scratch_scope
 
 VALIDATION_START = date(2023, 4, 1)
 
@@ -115,6 +115,7 @@ def late_model_backtest(spark: SparkSession, source: str) -> DataFrame:
     return materialize_step(spark, backtest)
 
 
+@scratch_scope()
 def late_model_selection(
     spark: SparkSession,
     source: str,
