@@ -125,8 +125,9 @@ def test_the_backtest_ranks_every_quarter_and_keeps_only_its_scores(
     held = [scratch_tables()]
     monkeypatch.setattr(evaluation, "risk_deciles", count_and_rank)
     deciles = late_model_backtest(spark, sample).orderBy("risk_decile").collect()
-    shared_inputs, quarters = 5, len({row.quarter_start for row in deciles})
-    assert held[1] - held[0] == shared_inputs + quarters and scratch_tables() == held[0] + 1
+    shared_inputs, quarters, result = 5, len({row.quarter_start for row in deciles}), 1
+    assert held[1] - held[0] == shared_inputs + quarters + result
+    assert scratch_tables() - held[0] == result
 
     purchases, reported = defaultdict(list), defaultdict(list)
     for row in orders:
