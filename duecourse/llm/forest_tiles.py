@@ -6,6 +6,7 @@ with another. Pairs exist only here, a bounded number at a time; what leaves is
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -22,15 +23,31 @@ from duecourse.llm.tasks import (
     spread_ranges,
 )
 
-#: The columns that name a tile. A seat is a document in a tile, in its ``low`` or ``high`` block.
-TILE = ["tree", "prefix", "low", "high"]
-SEAT = [*TILE, "block", "doc_id"]
+#: The columns that name a subtree, and one of its tiles. A seat is a document in a tile, in its
+#: ``low`` or ``high`` block. Documents of one ``clique`` are known to be linked already.
+FORK = ["tree", "prefix"]
+TILE = [*FORK, "low", "high"]
+SEAT = [*TILE, "block", "doc_id", "clique"]
 
 _PAIRS_AT_ONCE = 500_000
 _WORDS_AT_ONCE = 2_000_000
 _DIGIT_VALUES = 256 ** np.arange(LABEL_DIGITS, dtype=np.uint64)
 
 
+def around_centre(sets: list[np.ndarray], threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that most of the sets have, and which sets are close to that centre.
+
+    Close means within half the distance that the threshold allows. The Jaccard distance obeys the
+    triangle inequality, so any two sets that are close to one centre are linked.
+    """
+    values, _, inverse, counts = np.unique_all(np.concatenate(sets))
+    in_centre = 2 * counts > len(sets)
+    sizes = np.array([len(shingles) for shingles in sets])
+    common = np.add.reduceat(in_centre[inverse], offsets_of(sizes)[:-1], dtype=np.int64)
+    union, needed = sizes + in_centre.sum() - common, (1 + threshold) / 2
+    return np.sort(values[in_centre]), common * needed.denominator >= union * needed.numerator
+
+
 def candidate_depths(seats: pa.Table, floor: int, threshold: Fraction) -> Columns:
     """The seats that have a candidate, and a mask with one bit for each depth at which they do."""
     masks = np.zeros(len(seats), np.int32)
@@ -73,12 +90,16 @@ def _candidates(seats: pa.Table, floor: int, threshold: Fraction) -> Iterator[Co
     """Pairs of rows of whole, sorted tiles, with the longest prefix that they share in any tree.
 
     A pair belongs to the first tree in which it shares ``floor`` digits, so the forest as a whole
-    yields it once. Sets too different in size to reach the threshold are no candidates.
+    yields it once. Sets too different in size to reach the threshold are no candidates. Nor are
+    those that met by chance: by Hoeffding's bound, the share of equal digits of a linked pair
+    falls as far short as is allowed here about once in 60 million times.
     """
     labels = seats["labels"].combine_chunks().flatten().to_numpy().view(np.uint64)
     labels = np.ascontiguousarray(labels.reshape(len(seats), -1).T)
     prefixes = labels >> 8 * (LABEL_DIGITS - floor)
-    trees, sizes = seats["tree"].to_numpy(), seats["size"].to_numpy()
+    trees, sizes, cliques = (seats[name].to_numpy() for name in ("tree", "size", "clique"))
+    digits = len(labels) * LABEL_DIGITS
+    enough_digits = float(threshold) * digits - 3 * math.sqrt(digits)
     rows = np.arange(len(seats))
     same_block = seats["low"].to_numpy() == seats["high"].to_numpy()
     firsts = np.where(same_block, rows + 1, _group_ends(seats, [*TILE, "block"]))
@@ -90,12 +111,16 @@ def _candidates(seats: pa.Table, floor: int, threshold: Fraction) -> Iterator[Co
             new = (prefix[left] != prefix[right]) | (trees[left] <= earlier)
             left, right = left[new], right[new]
         small, large = np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right])
-        close = small * threshold.denominator >= large * threshold.numerator
-        left, right = left[close], right[close]
-        difference = labels[0][left] ^ labels[0][right]
-        for label in labels[1:]:
-            np.minimum(difference, label[left] ^ label[right], out=difference)
-        yield left, right, LABEL_DIGITS - np.searchsorted(_DIGIT_VALUES, difference, "right")
+        is_open = small * threshold.denominator >= large * threshold.numerator
+        is_open &= cliques[left] != cliques[right]
+        left, right = left[is_open], right[is_open]
+        nearest, equal = np.full(len(left), ~np.uint64(0)), np.zeros(len(left), np.int32)
+        for label in labels:
+            difference = label[left] ^ label[right]
+            np.minimum(nearest, difference, out=nearest)
+            equal += np.bitwise_count((difference.view(np.uint8) == 0).view(np.uint64))
+        depths = LABEL_DIGITS - np.searchsorted(_DIGIT_VALUES, nearest, "right")
+        yield [column[equal >= enough_digits] for column in (left, right, depths)]
 
 
 def _group_ends(seats: pa.Table, keys: list[str]) -> np.ndarray:

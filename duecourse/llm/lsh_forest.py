@@ -5,8 +5,10 @@ each tree a document's label is a string of MinHash digits, and the sorted label
 trie. Documents under one prefix are candidates. The search starts with whole labels, estimates its
 recall from the links that it has verified, and shortens the prefix until that meets the target.
 
-Documents with the same shingles enter the forest once. A large subtree is cut into tiles that are
-searched in different tasks (:mod:`forest_tiles`), and links are counted there, never listed.
+Large groups cost little. Documents with the same shingles enter the forest once. Near copies that
+lie close to one centre form a clique, whose links are counted without comparing any two of them.
+What is left of a large subtree is cut into tiles that are searched in different tasks
+(:mod:`forest_tiles`), and links are counted there, never listed.
 """
 
 from __future__ import annotations
@@ -16,21 +18,24 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from duecourse.functions.amounts import or_zero
 from duecourse.llm.corpus import id_and_text, one_row_per_id, stored_step
-from duecourse.llm.forest_tiles import SEAT, TILE, candidate_depths, verify
+from duecourse.llm.forest_tiles import FORK, SEAT, TILE, around_centre, candidate_depths, verify
 from duecourse.llm.minhash import LABEL_DIGITS, shingle_sets, tree_labels
-from duecourse.llm.tasks import Batches, Columns, map_batches, text_slices, whole_groups
+from duecourse.llm.sparse_join import join_sparse
+from duecourse.llm.tasks import Batches, Columns, map_batches, map_groups, text_slices, whole_groups
 from duecourse.operators.components import connected_components
-from duecourse.operators.reshape import union_all
+from duecourse.operators.reshape import empty_frame, union_all
 from duecourse.session import shuffle_partitions
 from duecourse.sources.workspace import materialize, materialize_step
 
 _SLICE_BYTES = 1 << 20
-_SEAT_SCHEMA = "tree int, prefix long, low long, high long, block long, doc_id long"
+_SEAT_SCHEMA = "tree int, prefix long, low long, high long, block long, doc_id long, clique long"
 
 
 @dataclass(frozen=True)
@@ -63,6 +68,14 @@ class Forest:
         """The threshold as a fraction, so that a similarity of exactly 4/5 meets 0.8."""
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
+    def prefix(self, label: Column) -> Column:
+        """A label's digits down to the floor."""
+        return F.shiftrightunsigned(label, 8 * (LABEL_DIGITS - self.floor))
+
+    def blocks(self, documents: Column, shingles: Column) -> Column:
+        """The number of blocks that so many documents with so many shingles are dealt into."""
+        return F.ceil(F.greatest(documents / self.block_documents, shingles / self.block_shingles))
+
     def depth_needed(self, weakest_links: Mapping[float, int], searched: int) -> int:
         """The longest prefix that is expected to meet the target, after a search to some depth.
 
@@ -98,8 +111,12 @@ def join_similar(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
                 F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
             )
         )
-        seats = materialize_step(spark, _seat_candidates, leaves, forest)
-        links = _descend(seats, materialize(_with_shingles(leaves, seats, texts, forest)), forest)
+        members = materialize_step(spark, _fork_members, leaves, forest)
+        cliques = materialize_step(spark, _find_cliques, members, texts, forest)
+        seats = materialize_step(spark, _seat_candidates, leaves, members, cliques, forest)
+        shingled = materialize_step(spark, _with_shingles, leaves, seats, texts, forest)
+        certain = cliques.withColumnRenamed("clique", "partner")
+        links = union_all([certain, _descend(seats, shingled, forest)])
         degrees = links.groupBy("doc_id").agg(F.sum("links").alias("links"))
         roots = connected_components(links.select("doc_id", "partner")).toDF("doc_id", "root")
         classes = leaves.join(degrees, "doc_id", "left").join(roots, "doc_id", "left").select(
@@ -133,38 +150,84 @@ def _sign(texts: DataFrame, forest: Forest) -> DataFrame:
     return map_batches(texts, sign, "doc_id long, set_id binary, size long, labels array<long>")
 
 
-def _seat_candidates(leaves: DataFrame, forest: Forest) -> DataFrame:
-    """Walk the tries down to the floor: which documents have candidates where, and how deep."""
+def _fork_members(leaves: DataFrame, forest: Forest) -> DataFrame:
+    """A row for each leaf and fork, which is a subtree at the floor that has several leaves."""
+    labelled = leaves.select("doc_id", "size", "copies", F.posexplode("labels").alias(*FORK))
+    nodes = labelled.withColumn("prefix", forest.prefix(F.col("prefix")))
+    forks = nodes.groupBy(FORK).agg(F.count("*").alias("leaves"), F.sum("size").alias("shingles"))
+    crowded = (forest.blocks(F.col("leaves"), F.col("shingles")) > 1).alias("crowded")
+    shared = forks.where(F.col("leaves") > 1).select(*FORK, "leaves", crowded)
+    return join_sparse(nodes, shared, keys=FORK)
+
 
-    def prefix(label: Column) -> Column:
-        return F.shiftrightunsigned(label, 8 * (LABEL_DIGITS - forest.floor)).alias("prefix")
+def _find_cliques(members: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+    """Leaves of crowded forks that are provably all linked: ``doc_id``, ``clique`` and ``links``.
+
+    Each is looked at once, in a block of its largest fork. Blocks of one group of near copies find
+    the same centre, and so the same clique, which is named after its smallest id.
+    """
+
+    def certify(block: pa.Table) -> Iterator[Columns]:
+        sets = shingle_sets(block["text"].combine_chunks(), forest.shingle_words)
+        centre, is_close = around_centre(sets, forest.exact_threshold)
+        close = block.select(["doc_id", "copies"]).filter(is_close)
+        yield *close.to_pydict().values(), [xxh3_128_digest(centre)] * len(close)
+
+    crowded = members.where("crowded")
+    if crowded.isEmpty():
+        return empty_frame(texts.sparkSession, "doc_id long, clique long, links long")
+    largest = F.max(F.struct("leaves", *FORK)).alias("fork")
+    homes = crowded.groupBy("doc_id", "size", "copies").agg(largest)
+    homes = materialize(homes.withColumn("fork", F.xxhash64("fork")))
+    sizes = homes.groupBy("fork").agg(forest.blocks(F.count("*"), F.sum("size")).alias("blocks"))
+    block = F.xxhash64("fork", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("block")
+    dealt = homes.join(materialize(sizes), "fork").select("doc_id", "copies", block)
+    layout = "doc_id long, copies long, centre binary"
+    close = materialize(map_groups(join_sparse(texts, dealt), "block", certify, layout))
+    totals = close.groupBy("centre").agg(F.min("doc_id"), F.sum("copies"))
+    joined = close.join(materialize(totals.toDF("centre", "clique", "total")), "centre")
+    return joined.select("doc_id", "clique", (F.col("total") - F.col("copies")).alias("links"))
+
+
+def _seat_candidates(
+    leaves: DataFrame, members: DataFrame, cliques: DataFrame, forest: Forest
+) -> DataFrame:
+    """Walk the tries down to the floor: which documents have candidates where, and how deep.
+
+    A fork's largest clique, its core, gets the last blocks, and these never meet each other.
+    """
 
     def walk(batches: Batches) -> Iterator[Columns]:
         for tiles in whole_groups(batches, TILE):
             yield candidate_depths(tiles, forest.floor, forest.exact_threshold)
 
-    labelled = leaves.select("doc_id", "size", F.posexplode("labels").alias("tree", "label"))
-    nodes = labelled.select("doc_id", "size", "tree", prefix(F.col("label")))
-    load = F.greatest(F.count("*") / forest.block_documents, F.sum("size") / forest.block_shingles)
-    forks = materialize(
-        nodes.groupBy("tree", "prefix")
-        .agg(F.count("*").alias("leaves"), F.ceil(load).alias("blocks"))
-        .where(F.col("leaves") > 1)
-        .drop("leaves")
+    members = materialize(members.join(cliques, "doc_id", "left"))
+    load = F.count("*").alias("n"), F.sum("size").alias("size")
+    parts = members.groupBy(*FORK, "clique").agg(*load)
+    core = F.max(F.when(F.isnotnull("clique"), F.struct("n", "size", "clique")))
+    n, size = or_zero(core["n"]), or_zero(core["size"])
+    plans = parts.groupBy(FORK).agg(
+        core["clique"].alias("core"),
+        forest.blocks(n, size).alias("inner"),
+        forest.blocks(F.sum("n") - n, F.sum("size") - size).alias("outer"),
     )
-    forks_of = (
-        nodes.join(forks, ["tree", "prefix"])
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("tree", "blocks")).alias("forks"))
+    inner, outer, dealt = F.col("inner"), F.col("outer"), F.xxhash64("doc_id")
+    in_core = F.col("clique") == F.col("core")
+    block = F.when(in_core, outer + F.pmod(dealt, inner)).otherwise(F.pmod(dealt, outer))
+    reach = F.when(in_core, outer).otherwise(outer + inner)
+    place = F.struct("tree", block.alias("block"), reach.alias("reach"))
+    places = (
+        members.join(materialize(plans.where(outer > 0)), FORK)
+        .groupBy("doc_id", F.coalesce("clique", "doc_id").alias("clique"))
+        .agg(F.collect_list(place).alias("places"))
     )
     label = F.col("labels")[F.col("tree")]
     seats = (
-        leaves.join(forks_of, "doc_id")
-        .select("doc_id", "size", "labels", F.inline("forks"))
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        join_sparse(leaves.select("doc_id", "size", "labels"), places)
+        .select("doc_id", "clique", "size", "labels", F.inline("places"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("reach") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .withColumn("prefix", prefix(label))
+        .withColumn("prefix", forest.prefix(label))
         .select(*SEAT, "size", "labels")
     )
     return map_batches(_by_tile(seats, label), walk, f"{_SEAT_SCHEMA}, depths int")
@@ -180,7 +243,7 @@ def _with_shingles(
             sets = shingle_sets(batch["text"], forest.shingle_words)
             yield *batch.columns[:-1], [shingles.tobytes() for shingles in sets]
 
-    seated = leaves.join(seats.select("doc_id").distinct(), "doc_id").join(texts, "doc_id")
+    seated = join_sparse(texts, join_sparse(leaves, seats.select("doc_id").distinct()))
     layout = "doc_id long, size long, copies long, labels array<long>, shingles binary"
     return map_batches(seated.select("doc_id", "size", "copies", "labels", "text"), shingle, layout)
 
