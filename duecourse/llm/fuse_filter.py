@@ -33,11 +33,11 @@ class FuseFilter:
         for seed in count():
             blank = cls(seed, length, bytes((segments + seed // 8) * length))
             fingerprints, probes = blank._probes(keys)
-            rounds = _peel(probes, len(blank.slots))
-            if sum(len(peeled) for peeled, _ in rounds) == len(keys):
+            layers = _peel(probes, len(blank.slots))
+            if sum(len(peeled) for peeled, _ in layers) == len(keys):
                 break
         slots = np.zeros(len(blank.slots), np.uint8)
-        for peeled, own in reversed(rounds):
+        for peeled, own in reversed(layers):
             slots[own] = fingerprints[peeled] ^ np.bitwise_xor.reduce(slots[probes[:, peeled]])
         return replace(blank, slots=slots.tobytes())
 
@@ -63,17 +63,17 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def _peel(probes: np.ndarray, slots: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Remove, round by round, the keys that have a slot to themselves; list them with that slot."""
+    """Remove, layer by layer, the keys that have a slot to themselves; list them with that slot."""
     users = np.bincount(probes.ravel(), minlength=slots)
     user_sums = np.zeros(slots, np.int64)
     np.add.at(user_sums, probes.ravel(), np.tile(np.arange(probes.shape[1]), 3))
-    rounds = []
+    layers = []
     lone = np.flatnonzero(users == 1)
     while len(lone):
         peeled, first = np.unique(user_sums[lone], return_index=True)
-        rounds.append((peeled, lone[first]))
+        layers.append((peeled, lone[first]))
         freed = probes[:, peeled].ravel()
         np.subtract.at(users, freed, 1)
         np.subtract.at(user_sums, freed, np.tile(peeled, 3))
         lone = freed[users[freed] == 1]
-    return rounds
+    return layers

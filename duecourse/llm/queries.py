@@ -51,7 +51,7 @@ WINDOW ranked AS (PARTITION BY content ORDER BY code_points DESC, doc_id)
 
 
 def bpe_round_trip(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
-    """Encode and decode every document: its token count, and digests of its ids and decoded text."""
+    """Encode and decode every document: its token count, and digests of its ids and its text."""
     file = tokenizer_path(BYTE_TOKENIZER, tokenizers)
     encoded = encode_documents(read_table(spark, source, "documents"), file)
     return decode_documents(encoded, file).select(
@@ -123,7 +123,7 @@ def near_copies(spark: SparkSession, source: str) -> DataFrame:
 def token_file_round_trip(
     spark: SparkSession, source: str, output: str | None = None, tokenizers: str | None = None
 ) -> DataFrame:
-    """Write all documents as token files and read them back: each one's place, size and checksum."""
+    """Write all documents as token files and read back each one's place, size and checksum."""
 
     def checksum(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
@@ -141,7 +141,7 @@ def token_file_round_trip(
 def conversation_digests(
     conversations: DataFrame, template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:
-    """Format conversations, and digest the turns and the loss text that the output reads back as."""
+    """Format conversations, and digest the turns and the loss text read back from the output."""
     formatted = template.format_paths(best_paths(chain_turns(conversations)))
     read_back = formatted.select(
         F.col("tree_id").alias("conv_id"),

@@ -1,7 +1,7 @@
 """Choosing the best root-to-leaf paths of reply trees, by self-joins in Spark SQL.
 
-Every round joins each message to the ancestor that it points at, and so doubles how far it sees.
-A tree of depth d takes log d rounds to give each leaf its depth and score, and as many again to
+Every pass joins each message to the ancestor that it points at, and so doubles how far it sees.
+A tree of depth d takes log d passes to give each leaf its depth and score, and as many again to
 list the messages of the chosen leaves. Rows stay narrow throughout: no path is ever held as an
 array, no tree is gathered, and texts are joined only at the end.
 """
@@ -78,7 +78,7 @@ def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     while True:
         rooted.append(state.where(F.col("up").isNull()))
         climbing = state.where(F.col("up").isNotNull())
-        # A round in which no message reaches its root leaves only those that never will.
+        # A pass in which no message reaches its root leaves only those that never will.
         if (remaining := climbing.count()) in (0, before):
             return union_all(rooted), jumps
         jumps.append(climbing.select(*_MESSAGE, "up"))
