@@ -29,6 +29,7 @@ from xxhash import xxh3_64_intdigest
 
 from duecourse.llm.corpus import id_and_text, one_row_per_id, or_empty, stored_step
 from duecourse.llm.loser_tree import merge_strings
+from duecourse.llm.sparse_join import join_sparse
 from duecourse.llm.suffix_anchors import Anchors, anchor_bytes, find_anchors
 from duecourse.llm.suffix_runs import (
     Span,
@@ -83,7 +84,7 @@ def find_repeats(
         total = wanted.agg(F.sum("suffixes")).first()[0] or 0
         sorter = _RunSorter(window, max(total // bucket_suffixes, shuffle_partitions(spark)))
         layout = f"bucket int, run binary, {_SPAN_SCHEMA}"
-        local = materialize(map_batches(texts.join(wanted, "doc_id"), sorter, layout))
+        local = materialize(map_batches(join_sparse(texts, wanted), sorter, layout))
         runs = local.where(F.col("run").isNotNull()).select("bucket", "run")
         settled = local.where(F.col("doc_id").isNotNull()).select("doc_id", "start", "end")
         spans = map_groups(runs, "bucket", merge_bucket, _SPAN_SCHEMA).unionByName(settled)
@@ -110,7 +111,7 @@ def cut_spans(documents: DataFrame, repeats: DataFrame, carry: Sequence[str] = (
     texts = one_row_per_id(documents.select(F.col("doc_id").cast("long"), or_empty("text"), *carry))
     layout = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, text string"
     layout += "".join(f", `{name}` {kind}" for name, kind in texts.dtypes if name in carry)
-    return map_batches(texts.join(repeats, "doc_id", "left"), cut, layout)
+    return map_batches(join_sparse(texts, repeats, "left"), cut, layout)
 
 
 def _shared_anchors(texts: DataFrame, window: int, limit: int) -> DataFrame:
