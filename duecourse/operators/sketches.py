@@ -6,8 +6,7 @@ Tasks exchange only sketches of a fixed size, never rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from itertools import starmap
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,54 +30,41 @@ def quantile_estimates(rows: DataFrame, percents: Sequence[int], rank_error: flo
     if not columns:
         schema = "column_name string, percent int, value_count bigint, estimate double"
         return empty_frame(rows.sparkSession, schema)
-    fractions = [percent / 100 for percent in percents]
+    # A KLL sketch of size k is off by about 1 / k in rank, so the bound is ten deviations away.
+    size = math.ceil(10 / rank_error)
 
-    def sketch(name: str) -> dict[str, object]:
-        value = named(name).cast("double")
-        # NaN would scramble the sketch's order, so it goes in as infinity and is restored below.
-        sortable = F.nanvl(value, F.lit(math.inf))
-        return {
-            "column_name": name,
-            "value_count": F.count(value),
-            "nan_count": F.count_if(F.isnan(value)),
-            "estimates": approximate_quantile(sortable, fractions, rank_error),
-        }
+    def sketch(value: Column) -> Column:
+        # The sketch would skip NaN, so it goes in as infinity and is restored below.
+        value = value.cast("double")
+        ranks = F.kll_sketch_agg_double(F.nanvl(value, F.lit(math.inf)), size)
+        return F.struct(ranks.alias("ranks"), F.count_if(F.isnan(value)).alias("nans"))
 
-    def estimate(place: int) -> dict[str, object]:
-        among_nans = F.col("nan_count") > (1 - fractions[place]) * F.col("value_count")
-        return {
-            "percent": percents[place],
-            "value_count": F.col("value_count"),
-            "estimate": F.when(among_nans, math.nan).otherwise(F.get("estimates", place)),
-        }
+    def merge(part: Column) -> Column:
+        ranks = F.kll_merge_agg_double(part["ranks"], size)
+        return F.struct(ranks.alias("ranks"), F.sum(part["nans"]).alias("nans"))
 
-    sketched = rows.select(as_rows(map(sketch, columns)))
-    return sketched.select("column_name", as_rows(map(estimate, range(len(percents)))))
+    def estimate(percent: int) -> dict[str, object]:
+        count, fraction = F.col("value_count"), percent / 100
+        quantile = F.kll_sketch_get_quantile_double("sketch.ranks", F.lit(fraction))
+        among_nans = F.col("sketch.nans") > (1 - fraction) * count
+        value = F.when(among_nans, math.nan).when(count > 0, quantile)
+        return {"percent": percent, "value_count": count, "estimate": value}
 
-
-def approximate_quantile(value: Column, fraction: float | list[float], rank_error: float) -> Column:
-    """An aggregate that estimates one or several quantiles well within the rank error."""
-    return F.percentile_approx(value, fraction, math.ceil(4 / rank_error))
+    sketched = _sketch_columns(rows, columns, sketch, merge)
+    return sketched.select("column_name", as_rows(map(estimate, percents)))
 
 
 def distinct_estimates(rows: DataFrame) -> DataFrame:
     """Per column: the exact ``value_count`` and a ``distinct_estimate`` that never exceeds it."""
 
-    def sketch(place: int, name: str) -> Column:
-        value = named(name)
+    def sketch(value: Column) -> Column:
         # The sketch takes few types and skips empty text; a hash has neither problem.
         hashed = F.when(value.isNotNull(), F.xxhash64(value))
-        registers = F.hll_sketch_agg(hashed, _DISTINCT_REGISTER_BITS)
-        return F.struct(F.count(value).alias("size"), registers.alias("sketch")).alias(f"_{place}")
-
-    def estimate(place: int, name: str) -> dict[str, object]:
-        size = or_zero(F.sum(f"_{place}.size"))
-        distinct = F.least(F.hll_sketch_estimate(F.hll_union_agg(f"_{place}.sketch")), size)
-        return {"column_name": name, "value_count": size, "distinct_estimate": distinct}
+        return F.hll_sketch_agg(hashed, _DISTINCT_REGISTER_BITS)
 
-    columns = list(enumerate(rows.columns))
-    lanes = rows.groupBy(F.spark_partition_id() % MERGE_LANES).agg(*starmap(sketch, columns))
-    return lanes.select(as_rows(starmap(estimate, columns)))
+    sketched = _sketch_columns(rows, rows.columns, sketch, F.hll_union_agg)
+    distinct = F.least(F.hll_sketch_estimate("sketch"), "value_count").alias("distinct_estimate")
+    return sketched.select("column_name", "value_count", distinct)
 
 
 def heavy_values(rows: DataFrame, min_share: float, error: float) -> DataFrame:
@@ -97,3 +83,28 @@ def heavy_values(rows: DataFrame, min_share: float, error: float) -> DataFrame:
     listed = frequent_values(values, counters, most_listed, ["column_name"])
     heavy = listed.where(F.col("count_estimate") >= threshold * F.col("value_count"))
     return heavy.select("column_name", "key_value", "value_count", "count_estimate")
+
+
+def _sketch_columns(
+    rows: DataFrame,
+    columns: Sequence[str],
+    sketch: Callable[[Column], Column],
+    merge: Callable[[Column], Column],
+) -> DataFrame:
+    """Per ``column_name``, its ``value_count`` and its ``sketch``, merged in two steps."""
+    parts = [
+        F.struct(F.count(named(name)).alias("size"), sketch(named(name)).alias("sketch"))
+        for name in columns
+    ]
+    lanes = rows.groupBy(F.spark_partition_id() % MERGE_LANES).agg(
+        *[part.alias(f"_{place}") for place, part in enumerate(parts)]
+    )
+    merged = (
+        {
+            "column_name": name,
+            "value_count": or_zero(F.sum(f"_{place}.size")),
+            "sketch": merge(F.col(f"_{place}.sketch")),
+        }
+        for place, name in enumerate(columns)
+    )
+    return lanes.select(as_rows(merged))

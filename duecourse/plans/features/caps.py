@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from duecourse.functions.amounts import clip_at, or_zero
 from duecourse.operators.quantiles import exact_quantiles
 from duecourse.operators.reshape import as_rows
-from duecourse.operators.sketches import approximate_quantile
+from duecourse.operators.sketches import quantile_estimates
 from duecourse.plans.cleaning.tables import clean_order_items
 from duecourse.sources.workspace import materialize
 
@@ -95,8 +95,9 @@ def price_caps(spark: SparkSession, source: str) -> DataFrame:
 def approx_price_caps(spark: SparkSession, source: str) -> DataFrame:
     """Both caps estimated from a sketch, each with the exact number of items it would clip."""
     amounts = materialize(clean_order_items(spark, source).select(*AMOUNTS))
-    sketches = [approximate_quantile(F.col(name), CAP_QUANTILE, CAP_RANK_ERROR) for name in AMOUNTS]
-    estimates = Caps(*amounts.agg(*sketches).first())
+    sketched = quantile_estimates(amounts, [round(100 * CAP_QUANTILE)], CAP_RANK_ERROR)
+    by_column = dict(sketched.select("column_name", F.col("estimate").cast(CAP_TYPE)).collect())
+    estimates = Caps(*map(by_column.get, AMOUNTS))
     return amounts.select(
         as_rows(
             {
