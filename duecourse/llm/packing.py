@@ -144,27 +144,31 @@ def plan_pool(
     """Place documents of the given lengths into the fewest sequences that can hold them.
 
     A document first fills whole sequences. What remains of it is cut again only if no sequence has
-    room for it, and then goes to the emptiest ones.
+    room for it: then it fills the emptiest one, and the rest waits for its turn among the shorter.
     """
     rests = []
     for doc_id, total in sorted(lengths.items()):
         for start in range(0, total - capacity + 1, capacity):
             yield Piece(doc_id, start, capacity, total, first_id, 0)
             first_id += 1
-        rests.append((total % capacity, doc_id, total))
-    needed = -(-sum(rest for rest, _, _ in rests) // capacity)
+        rests.append((-(total % capacity), doc_id, total))
+    needed = -(sum(negated for negated, _, _ in rests) // capacity)
     sequences = _OpenSequences(range(first_id, first_id + needed), capacity)
-    for rest, doc_id, total in sorted(rests, key=lambda entry: -entry[0]):
-        while rest:
-            spent, sequence_id, room = sequences.take(rest)
-            length = min(rest, room)
-            yield Piece(doc_id, total - rest, length, total, sequence_id, capacity - room)
-            sequences.put_back(spent + cost(length), sequence_id, room - length)
-            rest -= length
+    heapq.heapify(rests)
+    while rests and (rest := -rests[0][0]):
+        _, doc_id, total = rests[0]
+        spent, sequence_id, room = sequences.take(rest)
+        length = min(rest, room)
+        yield Piece(doc_id, total - rest, length, total, sequence_id, capacity - room)
+        sequences.put_back(spent + cost(length), sequence_id, room - length)
+        heapq.heapreplace(rests, (length - rest, doc_id, total))
 
 
 class _OpenSequences:
-    """Sequences by cost. Those too full for the current length wait aside until lengths fall."""
+    """Sequences by cost. Those too full for the current length wait aside until lengths fall.
+
+    Lengths must never rise, so that a sequence changes heaps only when it receives a piece.
+    """
 
     def __init__(self, ids: range, capacity: int):
         self._by_cost = [(0, sequence_id, capacity) for sequence_id in ids]
@@ -174,12 +178,7 @@ class _OpenSequences:
         """Cost, id and room of the cheapest sequence that fits ``length``, or else the emptiest."""
         while self._by_room and -self._by_room[0][0] >= length:
             heapq.heappush(self._by_cost, heapq.heappop(self._by_room)[1])
-        while self._by_cost:
-            _, _, room = sequence = heapq.heappop(self._by_cost)
-            if room >= length:
-                return sequence
-            heapq.heappush(self._by_room, (-room, sequence))
-        return heapq.heappop(self._by_room)[1]
+        return heapq.heappop(self._by_cost) if self._by_cost else heapq.heappop(self._by_room)[1]
 
     def put_back(self, spent: int, sequence_id: int, room: int) -> None:
         if room:

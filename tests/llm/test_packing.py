@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -40,6 +41,13 @@ def test_a_pool_takes_the_fewest_sequences(lengths):
     assert max(filled.values(), default=0) <= 16 and len(filled) == -(-sum(lengths.values()) // 16)
 
 
+def test_a_pool_with_many_cuts_is_planned_in_a_few_steps_per_piece(monkeypatch):
+    pops, pop = count(), heapq.heappop
+    monkeypatch.setattr(heapq, "heappop", lambda heap: (next(pops), pop(heap))[1])
+    pieces = list(plan_pool({doc_id: 1100 + doc_id % 200 for doc_id in range(2000)}, 2048, COST))
+    assert 2000 < len(pieces) and next(pops) <= 2 * len(pieces)
+
+
 def test_the_longest_goes_first_to_the_cheapest_sequence_with_room():
     pieces = plan_pool({1: 2, 2: 6, 3: 4, 4: 4, 5: 3}, 10, AttentionCost(linear=0))
     # Two pieces of 4 cost 32, less than one of 6. The 3 no longer fits beside them, but the 2 does.
