@@ -1,17 +1,19 @@
 """Tokenizing whole batches of text while encoding each distinct word only once.
 
-Texts are cut before white space that follows a visible character. A tokenizer that splits on white
-space never joins across such a cut, so a text's ids are those of its chunks, end to end. Arrow
-finds the distinct chunks and spreads their ids back out; Python sees only the distinct ones.
+Texts are cut where a word meets white space or a punctuation mark. A tokenizer that splits there
+too never joins across such a cut, so a text's ids are those of its chunks, end to end. Arrow finds
+the distinct chunks and spreads their ids back out; Python sees only the distinct ones.
 """
 
 from __future__ import annotations
 
 import os
 from array import array
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -30,7 +32,9 @@ CACHE_BYTES = 96 << 20
 CACHE_ENTRY_OVERHEAD = 120
 MAX_DEFINITION_BYTES = 64 << 20
 _CHUNKS_PER_CALL = 4096
-_PROBE = "It's  a test,\n\n of 12 345\tchunks.\r\nÉté   New York \n"
+_WORDS_PER_SENTENCE = 100
+_MARKS = b".,;:!?"
+_PROBE = "It's  a test,\n\n of 12 345\tchunks.\r\nÉté   New York; e.g.: yes?! \n"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -74,21 +78,41 @@ class ChunkEncoder:
 
     def _look_up(self, chunks: list[bytes]) -> list[bytes]:
         if self._bytes > CACHE_BYTES:
-            self._known, self._bytes = {}, 0
+            # The chunks that were met first are the likeliest to be met again.
+            self._known = dict(islice(self._known.items(), len(self._known) // 2))
+            self._bytes = _cached_bytes(self._known.items())
         found = list(map(self._known.get, chunks))
         for new in in_lists((at for at, ids in enumerate(found) if ids is None), _CHUNKS_PER_CALL):
             for at, ids in zip(new, self._encode([chunks[at].decode() for at in new])):
                 found[at] = self._known[chunks[at]] = array("i", ids).tobytes()
-                self._bytes += len(chunks[at]) + len(found[at]) + CACHE_ENTRY_OVERHEAD
+            self._bytes += _cached_bytes((chunks[at], found[at]) for at in new)
         return found
 
 
+def _cached_bytes(entries: Iterable[tuple[bytes, bytes]]) -> int:
+    return sum(len(chunk) + len(ids) + CACHE_ENTRY_OVERHEAD for chunk, ids in entries)
+
+
 def library_encoder(definition: str) -> Encode:
     """Encoding by the ``tokenizers`` library, without added special tokens, padding or cuts."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda texts: [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    encode = partial(tokenizer.encode, add_special_tokens=False)
+
+    def encode_all(texts: list[str]) -> list[list[int]]:
+        # A call costs as much as a word, so plain words are encoded as sentences and cut apart.
+        found = {}
+        plain = (text for text in texts if text.startswith(" ") and text[1:].isalpha())
+        for words in in_lists(plain, _WORDS_PER_SENTENCE):
+            sentence = encode("".join(words))
+            ids, owners = sentence.ids, sentence.word_ids
+            if owners[-1:] == [len(words) - 1]:
+                bounds = [bisect_left(owners, word) for word in range(len(words) + 1)]
+                found.update(zip(words, (ids[start:end] for start, end in pairwise(bounds))))
+        return [found.get(text) or encode(text).ids for text in texts]
+
+    return encode_all
 
 
 @dataclass(frozen=True)
@@ -100,7 +124,7 @@ class SharedTokenizer:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SharedTokenizer:
-        """Read a ``tokenizers`` JSON file. Refuse one whose tokens reach across white space."""
+        """Read a ``tokenizers`` JSON file. Refuse one whose tokens reach across chunks."""
         if os.path.getsize(path) > MAX_DEFINITION_BYTES:
             raise ValueError(f"{path} is too large for a tokenizer file")
         definition = Path(path).read_text(encoding="utf-8")
@@ -123,18 +147,22 @@ def _chunk_encoder(encoder: Callable[[str], Encode], definition: str) -> ChunkEn
 
 @lru_cache(maxsize=4)
 def _checked_size(definition: str) -> int:
-    encode = library_encoder(definition)
-    if [ChunkEncoder(encode)(pa.array([_PROBE])).ids.tolist()] != encode([_PROBE]):
-        raise ValueError("The tokenizer must start a new token at white space that follows a word")
-    return max(Tokenizer.from_str(definition).get_vocab().values()) + 1
+    tokenizer, encode = Tokenizer.from_str(definition), library_encoder(definition)
+    probe = " ".join([_PROBE, *map(str, tokenizer.get_added_tokens_decoder().values()), "end"])
+    if [ChunkEncoder(encode)(pa.array([probe])).ids.tolist()] != encode([probe]):
+        raise ValueError("The tokenizer must end a token where a word meets a space or a mark")
+    return max(tokenizer.get_vocab().values()) + 1
 
 
 def _chunk_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and each space or line feed that follows a visible character."""
+    """Text bounds, spaces and line feeds after visible characters, and marks after letters."""
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)
     # Beyond ASCII, white space has two bytes that start with C2 or three that start with E1 to E3.
     cut[2:-1] &= data[:-2] != 0xC2
     cut[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    marks = np.flatnonzero(np.logical_or.reduce([data[1:] == mark for mark in _MARKS]))
+    lower_case = data[marks] | 0x20
+    cut[1 + marks[(lower_case >= ord("a")) & (lower_case <= ord("z"))]] = True
     cut[offsets] = True
     return np.flatnonzero(cut)

@@ -26,7 +26,7 @@ TRICKY_PARTS = [*" \n\t\r\xa0\x85\x1f 　'sa1é.Σ日", "'ll", "<|endoftext|>"
 @cache
 def encoders(name: str, encoder) -> tuple:
     definition = Path(tokenizer_path(name)).read_text(encoding="utf-8")
-    return ChunkEncoder(encoder(definition)), library_encoder(definition)
+    return ChunkEncoder(encoder(definition)), Tokenizer.from_str(definition)
 
 
 @pytest.mark.parametrize(
@@ -37,7 +37,14 @@ def encoders(name: str, encoder) -> tuple:
 @given(st.lists(st.sampled_from(TRICKY_PARTS) | st.text(max_size=3)).map("".join))
 def test_chunks_encode_as_the_whole_text_does(name, encoder, text):
     by_chunks, whole = encoders(name, encoder)
-    assert [by_chunks(pa.array([text])).ids.tolist()] == whole([text])
+    assert by_chunks(pa.array([text])).ids.tolist() == whole.encode(text).ids
+
+
+def test_a_full_cache_forgets_chunks_without_changing_any_id(monkeypatch):
+    monkeypatch.setattr("duecourse.llm.tokenizing.CACHE_BYTES", 1000)
+    by_chunks, whole = encoders(queries.BYTE_TOKENIZER, library_encoder)
+    for text in [prose(seed, 200, 300) for seed in range(5)]:
+        assert by_chunks(pa.array([text])).ids.tolist() == whole.encode(text).ids
 
 
 def test_the_lowest_rank_merges_first_and_the_leftmost_among_equals():
