@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecourse.functions.times import elapsed_days
-from duecourse.operators.sketches import approximate_quantile
+from duecourse.operators.quantiles import exact_quantiles
 from duecourse.plans.cleaning.tables import CleanTables
 from duecourse.plans.features.training import (
     TRAINING_CUTOFF,
@@ -22,7 +22,6 @@ from duecourse.plans.orders import DELIVERED, PURCHASED
 from duecourse.sources.workspace import materialize
 
 COVERAGE = 0.9
-_MARGIN_RANK_ERROR = 0.0005
 
 
 def suggest_delivery_days(training: DataFrame, orders: DataFrame) -> DataFrame:
@@ -40,9 +39,9 @@ def suggest_delivery_days(training: DataFrame, orders: DataFrame) -> DataFrame:
         labelCol="target", regParam=1 / size, standardization=False, solver="normal"
     )
     model = fit_model(training, learner)
-    shortfall = F.col("target") - F.col("prediction")
-    margin = approximate_quantile(shortfall, COVERAGE, _MARGIN_RANK_ERROR)
-    cautious = F.col("prediction") + apply_model(model, training).agg(margin).first()[0]
+    errors = apply_model(model, training).selectExpr("target - prediction AS error")
+    margin = exact_quantiles(errors, ["error"], margin=COVERAGE).first().margin
+    cautious = F.col("prediction") + margin
     within_experience = F.least(F.greatest(cautious, F.lit(lowest)), F.lit(highest))
     suggestion = F.sinh(within_experience).alias("suggested_days")
     return apply_model(model, orders).select(*orders.columns, suggestion)
