@@ -29,7 +29,7 @@ from duecourse.llm.tasks import (
     flat_bytes,
     map_batches,
 )
-from duecourse.llm.tokenizing import Encode, SharedTokenizer
+from duecourse.llm.tokenizing import Encode, SharedTokenizer, pack_ids
 
 Ranks = dict[tuple[str, str], int]
 
@@ -99,7 +99,7 @@ def rank_array_encoder(definition: str) -> Encode:
                 merge = merge_by_scan if len(word) <= SHORT_WORD_BYTES else merge_by_heap
                 yield from map(vocabulary.__getitem__, merge(word, ranks))
 
-    return lambda texts: [list(ids_of(text)) for text in texts]
+    return lambda texts: [pack_ids(ids_of(text)) for text in texts]
 
 
 def merge_by_scan(word: str, ranks: Ranks) -> list[str]:

@@ -10,10 +10,11 @@ from __future__ import annotations
 import os
 from array import array
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import lru_cache, partial, reduce
 from itertools import islice, pairwise
+from operator import or_
 from pathlib import Path
 
 import numpy as np
@@ -24,13 +25,14 @@ from tokenizers import Tokenizer
 
 from duecourse.llm.tasks import Batches, binary_array, flat_bytes, in_lists, text_slices
 
-#: Takes texts and gives the ids of each.
-Encode = Callable[[list[str]], Iterable[Sequence[int]]]
+#: Takes texts and gives the ids of each, as :func:`pack_ids` does.
+Encode = Callable[[list[str]], list[bytes]]
 
 SLICE_BYTES = 4 << 20
 CACHE_BYTES = 96 << 20
 CACHE_ENTRY_OVERHEAD = 120
 MAX_DEFINITION_BYTES = 64 << 20
+_BYTES_PER_STRETCH = 1 << 16
 _CHUNKS_PER_CALL = 4096
 _WORDS_PER_SENTENCE = 100
 _MARKS = b".,;:!?"
@@ -71,26 +73,35 @@ class ChunkEncoder:
         data, offsets = flat_bytes(texts)
         cuts = _chunk_bounds(data, offsets)
         chunks = binary_array(data, cuts).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
+        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
         encoded = pa.array(self._look_up(distinct), pa.large_binary())
         ids, starts = flat_bytes(encoded.take(chunks.indices))
         return Tokens(ids.view(np.int32), starts[np.searchsorted(cuts, offsets)] // 4)
 
-    def _look_up(self, chunks: list[bytes]) -> list[bytes]:
+    def _look_up(self, chunks: np.ndarray) -> np.ndarray:
         if self._bytes > CACHE_BYTES:
             # The chunks that were met first are the likeliest to be met again.
             self._known = dict(islice(self._known.items(), len(self._known) // 2))
-            self._bytes = _cached_bytes(self._known.items())
-        found = list(map(self._known.get, chunks))
-        for new in in_lists((at for at, ids in enumerate(found) if ids is None), _CHUNKS_PER_CALL):
-            for at, ids in zip(new, self._encode([chunks[at].decode() for at in new])):
-                found[at] = self._known[chunks[at]] = array("i", ids).tobytes()
-            self._bytes += _cached_bytes((chunks[at], found[at]) for at in new)
+            self._bytes = _cached_bytes(self._known, self._known.values())
+        found = np.fromiter(map(self._known.get, chunks), object, len(chunks))
+        missing = np.flatnonzero(np.equal(found, None))
+        for start in range(0, len(missing), _CHUNKS_PER_CALL):
+            places = missing[start : start + _CHUNKS_PER_CALL]
+            new = chunks[places].tolist()
+            encoded = self._encode(list(map(bytes.decode, new)))
+            found[places] = np.fromiter(encoded, object, len(new))
+            self._known.update(zip(new, encoded))
+            self._bytes += _cached_bytes(new, encoded)
         return found
 
 
-def _cached_bytes(entries: Iterable[tuple[bytes, bytes]]) -> int:
-    return sum(len(chunk) + len(ids) + CACHE_ENTRY_OVERHEAD for chunk, ids in entries)
+def pack_ids(ids: Iterable[int]) -> bytes:
+    """Ids as 32-bit integers, end to end."""
+    return array("i", ids).tobytes()
+
+
+def _cached_bytes(chunks: Collection[bytes], encoded: Iterable[bytes]) -> int:
+    return sum(map(len, chunks)) + sum(map(len, encoded)) + CACHE_ENTRY_OVERHEAD * len(chunks)
 
 
 def library_encoder(definition: str) -> Encode:
@@ -99,18 +110,21 @@ def library_encoder(definition: str) -> Encode:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     encode = partial(tokenizer.encode, add_special_tokens=False)
+    # How many pieces the tokenizer splits a word into, together with the white space before it.
+    pieces = {lead: len(set(encode(lead + "a").word_ids)) for lead in " \n"}
 
-    def encode_all(texts: list[str]) -> list[list[int]]:
+    def encode_all(texts: list[str]) -> list[bytes]:
         # A call costs as much as a word, so plain words are encoded as sentences and cut apart.
         found = {}
-        plain = (text for text in texts if text.startswith(" ") and text[1:].isalpha())
-        for words in in_lists(plain, _WORDS_PER_SENTENCE):
-            sentence = encode("".join(words))
-            ids, owners = sentence.ids, sentence.word_ids
-            if owners[-1:] == [len(words) - 1]:
-                bounds = [bisect_left(owners, word) for word in range(len(words) + 1)]
-                found.update(zip(words, (ids[start:end] for start, end in pairwise(bounds))))
-        return [found.get(text) or encode(text).ids for text in texts]
+        plain = [text for text in texts if text[1:].isalpha()]
+        for lead, step in pieces.items():
+            for words in in_lists([text for text in plain if text[0] == lead], _WORDS_PER_SENTENCE):
+                sentence = encode("".join(words))
+                ids, owners = pack_ids(sentence.ids), sentence.word_ids
+                if owners[-1:] == [step * len(words) - 1]:
+                    bounds = [4 * bisect_left(owners, step * n) for n in range(len(words) + 1)]
+                    found.update(zip(words, [ids[start:end] for start, end in pairwise(bounds)]))
+        return [found.get(text) or pack_ids(encode(text).ids) for text in texts]
 
     return encode_all
 
@@ -149,7 +163,7 @@ def _chunk_encoder(encoder: Callable[[str], Encode], definition: str) -> ChunkEn
 def _checked_size(definition: str) -> int:
     tokenizer, encode = Tokenizer.from_str(definition), library_encoder(definition)
     probe = " ".join([_PROBE, *map(str, tokenizer.get_added_tokens_decoder().values()), "end"])
-    if [ChunkEncoder(encode)(pa.array([probe])).ids.tolist()] != encode([probe]):
+    if [ChunkEncoder(encode)(pa.array([probe])).ids.tobytes()] != encode([probe]):
         raise ValueError("The tokenizer must end a token where a word meets a space or a mark")
     return max(tokenizer.get_vocab().values()) + 1
 
@@ -157,12 +171,16 @@ def _checked_size(definition: str) -> int:
 def _chunk_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Text bounds, spaces and line feeds after visible characters, and marks after letters."""
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)
-    # Beyond ASCII, white space has two bytes that start with C2 or three that start with E1 to E3.
-    cut[2:-1] &= data[:-2] != 0xC2
-    cut[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
-    marks = np.flatnonzero(np.logical_or.reduce([data[1:] == mark for mark in _MARKS]))
-    lower_case = data[marks] | 0x20
-    cut[1 + marks[(lower_case >= ord("a")) & (lower_case <= ord("z"))]] = True
+    # Short stretches keep the many passes below within the processor's cache.
+    for start in range(3, len(data), _BYTES_PER_STRETCH):
+        end = min(start + _BYTES_PER_STRETCH, len(data))
+        here, last, second, third = (data[start - back : end - back] for back in range(4))
+        # Beyond ASCII, white space is two bytes from C2 or three from E1, E2 or E3.
+        visible = (last > 0x20) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
+        # C3 starts the accented Latin letters, and the signs for times and divided by.
+        folded = last | 0x20
+        letter = ((folded >= 0x61) & (folded <= 0x7A)) | ((second == 0xC3) & (folded != 0xB7))
+        mark = reduce(or_, (here == mark for mark in _MARKS))
+        cut[start:end] = (((here == 0x20) | (here == 0x0A)) & visible) | (mark & letter)
     cut[offsets] = True
     return np.flatnonzero(cut)
