@@ -35,6 +35,7 @@ Ranks = dict[tuple[str, str], int]
 
 #: Scanning is quadratic, so a word of more bytes takes its merges from a heap, in the same order.
 SHORT_WORD_BYTES = 256
+_DECODED_SCHEMA = "doc_id long, ids array<int>, text string"
 _NO_MERGE = 1 << 30
 _IDS_PER_SLICE = 1 << 20
 # Bytes that stand for themselves in a byte-level vocabulary; the others count up from U+0100.
@@ -73,7 +74,20 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     ids = F.coalesce("ids", F.array()).cast("array<int>").alias("ids")
     lists = encoded.select(F.col("doc_id").cast("long"), ids)
-    return map_batches(lists, decode, "doc_id long, ids array<int>, text string")
+    return map_batches(lists, decode, _DECODED_SCHEMA)
+
+
+def encode_and_decode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
+    """:func:`decode_documents` of :func:`encode_documents`, in one Python worker instead of two."""
+    tokenizer = SharedTokenizer.load(documents.sparkSession, tokenizer_file)
+
+    def there_and_back(batches: Batches) -> Iterator[Columns]:
+        spellings = _spellings(tokenizer.definition.value)
+        for batch, tokens in tokenizer.encode(batches, rank_array_encoder):
+            lists = tokens.as_lists()
+            yield batch["doc_id"], lists, _spell(lists, spellings)
+
+    return map_batches(id_and_text(documents), there_and_back, _DECODED_SCHEMA)
 
 
 def rank_array_encoder(definition: str) -> Encode:

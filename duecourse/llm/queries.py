@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duecourse.llm.bpe import decode_documents, encode_documents
+from duecourse.llm.bpe import encode_and_decode
 from duecourse.llm.capture_index import build_index
 from duecourse.llm.chat_template import ChatTemplate
 from duecourse.llm.corpus import read_table
@@ -53,8 +53,7 @@ WINDOW ranked AS (PARTITION BY content ORDER BY code_points DESC, doc_id)
 def bpe_round_trip(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document: its token count, and digests of its ids and its text."""
     file = tokenizer_path(BYTE_TOKENIZER, tokenizers)
-    encoded = encode_documents(read_table(spark, source, "documents"), file)
-    return decode_documents(encoded, file).select(
+    return encode_and_decode(read_table(spark, source, "documents"), file).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -64,6 +64,7 @@ def test_every_row_is_encoded_and_comes_back(spark):
     decoded = bpe.decode_documents(bpe.encode_documents(documents(spark, rows), FILE), FILE)
     expected = [(doc_id, LIBRARY.encode(text or "").ids, text or "") for doc_id, text in rows]
     assert_same_rows(decoded.collect(), expected)
+    assert_same_rows(bpe.encode_and_decode(documents(spark, rows), FILE).collect(), expected)
 
 
 def test_ids_that_spell_no_text(spark):
