@@ -14,14 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 from duecourse.llm.minhash import LABEL_DIGITS
-from duecourse.llm.tasks import (
-    Columns,
-    bounded_ranges,
-    flat_bytes,
-    group_bounds,
-    offsets_of,
-    spread_ranges,
-)
+from duecourse.llm.tasks import Columns, bounded_ranges, group_bounds, offsets_of, spread_ranges
 
 #: The columns that name a subtree, and one of its tiles. A seat is a document in a tile, in its
 #: ``low`` or ``high`` block. Documents of one ``clique`` are known to be linked already.
@@ -58,15 +51,16 @@ def candidate_depths(seats: pa.Table, floor: int, threshold: Fraction) -> Column
     return *seats.select(SEAT).filter(masks > 0).to_pydict().values(), masks[masks > 0]
 
 
-def verify(seats: pa.Table, floor: int, threshold: Fraction, wanted: range) -> Columns:
-    """Compare the shingles of the candidates whose deepest match is among the wanted depths.
+def verify(
+    seats: pa.Table, sets: list[np.ndarray], floor: int, threshold: Fraction, wanted: range
+) -> Columns:
+    """Compare the shingle sets of the candidates whose deepest match is among the wanted depths.
 
     Gives each linked seat's document, one document that stands for all it is connected to here,
     the number of documents it is linked to, copies included, and its weakest link's similarity.
     """
-    data, offsets = flat_bytes(seats["shingles"].combine_chunks())
-    shingles, sizes = data.view(np.uint64), np.diff(offsets) // 8
-    doc_ids, copies = seats["doc_id"].to_numpy(), seats["copies"].to_numpy()
+    doc_ids, copies, sizes = (seats[name].to_numpy() for name in ("doc_id", "copies", "size"))
+    shingles, offsets = np.concatenate(sets), offsets_of(sizes)
     tile_bounds = group_bounds(seats, TILE)
     roots, links, weakest = np.arange(len(seats)), np.zeros_like(sizes), np.ones(len(seats))
     for left, right, depths in _candidates(seats, floor, threshold):
@@ -75,7 +69,7 @@ def verify(seats: pa.Table, floor: int, threshold: Fraction, wanted: range) -> C
         common = np.zeros(len(left), np.int64)
         bounds = np.unique(np.searchsorted(left, tile_bounds))
         for tile in map(slice, bounds, bounds[1:]):
-            common[tile] = _overlaps(shingles, offsets // 8, left[tile], right[tile])
+            common[tile] = _overlaps(shingles, offsets, left[tile], right[tile])
         union = sizes[left] + sizes[right] - common
         similar = common * threshold.denominator >= union * threshold.numerator
         left, right, similarity = left[similar], right[similar], (common / union)[similar]

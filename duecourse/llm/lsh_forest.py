@@ -114,9 +114,9 @@ def join_similar(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
         members = materialize_step(spark, _fork_members, leaves, forest)
         cliques = materialize_step(spark, _find_cliques, members, texts, forest)
         seats = materialize_step(spark, _seat_candidates, leaves, members, cliques, forest)
-        shingled = materialize_step(spark, _with_shingles, leaves, seats, texts, forest)
+        seated = materialize_step(spark, _with_texts, leaves, seats, texts)
         certain = cliques.withColumnRenamed("clique", "partner")
-        links = union_all([certain, _descend(seats, shingled, forest)])
+        links = union_all([certain, _descend(seats, seated, forest)])
         degrees = links.groupBy("doc_id").agg(F.sum("links").alias("links"))
         roots = connected_components(links.select("doc_id", "partner")).toDF("doc_id", "root")
         classes = leaves.join(degrees, "doc_id", "left").join(roots, "doc_id", "left").select(
@@ -233,41 +233,35 @@ def _seat_candidates(
     return map_batches(_by_tile(seats, label), walk, f"{_SEAT_SCHEMA}, depths int")
 
 
-def _with_shingles(
-    leaves: DataFrame, seats: DataFrame, texts: DataFrame, forest: Forest
-) -> DataFrame:
-    """The leaves that have a candidate, with their shingles, which are too many to keep for all."""
-
-    def shingle(batches: Batches) -> Iterator[Columns]:
-        for batch in text_slices(batches, _SLICE_BYTES):
-            sets = shingle_sets(batch["text"], forest.shingle_words)
-            yield *batch.columns[:-1], [shingles.tobytes() for shingles in sets]
-
-    seated = join_sparse(texts, join_sparse(leaves, seats.select("doc_id").distinct()))
-    layout = "doc_id long, size long, copies long, labels array<long>, shingles binary"
-    return map_batches(seated.select("doc_id", "size", "copies", "labels", "text"), shingle, layout)
+def _with_texts(leaves: DataFrame, seats: DataFrame, texts: DataFrame) -> DataFrame:
+    """The leaves that have a candidate, with their texts: half the bytes of their shingles."""
+    seated = join_sparse(leaves.drop("set_id"), seats.select("doc_id").distinct())
+    return join_sparse(texts, seated)
 
 
 def _descend(seats: DataFrame, leaves: DataFrame, forest: Forest) -> DataFrame:
     """Verify the candidates under ever shorter prefixes, until the recall is high enough."""
-    rounds, searched, depth = [], LABEL_DIGITS + 1, LABEL_DIGITS
+    found, searched, depth = [], LABEL_DIGITS + 1, LABEL_DIGITS
     while depth < searched:
-        rounds.append(materialize(_verified(seats, leaves, forest, range(depth, searched))))
+        found.append(materialize(_verified(seats, leaves, forest, range(depth, searched))))
         similarity = F.greatest(F.floor(F.col("weakest") * 100) / 100, F.lit(forest.threshold))
-        weakest = union_all(rounds).groupBy("doc_id").agg(F.min("weakest").alias("weakest"))
+        weakest = union_all(found).groupBy("doc_id").agg(F.min("weakest").alias("weakest"))
         histogram = dict(weakest.groupBy(similarity).count().collect())
         searched, depth = depth, forest.depth_needed(histogram, depth)
-    return union_all(rounds)
+    return union_all(found)
 
 
 def _verified(seats: DataFrame, leaves: DataFrame, forest: Forest, depths: range) -> DataFrame:
     def compare(batches: Batches) -> Iterator[Columns]:
-        for tiles in whole_groups(batches, TILE):
-            yield verify(tiles, forest.floor, forest.exact_threshold, depths)
+        for tiles in whole_groups(text_slices(batches, 8 * _SLICE_BYTES), TILE):
+            sets = []
+            for part in text_slices(tiles.to_batches(), _SLICE_BYTES):
+                sets += shingle_sets(part["text"], forest.shingle_words)
+            yield verify(tiles, sets, forest.floor, forest.exact_threshold, depths)
 
     active = seats.where(F.col("depths").bitwiseAND(sum(1 << depth for depth in depths)) != 0)
     layout = "doc_id long, partner long, links long, weakest double"
-    return map_batches(_by_tile(active.join(leaves, "doc_id")), compare, layout)
+    return map_batches(_by_tile(join_sparse(leaves, active)), compare, layout)
 
 
 def _by_tile(seats: DataFrame, *order: Column) -> DataFrame:
