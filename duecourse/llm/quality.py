@@ -29,7 +29,7 @@ MIN_SCORE = math.log(2 / 3)
 SYMBOLS = "#*$%&|<>"
 _CONTROL_SPACES = "\t\n\v\f\r"
 _VISIBLE = r"[^\x20\x09-\x0D]"
-_TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\x20\x09-\x0D]+"
+_TOKEN = r"\p{javaLetterOrDigit}++|[^\s\p{javaLetterOrDigit}]++"
 # A window's hash and position share one long: the position takes the low 31 bits.
 _POSITION_MASK = (1 << 31) - 1
 
@@ -44,15 +44,16 @@ class LikelihoodRatio:
         """The mean weight of a text's n-grams, summed in their order; 0 if it has none."""
         weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
 
-        def mean_weight(grams: Column) -> Column:
-            total = F.aggregate(
-                grams,
-                F.lit(0.0),
-                lambda partial, gram: partial + weights[_bucket(gram, len(self.weights))],
-            )
-            return total / F.greatest(F.size(grams), F.lit(1))
+        def total(grams: Column) -> Column:
+            size = len(self.weights)
+            return F.aggregate(grams, F.lit(0.0), lambda so_far, it: so_far + weights[it % size])
 
-        return let(_ngram_hashes(text), mean_weight)
+        def mean_weight(tokens: Column) -> Column:
+            seconds = F.slice(tokens, 2, F.size(tokens))
+            pairs = F.transform(seconds, lambda token, at: _pair(tokens[at], token))
+            return (total(tokens) + total(pairs)) / F.greatest(2 * F.size(tokens) - 1, F.lit(1))
+
+        return let(_token_hashes(text), mean_weight)
 
 
 def fit_likelihood_ratio(
@@ -73,9 +74,15 @@ def fit_likelihood_ratio(
     marked = id_and_text(documents).join(
         F.broadcast(sample.withColumn("trusted", F.lit(True))), "doc_id", "left"
     )
-    grams = marked.select("trusted", F.explode(_ngram_hashes(F.col("text"))).alias("gram"))
+    # For an inner explode, Catalyst would tokenize twice more just to filter out the empty texts.
+    tokens = marked.select("trusted", _token_hashes(F.col("text")).alias("tokens")).select(
+        "*", F.posexplode_outer("tokens").alias("at", "token")
+    )
+    pair = _pair(F.get("tokens", F.col("at") - 1), F.col("token"))
+    grams = tokens.select("trusted", F.stack(F.lit(2), "token", pair).alias("gram"))
     counts = (
-        grams.groupBy(_bucket(F.col("gram"), buckets).alias("bucket"))
+        grams.where(F.col("gram").isNotNull())
+        .groupBy((F.col("gram") % buckets).alias("bucket"))
         .agg(F.count("*").alias("raw"), F.count("trusted").alias("target"))
         .collect()
     )
@@ -94,7 +101,8 @@ def judge_documents(
 
     The base rules fail a text of under 50 words, or with over half of them in repeated windows.
     Any other text is kept if it scores ``min_score`` or more. Null and empty texts have zero
-    counts and fail. Every row gets a row, also if it is repeated or has no id.
+    counts and fail, and long texts are judged whole. Every row gets a row, also if it is repeated
+    or has no id.
     """
     judged = _verdict(or_empty("text"), model, min_score)
     return documents.select("doc_id", F.inline(F.array(judged)))
@@ -166,7 +174,7 @@ def _repeated_words(words: Column) -> Column:
         F.sequence(F.lit(0), F.size(words) - 3),
         lambda start: F.xxhash64(*window(start)).bitwiseAND(~_POSITION_MASK).bitwiseOR(start),
     )
-    suspects = _with_twin(keys, lambda one, other: one.bitwiseXOR(other).between(0, _POSITION_MASK))
+    suspects = _with_twin(keys, lambda key, greater: greater <= key.bitwiseOR(_POSITION_MASK))
     repeats = _with_twin(
         F.transform(suspects, spelled), lambda one, other: one["words"] == other["words"]
     )
@@ -180,23 +188,17 @@ def _with_twin(values: Column, same: Callable[[Column, Column], Column]) -> Colu
         F.sort_array(values),
         lambda ordered: F.filter(
             ordered,
-            lambda value, at: same(value, F.get(ordered, at - 1))
+            lambda value, at: same(F.get(ordered, at - 1), value)
             | same(value, F.get(ordered, at + 1)),
         ),
     )
 
 
-def _ngram_hashes(text: Column) -> Column:
-    """The hashes of a text's tokens and token pairs. A run of punctuation is a token too."""
-
-    def with_pairs(hashes: Column) -> Column:
-        count = F.greatest(F.size(hashes) - 1, F.lit(0))
-        firsts, seconds = F.slice(hashes, 1, count), F.slice(hashes, 2, count)
-        return F.concat(hashes, F.zip_with(firsts, seconds, lambda a, b: F.xxhash64(a, b)))
-
+def _token_hashes(text: Column) -> Column:
+    """A 30-bit hash of each token. A run of punctuation is a token too."""
     tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    return let(F.transform(tokens, lambda token: F.xxhash64(token)), with_pairs)
+    return F.transform(tokens, lambda token: F.shiftrightunsigned(F.hash(token), 2))
 
 
-def _bucket(gram: Column, buckets: int) -> Column:
-    return F.pmod(gram, F.lit(buckets))
+def _pair(first: Column, second: Column) -> Column:
+    return F.shiftleft(first, 1).bitwiseXOR(second)

@@ -11,7 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from duecourse.llm.corpus import read_table
-from duecourse.llm.quality import fit_likelihood_ratio, judge_documents, keep_good_documents
+from duecourse.llm.quality import (
+    LikelihoodRatio,
+    fit_likelihood_ratio,
+    judge_documents,
+    keep_good_documents,
+)
 from duecourse.llm.queries import quality_verdicts, trusted_ids
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents, prose, with_odd_rows
@@ -42,6 +47,13 @@ def test_without_trusted_documents_the_base_rules_decide(spark):
     assert kept.columns == corpus.columns and {row.doc_id for row in kept.collect()} == {1, 2}
 
 
+def test_windows_with_equal_hashes_are_told_apart_by_their_words(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *words: F.lit(0).cast("long"))
+    texts = [prose(seed, 300, 12) for seed in range(5)]
+    judged = judge_documents(documents(spark, list(enumerate(texts))), LikelihoodRatio((0.0,)))
+    assert [row[1:7] for row in judged.sort("doc_id").collect()] == list(map(brute_force, texts))
+
+
 def test_the_score_is_the_mean_log_ratio_of_tokens_and_pairs(spark):
     corpus = documents(spark, [(1, "a b"), (2, "a !!")])
     model = fit_likelihood_ratio(corpus, corpus.where("doc_id = 1"), 1000, prior_per_bucket=0.003)
