@@ -1,30 +1,40 @@
 """Quality filtering by simple rules and a hashed n-gram likelihood ratio, in Spark SQL alone.
 
-Tokens and token pairs are hashed into a fixed number of buckets, and counted in the whole corpus
-and in its trusted documents. That gives two multinomials, as in Xie et al., "Data Selection for
+Tokens and token pairs are hashed into a table sized for the corpus, and counted in all its distinct
+texts and in the trusted ones. That gives two multinomials, as in Xie et al., "Data Selection for
 Language Models via Importance Resampling" (2023). A document's score is the mean log ratio of the
 two over its own n-grams: near 0 for text like the trusted documents, and far below for text that
 is common in the corpus but rare among them.
 
-No text is shuffled. Fitting reduces each task to one row per bucket, and scoring is a projection.
+Fitting shuffles only the texts that may have a copy, and reduces each task to one row per bucket.
+Scoring is a projection.
 """
 
 from __future__ import annotations
 
-import json
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duecourse.llm.corpus import id_and_text, let, or_empty
+from duecourse.llm.corpus import id_and_text, let, or_empty, stored_step
+from duecourse.llm.sparse_join import split_sparse
+from duecourse.sources.workspace import scratch_scope
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: A document fails if its n-grams are, on average, under two thirds as likely in trusted text.
 MIN_SCORE = math.log(2 / 3)
+#: The most buckets that a corpus is given. Their weights are broadcast: 8 MiB of doubles.
+MAX_BUCKETS = 1 << 20
+_BUCKETS_PER_GRAM = 8
+# The prior that is shared out by frequency is that of a table of at most so many buckets.
+_PRIOR_BUCKETS = 10_000
+# An n-gram that is expected up to so often in trusted text may be missing there by chance.
+_CHANCE_COUNT = 5
 
 SYMBOLS = "#*$%&|<>"
 _CONTROL_SPACES = "\t\n\v\f\r"
@@ -42,7 +52,7 @@ class LikelihoodRatio:
 
     def score(self, text: Column) -> Column:
         """The mean weight of a text's n-grams, summed in their order; 0 if it has none."""
-        weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
+        weights = _packed_literal(self.weights)
 
         def total(grams: Column) -> Column:
             size = len(self.weights)
@@ -51,7 +61,7 @@ class LikelihoodRatio:
         def mean_weight(tokens: Column) -> Column:
             seconds = F.slice(tokens, 2, F.size(tokens))
             pairs = F.transform(seconds, lambda token, at: _pair(tokens[at], token))
-            return (total(tokens) + total(pairs)) / F.greatest(2 * F.size(tokens) - 1, F.lit(1))
+            return total(F.concat(tokens, pairs)) / F.greatest(2 * F.size(tokens) - 1, F.lit(1))
 
         return let(_token_hashes(text), mean_weight)
 
@@ -59,39 +69,38 @@ class LikelihoodRatio:
 def fit_likelihood_ratio(
     documents: DataFrame,
     trusted: DataFrame,
-    buckets: int = 10_000,
+    buckets: int | None = None,
     max_trusted: int = 100_000,
     prior_per_bucket: float = 2.0,
 ) -> LikelihoodRatio:
     """Count the n-grams of all documents, and of those whose ``doc_id`` is listed in ``trusted``.
 
-    Of the trusted ids, the ``max_trusted`` with the smallest hash are used, which bounds the one
-    broadcast. The trusted counts are smoothed towards the corpus, so that without any trusted
-    document every weight is 0. Every row counts, also if it is repeated or has no id.
+    Each distinct text counts once, also if it has no id, and is trusted if any of its copies is. Of
+    the trusted ids, the ``max_trusted`` with the smallest hash are used, which bounds their
+    broadcast. Unless ``buckets`` is given, there are eight or more for each distinct n-gram, up to
+    ``MAX_BUCKETS``, so that rare junk does not vanish in the buckets of clean text.
+
+    The trusted counts are smoothed towards the corpus, so that without any trusted document every
+    weight is 0. A bucket's prior follows its share of the corpus and does not grow with the table.
+    It has a floor, so that rare n-grams, which trusted text lacks by chance, cannot fail a text.
     """
-    sample = trusted.select(F.col("doc_id").cast("long")).distinct()
-    sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
-    marked = id_and_text(documents).join(
-        F.broadcast(sample.withColumn("trusted", F.lit(True))), "doc_id", "left"
-    )
-    # For an inner explode, Catalyst would tokenize twice more just to filter out the empty texts.
-    tokens = marked.select("trusted", _token_hashes(F.col("text")).alias("tokens")).select(
-        "*", F.posexplode_outer("tokens").alias("at", "token")
+    size = buckets or MAX_BUCKETS
+    with scratch_scope():
+        texts = _distinct_texts(documents, trusted, max_trusted)
+        counts = stored_step(documents.sparkSession, _count_grams, texts, size).toArrow()
+    places = counts["bucket"].to_numpy()
+    if not buckets:
+        # A power of two divides the size that was counted in, so the counts fold without a recount.
+        size = min(size, 1 << (_BUCKETS_PER_GRAM * len(places)).bit_length())
+    raw, target = (
+        np.bincount(places % size, counts[side].to_numpy(), size) for side in ("raw", "target")
     )
-    pair = _pair(F.get("tokens", F.col("at") - 1), F.col("token"))
-    grams = tokens.select("trusted", F.stack(F.lit(2), "token", pair).alias("gram"))
-    counts = (
-        grams.where(F.col("gram").isNotNull())
-        .groupBy((F.col("gram") % buckets).alias("bucket"))
-        .agg(F.count("*").alias("raw"), F.count("trusted").alias("target"))
-        .collect()
-    )
-    raw_total, target_total = sum(row.raw for row in counts), sum(row.target for row in counts)
-    prior = prior_per_bucket * buckets
-    weights = [0.0] * buckets
-    for bucket, raw, target in counts:
-        weights[bucket] = math.log((target * raw_total / raw + prior) / (target_total + prior))
-    return LikelihoodRatio(tuple(weights))
+    share = raw / max(raw.sum(), 1)
+    expected = share * target.sum()
+    floor = np.clip(expected, 1, _CHANCE_COUNT)
+    prior = prior_per_bucket * np.maximum(share * min(buckets or math.inf, _PRIOR_BUCKETS), floor)
+    weights = np.log((target + prior) / (expected + prior))
+    return LikelihoodRatio(tuple(weights.tolist()))
 
 
 def judge_documents(
@@ -143,6 +152,45 @@ def text_statistics(text: Column) -> Column:
     return let(F.split(spaced, " "), count)
 
 
+def _distinct_texts(documents: DataFrame, trusted: DataFrame, max_trusted: int) -> DataFrame:
+    """Each ``text`` once, with ``trusted`` true or null. Hashes only pick the texts to compare."""
+    sample = trusted.select(F.col("doc_id").cast("long")).distinct()
+    sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
+    hashed = id_and_text(documents).withColumn("digest", F.xxhash64("text"))
+    repeated = hashed.groupBy("digest").count().where(F.col("count") > 1).select("digest")
+    marked = hashed.join(F.broadcast(sample.withColumn("trusted", F.lit(True))), "doc_id", "left")
+    suspects, single = split_sparse(marked, repeated, ["digest"])
+    merged = suspects.groupBy("text").agg(F.max("trusted").alias("trusted"))
+    return single.select(merged.columns).unionByName(merged)
+
+
+def _count_grams(texts: DataFrame, buckets: int) -> DataFrame:
+    """Per ``bucket`` that has any, the n-grams of all texts (``raw``) and of trusted ones."""
+    # For an inner explode, Catalyst would tokenize twice more just to filter out the empty texts.
+    tokens = texts.select("trusted", _token_hashes(F.col("text")).alias("tokens")).select(
+        "*", F.posexplode_outer("tokens").alias("at", "token")
+    )
+    pair = _pair(F.get("tokens", F.col("at") - 1), F.col("token"))
+    grams = tokens.select("trusted", F.stack(F.lit(2), "token", pair).alias("gram"))
+    return (
+        grams.where(F.col("gram").isNotNull())
+        .groupBy((F.col("gram") % buckets).alias("bucket"))
+        .agg(F.count("*").alias("raw"), F.count("trusted").alias("target"))
+    )
+
+
+def _packed_literal(values: Sequence[float]) -> Column:
+    """A constant array of plain doubles. ``lit`` would box each, and spell it out in every plan."""
+    context = SparkSession.active().sparkContext
+    jvm, sql = context._jvm, context._jvm.org.apache.spark.sql
+    doubles = context._gateway.new_array(jvm.double, len(values))
+    jvm.java.nio.ByteBuffer.wrap(np.asarray(values, ">f8").tobytes()).asDoubleBuffer().get(doubles)
+    packed = sql.catalyst.expressions.UnsafeArrayData.fromPrimitiveArray(doubles)
+    layout = sql.types.DataTypes.createArrayType(sql.types.DataTypes.DoubleType, False)
+    literal = sql.catalyst.expressions.Literal(packed, layout)
+    return Column(sql.classic.ExpressionUtils.column(literal))
+
+
 def _verdict(text: Column, model: LikelihoodRatio, min_score: float) -> Column:
     def decide(measured: Column) -> Column:
         counts, score = measured["counts"], measured["score"]

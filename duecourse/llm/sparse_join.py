@@ -36,13 +36,31 @@ def join_sparse(
     if size > MAX_FILTER_WORDS * _MOST_KEYS_PER_WORD:
         return rows.join(sorted_side, list(keys), how)
 
+    suspects, others = _screen(rows, findings, keys, size)
+    joined = suspects.join(sorted_side, list(keys), how)
+    if how == "inner":
+        return joined
+    return joined.unionByName(others, allowMissingColumns=True)
+
+
+def split_sparse(
+    rows: DataFrame, findings: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the rows that may have a finding and those that surely have none.
+
+    The keys must have one type on both sides. Rows with equal keys stay together.
+    """
+    findings = materialize(findings)
+    return _screen(rows, findings, keys, findings.count())
+
+
+def _screen(
+    rows: DataFrame, findings: DataFrame, keys: Sequence[str], size: int
+) -> tuple[DataFrame, DataFrame]:
     word, bits = _place(F.xxhash64(*keys), min(1 + size // _KEYS_PER_WORD, MAX_FILTER_WORDS))
     bloom = F.broadcast(findings.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
     passes = (word == bloom["_word"]) & (bloom["_bits"].bitwiseAND(bits) == bits)
-    joined = rows.join(bloom, passes, "left_semi").join(sorted_side, list(keys), how)
-    if how == "inner":
-        return joined
-    return joined.unionByName(rows.join(bloom, passes, "left_anti"), allowMissingColumns=True)
+    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
 
 
 def _place(hashed: Column, words: int) -> tuple[Column, Column]:

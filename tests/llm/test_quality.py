@@ -72,6 +72,38 @@ def test_junk_that_passes_the_base_rules_fails_the_score(spark):
     assert all(not row.base_failed and row.kept == (row.doc_id < 160) for row in verdicts)
 
 
+def rejected_ids(corpus, trusted) -> set[int]:
+    verdicts = judge_documents(corpus, fit_likelihood_ratio(corpus, trusted)).collect()
+    assert not any(row.base_failed for row in verdicts)
+    return {row.doc_id for row in verdicts if not row.kept}
+
+
+def test_junk_fails_also_as_one_row_in_two_hundred(spark):
+    # The junk is made up: words from a vocabulary that no clean text uses.
+    junk = [prose(seed, 300, 100).replace("w", "junk") for seed in range(10)]
+    corpus = documents(spark, list(enumerate(junk + [prose(n, 300, 200) for n in range(1990)])))
+    assert rejected_ids(corpus, corpus.where("doc_id >= 1000")) == set(range(10))
+
+
+def test_a_clean_text_is_kept_also_as_a_third_of_the_rows(spark):
+    texts = [prose(seed, 300, 200) for seed in range(400)] + [prose(400, 300, 200)] * 200
+    corpus = documents(spark, list(enumerate(texts)))
+    assert rejected_ids(corpus, corpus.where("doc_id < 200")) == set()
+
+
+def test_rare_words_do_not_fail_a_clean_text(spark):
+    corpus = documents(spark, [(seed, prose(seed, 200, 50_000)) for seed in range(300)])
+    assert rejected_ids(corpus, corpus.where("doc_id < 150")) == set()
+
+
+@pytest.mark.usefixtures("any_size")
+def test_copies_count_once_and_are_trusted_if_one_is(spark):
+    once = documents(spark, [(1, "a b"), (2, "a !!")])
+    copied = once.union(documents(spark, [(0, "a b"), (1, "a b"), (None, "a !!"), (3, "a !!")]))
+    trusted = once.where("doc_id = 1")
+    assert fit_likelihood_ratio(copied, trusted) == fit_likelihood_ratio(once, trusted)
+
+
 def test_held_out_labels_are_met(spark, sample):
     corpus, held_out = read_table(spark, sample, "documents"), F.xxhash64("doc_id") % 2 == 0
     model = fit_likelihood_ratio(corpus, trusted_ids(spark, sample).where(~held_out))
@@ -89,3 +121,9 @@ def test_no_documents(spark):
 def test_scoring_needs_neither_python_nor_a_shuffle(spark, small_sample):
     plan = quality_verdicts(spark, small_sample)._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Pandas|Exchange", plan)
+
+
+def test_a_large_model_does_not_swell_the_plan(spark):
+    judged = judge_documents(documents(spark, [(1, "a b")]), LikelihoodRatio((0.25,) * 100_000))
+    assert judged.first().score == 0.25
+    assert len(judged._jdf.queryExecution().toString()) < 100_000
