@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from enum import IntEnum
 from html import unescape
 from typing import NamedTuple
 
@@ -30,6 +31,10 @@ FURNITURE_WORDS = frozenset(
     replies reply search share sidebar social sponsor sponsored subscribe toolbar topbar""".split()
 )
 MENU_LINK_SHARE = 0.8
+# Elements that set a part of the page apart, and those that hold one entry of something larger.
+BOX_TAGS = frozenset("address center details div fieldset header section".split())
+ENTRY_TAGS = frozenset("caption dd dt h1 h2 h3 h4 h5 h6 li td th thead tr".split())
+MAX_ENTRY_CHARS = 60
 # The open elements that a start tag ends, where HTML lets authors leave the end tag out.
 _IMPLIED_ENDS = {
     "li": ("li",),
@@ -53,6 +58,14 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _STATE_NAME = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
 
 
+class Kind(IntEnum):
+    """What a block element is: running text, a box, or a short cell, list item or heading."""
+
+    PROSE = 0
+    BOX = 1
+    ENTRY = 2
+
+
 class Subtree(NamedTuple):
     """A block element: the hash of its tags and text, and the range of the blocks inside it."""
 
@@ -60,6 +73,7 @@ class Subtree(NamedTuple):
     first: int
     end: int
     in_article: bool
+    kind: Kind
 
 
 class Block(NamedTuple):
@@ -160,9 +174,17 @@ class Page:
         self._open[-1].hasher.update(element.hasher.digest())
         if is_block and len(self.blocks) > element.first:
             digest, end = element.hasher.intdigest() >> 1, len(self.blocks)
-            self.subtrees.append(Subtree(digest, element.first, end, element.in_article))
+            kind = self._kind(element)
+            self.subtrees.append(Subtree(digest, element.first, end, element.in_article, kind))
         return element.tag
 
+    def _kind(self, closed: _Element) -> Kind:
+        if closed.tag in ENTRY_TAGS or self._open[-1].nearest_block in ENTRY_TAGS:
+            blocks = self.blocks[closed.first : closed.first + MAX_ENTRY_CHARS + 1]
+            if sum(len(block.text) for block in blocks) <= MAX_ENTRY_CHARS:
+                return Kind.ENTRY
+        return Kind.BOX if closed.tag in BOX_TAGS else Kind.PROSE
+
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pending).split()):
             self._open[-1].hasher.update(text.encode())

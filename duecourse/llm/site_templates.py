@@ -6,6 +6,7 @@ Counting cannot see an advert that changes with every page, nor anything on a ho
 so elements that declare themselves furniture go as well.
 
 Pages are parsed twice rather than stored or shuffled in parsed form: the counts move hashes only.
+Those of a host with very many templates are parsed once more, to join their subtrees with them.
 """
 
 from __future__ import annotations
@@ -20,40 +21,52 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from duecourse.llm.corpus import or_empty, stored_step
-from duecourse.llm.html_blocks import Page
+from duecourse.llm.html_blocks import Kind, Page
 from duecourse.llm.tasks import Batches, Columns, map_batches, text_slices
 from duecourse.operators.joins import lookup
 from duecourse.sources.workspace import materialize
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]+)"
 _SLICE_BYTES = 2 << 20
+_KIND_MASK = 3
+#: A host's templates go to its pages as one list up to this length. Any more are joined by subtree.
+MAX_LISTED = 1000
 
 
 @dataclass(frozen=True)
 class Recurrence:
-    """On how many of a host's different pages, and what share of them, a template must occur."""
+    """On how many of a host's different pages, and what share of them, a template must occur.
+
+    On ``enough`` pages it needs no share, because each section of a large host has its own.
+    """
 
     pages: int
     share: float
+    enough: int = 100
 
-    def is_met(self, pages: Column, host_pages: Column) -> Column:
-        """Whether a subtree on so many of a host's pages is a template."""
-        return (pages >= self.pages) & (pages >= self.share * host_pages)
+    def is_met(self, pages: Column, host_pages: Column, kind: Column) -> Column:
+        """Whether a subtree of this kind on so many of a host's pages is a template."""
+        # An entry such as "1 egg" reaches any count by chance. It goes with its list, table or box.
+        by_count = (pages >= self.enough) & (kind != Kind.ENTRY.value)
+        return (pages >= self.pages) & (by_count | (pages >= self.share * host_pages))
 
 
 AROUND_ARTICLE = Recurrence(pages=3, share=0.3)
-#: Articles quote and reprint each other, so inside one only what nearly all pages have is removed.
-INSIDE_ARTICLE = Recurrence(pages=10, share=0.9)
+#: Articles quote and reprint each other, so their running text must recur far more to be removed.
+INSIDE_ARTICLE = Recurrence(pages=10, share=0.9, enough=10_000)
+BOX_IN_ARTICLE = Recurrence(pages=10, share=0.9)
 
 
 def find_templates(
-    pages: DataFrame, around: Recurrence = AROUND_ARTICLE, inside: Recurrence = INSIDE_ARTICLE
+    pages: DataFrame,
+    around: Recurrence = AROUND_ARTICLE,
+    inside: Recurrence = INSIDE_ARTICLE,
+    boxed: Recurrence = BOX_IN_ARTICLE,
 ) -> DataFrame:
-    """For each ``host`` that has any, the hashes of its ``templates``.
+    """One row for each template: its ``host``, and the hash of its ``subtree``.
 
-    Pages with the same text count as one, so mirrors and repeated rows make no template. The share
-    bounds a host's list by a few times the subtrees of its average page. Pages without a host are
-    not counted.
+    Pages with the same text count as one, so mirrors and repeated rows make no template. Pages
+    without a host are not counted.
     """
 
     def hash_subtrees(batches: Batches) -> Iterator[Columns]:
@@ -72,13 +85,17 @@ def find_templates(
             hashed.select("host", "content", F.explode("subtrees").alias("subtree"))
             .groupBy("host", "subtree")
             .agg(F.count_distinct("content").alias("pages"))
-            .where(F.col("pages") >= min(around.pages, inside.pages))
+            .where(F.col("pages") >= min(around.pages, inside.pages, boxed.pages))
+        )
+        kind = F.col("subtree").bitwiseAND(_KIND_MASK)
+        facts = F.col("pages"), F.col("host_pages"), kind
+        is_template = (
+            F.when(F.col("subtree") >= 0, around.is_met(*facts))
+            .when(kind == Kind.BOX.value, boxed.is_met(*facts))
+            .otherwise(inside.is_met(*facts))
         )
-        counts = F.col("pages"), F.col("host_pages")
-        in_article = F.col("subtree") < 0
-        is_template = F.when(in_article, inside.is_met(*counts)).otherwise(around.is_met(*counts))
         templates = materialize(recurring).join(materialize(sizes), "host").where(is_template)
-        return templates.groupBy("host").agg(F.collect_list("subtree").alias("templates"))
+        return templates.select("host", "subtree")
 
     return stored_step(pages.sparkSession, count)
 
@@ -103,9 +120,38 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
                 removed.append(len(page.blocks) - len(blocks))
             yield batch["page_id"], batch["url"], texts, list(map(len, texts)), removed
 
-    hosted = _with_host(pages)
     layout = "page_id long, url string, text string, n_chars long, template_blocks long"
-    return map_batches(lookup(hosted, templates, ["host"], "left", census=hosted), extract, layout)
+    return map_batches(_with_templates(_with_host(pages), templates), extract, layout)
+
+
+def _with_templates(hosted: DataFrame, templates: DataFrame) -> DataFrame:
+    """Give each page a list of ``templates``: all of its host's if they are few, else its own."""
+    spark, as_list = hosted.sparkSession, F.collect_list("subtree").alias("templates")
+    sizes = templates.groupBy("host").count()
+    crowded = materialize(sizes.where(F.col("count") > MAX_LISTED).select("host"))
+
+    def by_host(rows: DataFrame, hosts: DataFrame, how: str) -> DataFrame:
+        return lookup(rows, hosts, ["host"], how, census=rows)
+
+    lists = materialize(by_host(templates, crowded, "left_anti").groupBy("host").agg(as_list))
+    if crowded.isEmpty():
+        return by_host(hosted, lists, "left")
+    keyed = by_host(hosted, crowded, "left_semi").withColumn("page", F.unhex(F.sha2("html", 256)))
+
+    def hash_subtrees(batches: Batches) -> Iterator[Columns]:
+        for batch in text_slices(batches, _SLICE_BYTES, "html"):
+            keys = [list(set(_template_keys(Page(html)))) for html in batch["html"].to_pylist()]
+            yield batch["host"], batch["page"], keys
+
+    def match() -> DataFrame:
+        hashed = map_batches(keyed, hash_subtrees, "host string, page binary, subtrees array<long>")
+        subtrees = hashed.select("host", "page", F.explode("subtrees").alias("subtree"))
+        found = lookup(subtrees, templates, ["host", "subtree"], "left_semi")
+        return found.distinct().groupBy("host", "page").agg(as_list)
+
+    matched = lookup(keyed, stored_step(spark, match), ["host", "page"], "left", census=keyed)
+    listed = by_host(by_host(hosted, crowded, "left_anti"), lists, "left")
+    return listed.unionByName(matched.drop("page"))
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
@@ -115,8 +161,11 @@ def _with_host(pages: DataFrame) -> DataFrame:
 
 
 def _template_keys(page: Page) -> list[int]:
-    """Each subtree's hash, made negative inside an article so that it is counted apart."""
-    return [~tree.digest if tree.in_article else tree.digest for tree in page.subtrees]
+    """Each subtree's hash, ending in its kind. It is negative in an article, to count apart."""
+    return [
+        ((~tree.digest if tree.in_article else tree.digest) & ~_KIND_MASK) | tree.kind
+        for tree in page.subtrees
+    ]
 
 
 def _outside_templates(page: Page, templates: set[int]) -> list[int]:

@@ -69,6 +69,44 @@ def test_articles_keep_a_shared_quote_but_not_a_line_that_all_have(spark):
     assert all(row.text == text(row.page_id) for row in extracted(spark, rows))
 
 
+@pytest.mark.parametrize(
+    "layout, size",
+    [
+        ("<p>story {}</p><div>About section {}</div>", 500),
+        ("<main><p>story {}</p><div>About section {}</div></main>", 500),
+        ("<article><p>story {}</p><p>About section {}</p></article>", 50_000),
+    ],
+)
+def test_each_section_of_a_large_host_loses_its_own_template(spark, layout, size):
+    rows = [(n, "http://a.example/", layout.format(n, n % 5)) for n in range(size)]
+    texts = {row.page_id: row.text for row in extracted(spark, rows)}
+    assert len(texts) == size and all(text == f"story {n}" for n, text in texts.items())
+
+
+def test_a_large_host_keeps_common_quotes_and_list_items(spark):
+    shared = ["<main><p>a quote<p>story {}</main>", "<ul><li>1 egg<li>story {}</ul>"]
+    layouts = [*shared, *["<p>story {}"] * 3]
+    rows = [(n, "http://a.example/", layouts[n % 5].format(n)) for n in range(1000)]
+    starts = ["a quote\n", "1 egg\n", "", "", ""]
+    texts = {row.page_id: row.text for row in extracted(spark, rows)}
+    assert texts == {n: f"{starts[n % 5]}story {n}" for n in range(1000)}
+
+
+@pytest.mark.usefixtures("any_size")
+def test_a_host_with_too_many_templates_to_list_loses_them_all(spark):
+    def page(number: int) -> str:
+        return f"<p>story {number}" + "".join(f"<p>line {n} of {number % 5}" for n in range(250))
+
+    rows = [(n, "http://big.example/", page(n)) for n in range(500)]
+    expected = [(n, f"story {n}", 250) for n in range(500)]
+    rows += [rows[0], (None, *rows[1][1:]), (500, "http://big.example/", None), (501, None, "x")]
+    expected += [expected[0], (None, "story 1", 250), (500, "", 0), (501, "x", 0)]
+    rows += [(n, "http://small.example/", f"<p>Welcome<p>tale {n}") for n in range(3)]
+    expected += [(n, f"tale {n}", 1) for n in range(3)]
+    found = [(row.page_id, row.text, row.template_blocks) for row in extracted(spark, rows)]
+    assert_same_rows(found, expected)
+
+
 def test_no_pages(spark):
     assert extracted(spark, []) == []
 
