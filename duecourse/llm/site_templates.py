@@ -65,8 +65,9 @@ def find_templates(
 ) -> DataFrame:
     """One row for each template: its ``host``, and the hash of its ``subtree``.
 
-    Pages with the same text count as one, so mirrors and repeated rows make no template. Pages
-    without a host are not counted.
+    Each host with enough pages to have a template also gets a row with a null ``subtree``. Pages
+    with the same text count as one, so mirrors and repeated rows make no template. Pages without a
+    host are not counted.
     """
 
     def hash_subtrees(batches: Batches) -> Iterator[Columns]:
@@ -94,8 +95,10 @@ def find_templates(
             .when(kind == Kind.BOX.value, boxed.is_met(*facts))
             .otherwise(inside.is_met(*facts))
         )
-        templates = materialize(recurring).join(materialize(sizes), "host").where(is_template)
-        return templates.select("host", "subtree")
+        sizes = materialize(sizes)
+        templates = materialize(recurring).join(sizes, "host").where(is_template)
+        counted = sizes.where(F.col("host_pages") >= around.pages).select("host")
+        return templates.select("host", "subtree").unionByName(counted, allowMissingColumns=True)
 
     return stored_step(pages.sparkSession, count)
 
@@ -104,10 +107,11 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     """Per row: ``page_id``, ``url``, ``text``, ``n_chars``, and its ``template_blocks`` removed.
 
     The text is the remaining blocks in page order, one per line, with character references decoded
-    and white space collapsed. If any lie in an ``article`` or ``main`` element, only those count;
-    otherwise those of the innermost element that holds the headline and most of the text. Null or
-    empty html gives an empty text, and long pages are read whole. Every row gets a row, also if it
-    is repeated or lacks an id or url.
+    and white space collapsed. If any lie in an ``article`` or ``main`` element, only those count.
+    Otherwise all do, unless the host has too few pages to show its template: then those of the
+    innermost element that holds the headline and most of the text. Null or empty html gives an
+    empty text, and long pages are read whole. Every row gets a row, also if it is repeated or lacks
+    an id or url.
     """
 
     def extract(batches: Batches) -> Iterator[Columns]:
@@ -116,7 +120,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
             for html, keys in zip(batch["html"].to_pylist(), batch["templates"].to_pylist()):
                 page = Page(html)
                 blocks = _outside_templates(page, set(keys or ()))
-                texts.append(_main_text(page, blocks))
+                texts.append(_main_text(page, blocks, counted=keys is not None))
                 removed.append(len(page.blocks) - len(blocks))
             yield batch["page_id"], batch["url"], texts, list(map(len, texts)), removed
 
@@ -125,7 +129,10 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def _with_templates(hosted: DataFrame, templates: DataFrame) -> DataFrame:
-    """Give each page a list of ``templates``: all of its host's if they are few, else its own."""
+    """Give each page a list of ``templates``: all of its host's if they are few, else its own.
+
+    The list is null if the host had too few pages to be counted.
+    """
     spark, as_list = hosted.sparkSession, F.collect_list("subtree").alias("templates")
     sizes = templates.groupBy("host").count()
     crowded = materialize(sizes.where(F.col("count") > MAX_LISTED).select("host"))
@@ -151,6 +158,7 @@ def _with_templates(hosted: DataFrame, templates: DataFrame) -> DataFrame:
 
     matched = lookup(keyed, stored_step(spark, match), ["host", "page"], "left", census=keyed)
     listed = by_host(by_host(hosted, crowded, "left_anti"), lists, "left")
+    matched = matched.withColumn("templates", F.coalesce("templates", F.array()))
     return listed.unionByName(matched.drop("page"))
 
 
@@ -178,10 +186,11 @@ def _outside_templates(page: Page, templates: set[int]) -> list[int]:
     return [at for at, depth in enumerate(accumulate(entered[:-1])) if not depth]
 
 
-def _main_text(page: Page, places: Iterable[int]) -> str:
+def _main_text(page: Page, places: Iterable[int], counted: bool = False) -> str:
     content = [at for at in places if not page.blocks[at].furniture]
-    article = [at for at in content if page.blocks[at].in_article] or _headed_by(page, content)
-    return "\n".join(page.blocks[at].text for at in article)
+    article = [at for at in content if page.blocks[at].in_article]
+    main = article or (content if counted else _headed_by(page, content))
+    return "\n".join(page.blocks[at].text for at in main)
 
 
 def _headed_by(page: Page, content: list[int]) -> list[int]:

@@ -107,6 +107,15 @@ def test_a_host_with_too_many_templates_to_list_loses_them_all(spark):
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize("template", ["", "<div>The best news</div>"])
+def test_an_article_in_sibling_boxes_stays_whole_on_a_counted_host(spark, template):
+    layout = "<div><h1>T{0}</h1><p>the longer part {0}</div><div>the rest {0}</div><nav>{0}</nav>"
+    rows = [(n, "http://a.example/", template + layout.format(n)) for n in range(3)]
+    assert {row.page_id: row.text for row in extracted(spark, rows)} == {
+        n: f"T{n}\nthe longer part {n}\nthe rest {n}" for n in range(3)
+    }
+
+
 def test_no_pages(spark):
     assert extracted(spark, []) == []
 
