@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from duecourse.operators.integrity import screen_repeats
 from duecourse.operators.joins import lookup, restrict_to
 from duecourse.operators.reshape import as_rows, conform
-from duecourse.operators.skew import repeat_rows
+from duecourse.operators.skew import fits_broadcast, repeat_rows
 from duecourse.sources.workspace import materialize
 
 Preference = Callable[[str], str]
@@ -62,6 +63,18 @@ class Cleaning:
         """One repaired row per key, with the raw table's columns and types."""
         return self.repair(self.survivors(raw))
 
+    def settle(self, raw: DataFrame) -> DataFrame:
+        """The rows of :meth:`clean` for a stored table, with all contests decided right away.
+
+        Hashes of the keys show which rows may have a rival, and only those are shuffled. The result
+        is a scan of the others and of a scratch table of winners, and lasts as long as that does.
+        """
+        if fits_broadcast(raw):
+            return self.clean(raw)
+        contested = screen_repeats(self.keyed(raw), self.key)
+        winners = materialize(self.clean(contested.passed(raw, self._clean_key())))
+        return self.repair_all(contested.rejected(raw, self._clean_key())).unionByName(winners)
+
     def survivors(self, raw: DataFrame) -> DataFrame:
         """Per key, the winning row as the struct ``raw`` and the key's ``row_count``.
 

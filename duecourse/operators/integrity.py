@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from duecourse.errors import IntegrityError
 from duecourse.operators.reshape import stack
+from duecourse.operators.screens import Screen, fingerprint
+from duecourse.operators.skew import fits_broadcast
+from duecourse.sources.workspace import materialize
 
 Tables = Mapping[str, DataFrame]
 
@@ -26,6 +29,13 @@ def repeated_keys(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     return key_sizes(rows, keys).where(F.col("row_count") > 1)
 
 
+def screen_repeats(stored: DataFrame, keys: Sequence[Column | str]) -> Screen:
+    """A screen that passes every row whose key repeats, found by shuffling only short hashes."""
+    if fits_broadcast(stored):
+        return Screen()
+    return Screen.of(materialize(repeated_keys(stored, [fingerprint(keys)])))
+
+
 def dangling_values(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:
     """The child's values that are null or absent from the parent, with their ``row_count``."""
     # Not an anti join: the optimizer may move one below the count and shuffle a hot value whole.

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecourse.concurrency import in_parallel
+from duecourse.operators.screens import Screen, fingerprint
 from duecourse.operators.skew import HotKeys, find_hot_keys, fits_broadcast
 from duecourse.sources.workspace import materialize
 
@@ -87,6 +88,18 @@ def restrict_to(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     return kept.select(*stored.columns)
 
 
+def narrow_to(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of a stored table whose keys are among ``wanted``, and possibly others.
+
+    Neither table is shuffled, which makes this the cheaper choice in front of an exact join. The
+    wanted keys may repeat, and are read twice.
+    """
+    if fits_broadcast(stored):
+        return stored
+    keys = _as_compared(stored, wanted, wanted.columns)
+    return Screen.of(wanted.select(fingerprint(keys))).passed(stored, keys)
+
+
 def flag_listed(rows: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
     """Add one boolean per named list of distinct keys, true where the row's key is on it.
 

@@ -39,6 +39,10 @@ class StoredCleanTables(CleanTables):
         reader = self.folder.spark.read.schema(SCHEMAS[name])
         return reader.parquet((self.folder / VIEW_NAMES[name]).uri)
 
+    def settled(self, name: str) -> DataFrame:
+        """The table itself, which has no repeated keys left."""
+        return self[name]
+
     def census(self, name: str) -> DataFrame:
         """The table itself, which is a plain scan."""
         return self[name]

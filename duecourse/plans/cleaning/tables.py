@@ -46,10 +46,11 @@ class CleanTables:
         return cls(Source(spark, source).tables(*(names or FEATURE_INPUTS)))
 
     def __getitem__(self, name: str) -> DataFrame:
-        clean = CLEANING[name].clean(self.raw[name])
-        if name == PRODUCTS:
-            return translate_categories(clean, self.raw[TRANSLATIONS], self.census(PRODUCTS))
-        return clean
+        return self._translated(name, CLEANING[name].clean(self.raw[name]))
+
+    def settled(self, name: str) -> DataFrame:
+        """A clean table that shuffles only its repeated keys, for use within one scratch scope."""
+        return self._translated(name, CLEANING[name].settle(self.raw[name]))
 
     def census(self, name: str) -> DataFrame:
         """A table repaired but not deduplicated: a plain scan that shows which keys are hot."""
@@ -68,7 +69,12 @@ class CleanTables:
     @cached_property
     def _stored(self) -> list[DataFrame]:
         spark = self.raw[ITEMS].sparkSession
-        return in_parallel(spark, lambda name: materialize(self[name]), [ITEMS, PRODUCTS])
+        return in_parallel(spark, lambda name: materialize(self.settled(name)), [ITEMS, PRODUCTS])
+
+    def _translated(self, name: str, clean: DataFrame) -> DataFrame:
+        if name == PRODUCTS:
+            return translate_categories(clean, self.raw[TRANSLATIONS], self.census(PRODUCTS))
+        return clean
 
 
 def normalize_translations(raw: DataFrame) -> DataFrame:

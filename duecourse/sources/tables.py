@@ -13,6 +13,7 @@ from duecourse.operators.joins import join_on, restrict_to, with_known_size
 from duecourse.operators.reshape import empty_frame, union_all
 from duecourse.sources.files import ClusterPath
 from duecourse.sources.publication import Publication, Version
+from duecourse.sources.workspace import PARQUET_CODEC
 
 MAX_CHANGE_FOLDERS = 12
 #: Changes are folded into the base once they exceed both this share of it and this many bytes.
@@ -127,7 +128,7 @@ class Table:
 
     def _write(self, previous: Version, rows: DataFrame) -> str:
         folder = previous.next_folder()
-        rows.write.parquet((self.root / folder).uri)
+        rows.write.parquet((self.root / folder).uri, compression=PARQUET_CODEC)
         return folder
 
     def _scan(self, version: Version, folder: str) -> DataFrame:
@@ -167,6 +168,38 @@ class Table:
         return version.folders
 
 
+class Journal(Table):
+    """A table to which each merged batch adds its rows, leaving readers to choose among them.
+
+    A batch thus costs one write of its own rows. Only when folders pile up are they folded, through
+    ``condense``, which drops the rows that no reader would choose.
+    """
+
+    def __init__(self, root: ClusterPath, condense: Callable[[DataFrame], DataFrame]):
+        super().__init__(root)
+        self._condense = condense
+
+    def read_for(self, wanted: DataFrame) -> DataFrame:
+        """All rows whose values are among ``wanted``, a table of distinct ones."""
+        return restrict_to(self.read(), with_known_size(wanted))
+
+    def read_where(self, condition: Column) -> DataFrame:
+        """All rows that meet a condition."""
+        return self.read().where(condition)
+
+    def _read(self, version: Version) -> DataFrame:
+        return _live(self._all_rows(version))
+
+    def _compacted(self, version: Version) -> Sequence[str]:
+        base, *added = version.folders
+        if len(added) <= MAX_CHANGE_FOLDERS:
+            return version.folders
+        added_bytes = sum((self.root / folder).size() for folder in added)
+        kept = [] if added_bytes > MAX_CHANGE_SHARE * (self.root / base).size() else [base]
+        folded = self._condense(_live(self._all_rows(version, skipped_folders=len(kept))))
+        return [*kept, self._write(version, folded)]
+
+
 def _schema(version: Version) -> StructType:
     return StructType.fromJson(version.properties["schema"])
 

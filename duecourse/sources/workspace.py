@@ -20,6 +20,8 @@ from duecourse.errors import StorageError
 from duecourse.sources.files import ClusterPath, ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+#: Text ids are most of a table's bytes, and Spark's default codec barely shrinks them.
+PARQUET_CODEC = "zstd"
 
 _scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
 _materialized: weakref.WeakKeyDictionary[DataFrame, ScratchFolder] = weakref.WeakKeyDictionary()
@@ -89,7 +91,7 @@ def scratch_scope() -> Iterator[None]:
 
 
 def _store(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
-    rows.write.parquet(folder.uri, mode="append")
+    rows.write.parquet(folder.uri, mode="append", compression=PARQUET_CODEC)
     stored = folder.spark.read.schema(rows.schema).parquet(folder.uri)
     _materialized[stored] = folder
     return stored

@@ -50,6 +50,8 @@ class StreamJob:
     result: Table
     apply: Callable[[DataFrame, int], None]
     output_mode: str = "append"
+    stateful: bool = True
+    """False if a batch is a plain scan of landed files, which can be read again at will."""
 
     @classmethod
     def upserting(cls, aggregate: DataFrame, result: Table, mode: str = "update") -> StreamJob:
@@ -88,4 +90,6 @@ class StreamJob:
     def _process(self, rows: DataFrame, batch: int) -> None:
         # A stateful batch must be computed exactly once, however often ``apply`` reads it.
         with scratch_scope():
-            self.apply(materialize(rows, self.stream.sparkSession), batch)
+            if self.stateful:
+                rows = materialize(rows, self.stream.sparkSession)
+            self.apply(rows, batch)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from pyspark.sql.types import StructType
 
 from duecourse.concurrency import in_parallel
 from duecourse.functions.amounts import ratio
-from duecourse.operators.joins import restrict_to
+from duecourse.operators.joins import narrow_to, restrict_to
 from duecourse.operators.reshape import union_all
+from duecourse.operators.screens import Screen, fingerprint
 from duecourse.plans.cleaning.rules import CLEANING
 from duecourse.plans.cleaning.tables import CleanTables
 from duecourse.plans.features.caps import Caps, fit_caps
@@ -25,7 +27,7 @@ from duecourse.plans.features.rollups import enrich_items, enriched_items, sum_a
 from duecourse.plans.features.store import CONTEXT_COLUMNS, feature_schema
 from duecourse.plans.orders import DELIVERED, LABEL, has_outcome, in_raw_cohort, is_late
 from duecourse.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, SELLERS
-from duecourse.sources.tables import Table
+from duecourse.sources.tables import Journal, Table
 from duecourse.sources.workspace import materialize, output_folder
 from duecourse.streaming.jobs import StreamJob
 
@@ -95,7 +97,7 @@ def assemble_order_features(
     """Keep ``order_features`` current from separate feeds of raw orders, items and payments.
 
     An order's rows may arrive in any order and any time apart, which a stream-stream join cannot
-    revise. So the best raw row of every key is stored, and a batch rebuilds the orders that it
+    revise. So each feed's raw rows are kept in a journal, and a batch rebuilds the orders that it
     touches. Caps are fitted on the ``fixed`` items at the very first start and stored from then on.
     """
     spark = feeds[ORDERS].sparkSession
@@ -103,38 +105,57 @@ def assemble_order_features(
     result.create_if_absent(feature_schema(CONTEXT_COLUMNS))
     fitted = Table(result.root / "_caps")
     if not fitted.exists():
-        fitted.replace(fit_caps(fixed[ITEMS]))
+        fitted.replace(fit_caps(fixed.settled(ITEMS)))
     caps = Caps.from_table(fitted.read())
     customers, products, sellers = in_parallel(
-        spark, lambda name: materialize(fixed[name]), [CUSTOMERS, PRODUCTS, SELLERS]
+        spark, lambda name: materialize(fixed.settled(name)), [CUSTOMERS, PRODUCTS, SELLERS]
     )
-    best_rows = {name: Table(result.root / f"_{name}", CLEANING[name].key) for name in feeds}
-    for name, table in best_rows.items():
-        table.create_if_absent(CLEANING[name].keyed(feeds[name]).schema)
+    journals = {name: _journal(result, name, feed) for name, feed in feeds.items()}
 
     def apply(mixed: DataFrame, batch: int) -> None:
-        ids = F.coalesce(*[F.col(name)["order_id"] for name in STREAMED_TABLES])
-        touched = materialize(mixed.select(F.trim(ids).alias("order_id")).dropna().distinct())
+        def record(name: str) -> None:
+            journals[name].merge(CLEANING[name].keyed(mixed.select(f"{name}.*")), batch=batch)
 
-        def clean_rows(name: str) -> DataFrame:
-            held = best_rows[name].read_for(touched).select("raw.*")
-            candidates = held.unionByName(mixed.select(f"{name}.*"))
-            best = materialize(CLEANING[name].survivors(candidates))
-            best_rows[name].merge(best, batch=batch)
-            return CLEANING[name].repair(best)
+        def clean_rows(name: str, wanted: Screen) -> DataFrame:
+            held = journals[name].read().select("raw.*")
+            return CLEANING[name].settle(wanted.passed(held, [F.trim("order_id")]))
 
-        orders, items, payments = in_parallel(spark, clean_rows, STREAMED_TABLES)
+        in_parallel(spark, record, STREAMED_TABLES)
+        ids = F.coalesce(*[F.col(name)["order_id"] for name in STREAMED_TABLES])
+        touched = mixed.select(F.trim(ids).alias("order_id")).dropna()
+        orders = clean_rows(ORDERS, _screen_of(touched)).where(has_outcome())
+        known = _screen_of(orders)
+        items, payments = in_parallel(spark, partial(clean_rows, wanted=known), [ITEMS, PAYMENTS])
         enriched = enrich_items(items, products, sellers)
         with_items = with_item_features(_label(orders, customers), enriched, caps, items)
-        features = touched.join(with_payment_features(with_items, payments), "order_id", "left")
+        rebuilt = with_payment_features(with_items, payments)
+        # An order without an outcome can have a row to delete only if this batch restated it.
+        restated = mixed.select(F.trim(F.col(ORDERS)["order_id"]).alias("order_id")).dropna()
+        revised = known.passed(touched, ["order_id"]).union(known.rejected(restated, ["order_id"]))
+        features = rebuilt.join(revised.distinct(), "order_id", "right")
         result.merge(features, F.col(LABEL).isNull(), batch=batch)
 
     # One query reads all three feeds, so that one checkpoint and one writer cover them.
     mixed = union_all(feeds[name].select(F.struct("*").alias(name)) for name in STREAMED_TABLES)
-    return StreamJob(mixed, result, apply)
+    return StreamJob(mixed, result, apply, stateful=False)
+
+
+def _journal(result: Table, name: str, feed: DataFrame) -> Journal:
+    """The rows that a feed has brought, as the struct ``raw``. Folding keeps each key's best."""
+    rule = CLEANING[name]
+    journal = Journal(
+        result.root / f"_{name}", lambda rows: rule.survivors(rows.select("raw.*")).select("raw")
+    )
+    journal.create_if_absent(rule.keyed(feed).select("raw").schema)
+    return journal
+
+
+def _screen_of(orders: DataFrame) -> Screen:
+    return Screen.of(orders.select(fingerprint(["order_id"])))
 
 
 def _label(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Label a batch of clean orders, without shuffling the customers that it does not name."""
     orders = orders.where(has_outcome())
-    return describe_orders(orders, restrict_to(customers, orders.select("customer_id").distinct()))
+    buyers = narrow_to(customers, orders.select("customer_id"))
+    return describe_orders(orders, buyers, census=orders)

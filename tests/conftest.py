@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
+from pyarrow import parquet
+from pyspark.sql import DataFrameWriter
 
 from duecourse.session import MIN_HOT_ROWS_SETTING, build_session, temporary_settings
 from duecourse.sources.files import ClusterPath
@@ -49,6 +52,20 @@ def any_size(request):
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture
+def rows_written(monkeypatch):
+    """Counts the rows that the test has stored so far in Parquet files with a given column."""
+    files, write = {}, DataFrameWriter.parquet
+
+    def write_and_count(writer, path, **options):
+        write(writer, path, **options)
+        for file in Path(urlparse(path).path).glob("*.parquet"):
+            files[file] = parquet.read_schema(file).names, parquet.read_metadata(file).num_rows
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    return lambda column: sum(rows for names, rows in files.values() if column in names)
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> ClusterPath:
     return ClusterPath(spark, str(tmp_path / "output"))
