@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from duecourse.functions.amounts import or_zero, to_units
 from duecourse.functions.times import wall_clock
-from duecourse.operators.joins import lookup
+from duecourse.operators.joins import lookup, narrow_to
+from duecourse.operators.screens import Screen, fingerprint
+from duecourse.operators.skew import fits_broadcast
 from duecourse.plans.cleaning.tables import CleanTables
 from duecourse.plans.features.caps import AMOUNTS, CAP_TYPE, Caps, fit_caps
 from duecourse.plans.features.context import (
@@ -18,7 +20,7 @@ from duecourse.plans.features.context import (
     with_item_features,
     with_payment_features,
 )
-from duecourse.plans.features.history import with_history
+from duecourse.plans.features.history import HISTORY_COLUMNS, with_history
 from duecourse.plans.features.rollups import (
     CAPPED_AMOUNTS,
     EXACT_TOTALS,
@@ -31,7 +33,7 @@ from duecourse.plans.features.store import CONTEXT_COLUMNS
 from duecourse.plans.orders import DELIVERED, PURCHASED, outcome_known_at
 from duecourse.sources.schemas import CUSTOMERS, ORDERS, PAYMENTS
 from duecourse.sources.tables import Table
-from duecourse.sources.workspace import materialize, output_folder
+from duecourse.sources.workspace import materialize, materialize_step, output_folder
 
 TRAINING_CUTOFF = date(2023, 7, 1)
 
@@ -48,10 +50,10 @@ def known_before(cutoff: date) -> Column:
 
 @dataclass(frozen=True)
 class UncappedOrders:
-    """The feature table short of everything that depends on caps, stored for use with any caps.
+    """The feature table without caps, stored for use with any caps.
 
-    Cleaning, joins and rollups are done once. Applying caps then only subtracts what they clip off,
-    which concerns about one item in fifty, and redoes the history.
+    Cleaning, joins, rollups and history are done once. Applying caps then only subtracts what they
+    clip off, which concerns about one item in fifty, and redoes the history of those customers.
     """
 
     orders: DataFrame
@@ -67,9 +69,10 @@ class UncappedOrders:
         counted = materialize(enriched_items(tables).select("order_id", *AMOUNTS, *ITEM_ATTRIBUTES))
         orders = with_item_features(label_orders(tables), counted, Caps(), counted)
         if PAYMENTS in tables.raw:
-            orders = with_payment_features(orders, tables[PAYMENTS])
+            orders = with_payment_features(orders, tables.settled(PAYMENTS))
         wanted = {*CONTEXT_COLUMNS, *EXACT_TOTALS, DELIVERED} - set(CAPPED_AMOUNTS)
-        orders = materialize(orders.select(*[name for name in orders.columns if name in wanted]))
+        orders = orders.select(*[name for name in orders.columns if name in wanted])
+        orders = materialize_step(orders.sparkSession, _with_history_of_totals, orders)
         dated = lookup(tables.stored_items, orders.select("order_id", PURCHASED), ["order_id"])
         return cls(orders, materialize(dated.select(PURCHASED, *AMOUNTS)), counted)
 
@@ -82,15 +85,27 @@ class UncappedOrders:
         return Caps.fit(self.items_before(cutoff))
 
     def features(self, caps: Caps, until: date | None = None) -> DataFrame:
-        """All features under the given caps, for the orders placed before ``until`` if given."""
+        """All features under the given caps, for the orders placed before ``until`` if given.
+
+        Only the customers with a clipped order are shuffled and stored anew. The result scans their
+        rows and the uncapped rows of all others, so it is cheap to read many times.
+        """
         orders = self.orders if until is None else self.orders.where(purchased_before(until))
         excess = caps.excess(self.counted_items).groupBy("order_id")
         clipped_off = excess.agg(*[F.sum(to_units(F.col(name))).alias(name) for name in AMOUNTS])
+        affected = Screen()
+        if not fits_broadcast(orders):
+            clipped_off = materialize(clipped_off)
+            clipped = narrow_to(orders, clipped_off.select("order_id"))
+            affected = Screen.of(clipped.select(fingerprint(["customer_key"])))
         remaining = {
             total: F.col(total) - or_zero(F.col(name)) for total, name in zip(EXACT_TOTALS, AMOUNTS)
         }
-        capped = with_amounts(orders.join(clipped_off, "order_id", "left").withColumns(remaining))
-        return with_history(capped.drop(*EXACT_TOTALS, *AMOUNTS))
+        stale = affected.passed(orders, ["customer_key"]).drop(*HISTORY_COLUMNS)
+        capped = stale.join(clipped_off, "order_id", "left").withColumns(remaining).drop(*AMOUNTS)
+        redone = materialize_step(orders.sparkSession, _with_history_of_totals, capped)
+        unchanged = affected.rejected(orders, ["customer_key"])
+        return with_amounts(redone.unionByName(unchanged)).drop(*EXACT_TOTALS)
 
 
 def features_with_training_caps(
@@ -110,3 +125,9 @@ def features_with_training_caps(
         *CAPPED_AMOUNTS,
         "prior_three_order_value",
     )
+
+
+def _with_history_of_totals(orders: DataFrame) -> DataFrame:
+    """Add history to orders with exact totals. Rounded amounts follow from those, and stay out."""
+    valued = with_amounts(orders).select(*orders.columns, "item_value_capped")
+    return with_history(valued).drop("item_value_capped")

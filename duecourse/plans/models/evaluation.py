@@ -97,7 +97,7 @@ def late_model_backtest(spark: SparkSession, source: str) -> DataFrame:
     def score_quarter(uncapped: UncappedOrders, start: date) -> DataFrame:
         caps = uncapped.caps_before(start)
         end = (start + timedelta(days=92)).replace(day=1)
-        features = materialize(uncapped.features(caps, until=end))
+        features = uncapped.features(caps, until=end)
         model = RiskModel.fit(features.where(known_before(start)), caps)
         scores = model.score(features.where(~purchased_before(start)))
         scores = scores.select("order_id", LABEL, PROBABILITY)
@@ -108,7 +108,7 @@ def late_model_backtest(spark: SparkSession, source: str) -> DataFrame:
         quarters = _testable_quarters(uncapped.orders)
         if not quarters:
             return empty_frame(spark, BACKTEST_SCHEMA)
-        # Each quarter has its own copy of the features, of which only the scores are kept.
+        # Each quarter stores the features that its caps change, and keeps only its scores.
         scored = partial(materialize_step, spark, score_quarter, uncapped)
         return risk_deciles(union_all(in_parallel(spark, scored, quarters)))
 
@@ -130,7 +130,7 @@ def late_model_selection(
     """
     uncapped = UncappedOrders.build(CleanTables.read(spark, source))
     caps = uncapped.caps_before(validation_start)
-    features = materialize(uncapped.features(caps, until=test_start))
+    features = uncapped.features(caps, until=test_start)
     training = features.where(known_before(validation_start))
     validation = features.where(~purchased_before(validation_start) & known_before(test_start))
 
@@ -141,7 +141,7 @@ def late_model_selection(
     winner = min(results, key=lambda name: results[name]["log_loss"] or 0.0)
 
     caps = uncapped.caps_before(test_start)
-    features = materialize(uncapped.features(caps))
+    features = uncapped.features(caps)
     model = RiskModel.fit(features.where(known_before(test_start)), caps, CANDIDATES[winner])
     model.publish(output_folder(spark, output) / "selected_model")
     tested = assess(model, features.where(~purchased_before(test_start)))
