@@ -82,9 +82,12 @@ def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
 def restrict_to(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of a stored table whose keys are among ``wanted``, a table of distinct keys.
 
-    While the wanted keys are few, this scans the stored table without shuffling it.
+    While the wanted keys are few, this scans the stored table without shuffling it. With more, it
+    shuffles only the rows that pass their screen.
     """
-    kept = lookup(stored, wanted, wanted.columns, "left_semi", nulls_match=True, census=stored)
+    wanted = with_known_size(wanted)
+    likely = stored if fits_broadcast(wanted) else narrow_to(stored, wanted)
+    kept = lookup(likely, wanted, wanted.columns, "left_semi", nulls_match=True, census=stored)
     return kept.select(*stored.columns)
 
 

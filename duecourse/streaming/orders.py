@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from duecourse.concurrency import in_parallel
 from duecourse.functions.amounts import ratio
-from duecourse.operators.joins import narrow_to, restrict_to
+from duecourse.operators.joins import narrow_to
 from duecourse.operators.reshape import union_all
 from duecourse.operators.screens import Screen, fingerprint
 from duecourse.plans.cleaning.rules import CLEANING
@@ -70,23 +70,23 @@ def track_customer_history(
     counted = Table(result.root / "_orders", ["order_id"])
     counted.create_if_absent(StructType.fromDDL(_COUNTED_ORDERS_SCHEMA))
     amounts = sum_amounts(Caps.fit(fixed.stored_items).apply(enriched_items(fixed)))
-    values, customers = in_parallel(
-        spark, materialize, [amounts.select("order_id", "item_value_capped"), fixed[CUSTOMERS]]
-    )
+    needed = [amounts.select("order_id", "item_value_capped"), fixed.settled(CUSTOMERS)]
+    values, customers = in_parallel(spark, materialize, needed)
 
     def apply(changed: DataFrame, batch: int) -> None:
         changed_ids = changed.select("order_id")
-        leaving = counted.read_for(changed_ids)
-        valued = _label(changed, customers).join(restrict_to(values, changed_ids), "order_id")
+        leaving = materialize(counted.read_for(changed_ids))
+        leaving_ids = leaving.select("order_id")
+        valued = _label(changed, customers).join(narrow_to(values, changed_ids), "order_id")
         arriving = materialize(valued.select(*leaving.columns))
         touched = materialize(leaving.unionByName(arriving).select("customer_key").distinct())
-        staying = counted.read_for(touched).join(changed_ids, "order_id", "left_anti")
+        staying = counted.read_for(touched).join(leaving_ids, "order_id", "left_anti")
         remaining = current_history(staying.unionByName(arriving))
         history = touched.join(remaining, "customer_key", "left")
         # Customers first: a replay needs the orders as they were, to find who lost one.
         result.merge(history, F.col("order_count").isNull(), batch=batch)
-        placed = changed_ids.join(arriving, "order_id", "left")
-        counted.merge(placed, F.col("customer_key").isNull(), batch=batch)
+        dropped = leaving_ids.join(arriving, "order_id", "left_anti")
+        counted.merge(union_all([arriving, dropped]), F.col("customer_key").isNull(), batch=batch)
 
     return StreamJob(CLEANING[ORDERS].clean(orders), result, apply, "update")
 
