@@ -13,7 +13,7 @@ from duecourse.plans.cleaning.tables import VIEW_NAMES, CleanTables, publish_vie
 from duecourse.sources.files import ClusterPath
 from duecourse.sources.publication import Publication
 from duecourse.sources.schemas import ITEMS, PRODUCTS, SCHEMAS
-from duecourse.sources.workspace import output_folder
+from duecourse.sources.workspace import PARQUET_CODEC, output_folder, scratch_scope
 
 OUTPUT_NAME = "clean_tables"
 
@@ -30,9 +30,11 @@ class StoredCleanTables(CleanTables):
         """Clean all six tables side by side into a new folder."""
 
         def write_one(table: str) -> None:
-            tables[table].write.parquet((folder / VIEW_NAMES[table]).uri)
+            target = folder / VIEW_NAMES[table]
+            tables.settled(table).write.parquet(target.uri, compression=PARQUET_CODEC)
 
-        in_parallel(folder.spark, write_one, VIEW_NAMES)
+        with scratch_scope():
+            in_parallel(folder.spark, write_one, VIEW_NAMES)
         return cls(folder)
 
     def __getitem__(self, name: str) -> DataFrame:
