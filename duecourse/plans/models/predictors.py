@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer, StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -29,6 +31,9 @@ MEASURES = (
 OPTIONAL_MEASURES = ("max_product_weight_g", "days_since_prior_purchase")
 CATEGORIES = ("customer_state", "product_category_bucket", "purchase_month", "purchase_day_of_week")
 
+#: The most training rows that one task caches and rereads. Trees keep several copies of each.
+MAX_TASK_ROWS, MAX_TREE_TASK_ROWS = 1_000_000, 100_000
+
 
 def fit_model(training: DataFrame, learner: Estimator) -> PipelineModel:
     """Fit the preparation and then the learner, which finds its inputs in ``features``."""
@@ -38,8 +43,9 @@ def fit_model(training: DataFrame, learner: Estimator) -> PipelineModel:
         CountVectorizer(inputCol="_levels", outputCol="_one_hot"),
         VectorAssembler(inputCols=["_scaled", "_one_hot"], outputCol="features"),
     ]
-    inputs = _with_inputs(training)
-    preparation = Pipeline(stages=stages).fit(inputs)
+    preparation = Pipeline(stages=stages).fit(_with_inputs(training))
+    task_rows = MAX_TREE_TASK_ROWS if learner.hasParam("maxDepth") else MAX_TASK_ROWS
+    inputs = _with_inputs(_in_tasks_of(training, task_rows))
     # Learners make many passes, and preparing a row costs far more than learning from it.
     prepared = preparation.transform(inputs).select("features", learner.getLabelCol()).persist()
     try:
@@ -65,6 +71,16 @@ def linear_terms(model: PipelineModel) -> dict[str, Column]:
     return terms
 
 
+def _in_tasks_of(rows: DataFrame, most: int) -> DataFrame:
+    """All rows, dealt out anew only if some partition holds more than ``most``."""
+    sizes = rows.groupBy(F.spark_partition_id().alias("task")).count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    if not total or largest <= most:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(total / most), cores))
+
+
 def _with_inputs(orders: DataFrame) -> DataFrame:
     logarithms = {f"_log_{name}": _logarithm(name) for name in MEASURES}
     return orders.withColumns({**logarithms, "_levels": F.array(*_levels().values())})
