@@ -8,8 +8,8 @@ reduced on the map side, so a hot value crosses the network as one row per task.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 from typing import NamedTuple
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from duecourse.functions.names import named
-from duecourse.operators.integrity import Tables
+from duecourse.operators.integrity import Tables, screen_repeats
 from duecourse.operators.reshape import as_rows, union_all
+from duecourse.sources.workspace import materialize
 
 PRIMARY_KEY, UNIQUE, FOREIGN_KEY, NOT_NULL = "PRIMARY KEY", "UNIQUE", "FOREIGN KEY", "NOT NULL"
 
@@ -73,6 +74,10 @@ class Findings(NamedTuple):
     """What harms a join: the repeated values, nulls equal, or else the rows that lead nowhere."""
 
 
+Tally = Callable[[Tables, Iterable[Constraint]], tuple[DataFrame, Mapping[Constraint, Findings]]]
+"""Measures constraints as :func:`tally_constraints` does."""
+
+
 class _Side(NamedTuple):
     """Some columns of a table, as a list of values."""
 
@@ -129,6 +134,43 @@ def tally_constraints(
     return counts, {constraint: findings(constraint) for constraint in sides}
 
 
+def shared_tally(tables: Tables, constraints: Iterable[Constraint]) -> Tally:
+    """Tally constraints now, for several reports on these tables that each need some of them.
+
+    Of a key that nothing refers to, only the rows that may break it are shuffled with their values.
+    """
+    constraints = list(dict.fromkeys(constraints))
+    referred_to = {_sides(key)[1] for key in constraints if key.kind == FOREIGN_KEY}
+    names = {constraint: f"_constraint_{at}" for at, constraint in enumerate(constraints)}
+    narrowed = {
+        key: replace(key, table=names[key])
+        for key in constraints
+        if key.kind in (PRIMARY_KEY, UNIQUE) and _sides(key)[0] not in referred_to
+    }
+    suspects = {names[key]: _suspects(tables[key.table], key) for key in narrowed}
+    tallied = [narrowed.get(key, key) for key in constraints]
+    counts, findings = tally_constraints({**tables, **suspects}, tallied)
+    findings = dict(findings)
+    for key, of_suspects in narrowed.items():
+        all_rows = F.lit(tables[key.table].count())
+        findings[key] = findings[of_suspects]._replace(row_count=all_rows)
+    totals = materialize(counts.agg(*[F.array(*findings[key]).alias(names[key]) for key in names]))
+
+    def stored(constraint: Constraint) -> Findings:
+        figures = F.col(names[constraint])
+        return Findings(*[F.max(figures[at]) for at in range(len(Findings._fields))])
+
+    return lambda _, wanted: (totals, {constraint: stored(constraint) for constraint in wanted})
+
+
+def _suspects(rows: DataFrame, key: Constraint) -> DataFrame:
+    """All rows whose key repeats or holds a null, and a few others."""
+    values = _sides(key)[0].values()
+    repeats = screen_repeats(rows, values)
+    incomplete = repeats.rejected(rows, values).where(~reduce(and_, map(F.isnotnull, values)))
+    return repeats.passed(rows, values).unionByName(incomplete)
+
+
 def _sides(constraint: Constraint) -> tuple[_Side, _Side]:
     """A constraint's own columns, and those of the key that they are counted with."""
     only_nulls = constraint.kind == NOT_NULL

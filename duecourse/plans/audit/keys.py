@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from duecourse.errors import SourceError
 from duecourse.functions.text import trim_or_null
-from duecourse.operators.constraints import NOT_NULL, Constraint, tally_constraints
+from duecourse.operators.constraints import NOT_NULL, Constraint, Tally, tally_constraints
 from duecourse.operators.integrity import Tables, dangling_values
 from duecourse.operators.reshape import as_rows, conform, empty_frame, labelled, union_all
 from duecourse.sources.catalog import Source
@@ -32,9 +32,11 @@ def audited_keys(source: Source) -> list[Constraint]:
     return list(keys.values())
 
 
-def count_key_violations(tables: Tables, keys: Sequence[Constraint] = INTENDED_KEYS) -> DataFrame:
+def count_key_violations(
+    tables: Tables, keys: Sequence[Constraint] = INTENDED_KEYS, tally: Tally = tally_constraints
+) -> DataFrame:
     """One row per column of each key, with its kind, its target and its violations."""
-    counts, findings = tally_constraints(tables, keys)
+    counts, findings = tally(tables, keys)
     measured = as_rows(
         {
             "table_name": key.table,

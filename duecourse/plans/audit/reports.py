@@ -8,9 +8,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duecourse.concurrency import in_parallel
 from duecourse.functions.names import named
 from duecourse.functions.text import is_blank
-from duecourse.operators.constraints import Constraint, tally_constraints
+from duecourse.operators.constraints import Constraint, Tally, shared_tally, tally_constraints
 from duecourse.operators.integrity import Tables
 from duecourse.operators.reshape import (
     as_rows,
@@ -68,13 +69,13 @@ ORPHAN_METRICS = {
 }
 
 
-def summarize(tables: Tables) -> DataFrame:
+def summarize(tables: Tables, tally: Tally = tally_constraints) -> DataFrame:
     """The distribution of every numeric column, followed by target and integrity diagnostics."""
     numbers = profile_numbers(tables).withColumnRenamed("value_count", "row_count")
     cohort = tables[ORDERS].agg(*cohort_figures()).toDF("row_count", "avg_value")
     metrics = {key: ORPHAN_METRICS[parent] for parent, key in ITEM_PARENTS.items()}
     metrics[ITEM_KEY] = "duplicate_item_key"
-    counts, findings = tally_constraints(tables, metrics)
+    counts, findings = tally(tables, metrics)
     faults = as_rows(
         {"metric": metrics[key], "column_name": "/".join(key.columns), "row_count": violations}
         for key, (_, _, violations) in findings.items()
@@ -90,7 +91,9 @@ def summarize(tables: Tables) -> DataFrame:
     return conform(union_all(sections), SUMMARY_SCHEMA)
 
 
-def audit(tables: Tables, keys: Sequence[Constraint] = INTENDED_KEYS) -> DataFrame:
+def audit(
+    tables: Tables, keys: Sequence[Constraint] = INTENDED_KEYS, tally: Tally = tally_constraints
+) -> DataFrame:
     """A log of the tables' structure, missing data, key faults, rule defects and outliers.
 
     Each table is scanned once for its profile and rules and once for its keys. The items' amounts
@@ -99,26 +102,42 @@ def audit(tables: Tables, keys: Sequence[Constraint] = INTENDED_KEYS) -> DataFra
     rules = defaultdict(dict, {name: {"defect": own} for name, own in value_rules().items()})
     rules[ITEMS]["outlier_cap"] = outlier_rules(tables[ITEMS])
     profiles = {name: _table_entries(rows, rules[name]) for name, rows in tables.items()}
-    entries = union_all([stack("table_name", profiles), _key_entries(tables, keys)])
+    entries = union_all([stack("table_name", profiles), _key_entries(tables, keys, tally)])
     return conform(entries, AUDIT_SCHEMA)
 
 
-def eda_summary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def eda_summary(
+    spark: SparkSession, source: str, output: str | None = None, tally: Tally = tally_constraints
+) -> DataFrame:
     """Profile every numeric source column, add the diagnostics, and publish ``eda_summary``."""
     tables = _all_tables(Source(spark, source), ORDERS, ITEMS, PRODUCTS, SELLERS)
     root = output_folder(spark, output) / "eda_summary"
+    order = ["table_name", "metric", "column_name"]
     with scratch_scope():
-        return publish_report(summarize(tables), root, ["table_name", "metric", "column_name"])
+        return publish_report(summarize(tables, tally), root, order)
 
 
-def quality_audit(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def quality_audit(
+    spark: SparkSession, source: str, output: str | None = None, tally: Tally = tally_constraints
+) -> DataFrame:
     """Audit every source table and publish ``quality_audit``. Findings never fail the job."""
     folder = Source(spark, source)
     tables = _all_tables(folder, *FEATURE_INPUTS)
     root = output_folder(spark, output) / "quality_audit"
     order = ["table_name", "audit_type", "column_name", "details"]
     with scratch_scope():
-        return publish_report(audit(tables, audited_keys(folder)), root, order)
+        return publish_report(audit(tables, audited_keys(folder), tally), root, order)
+
+
+def publish_reports(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
+    """Publish the summary and the audit, counting the keys that both report on only once."""
+    folder = Source(spark, source)
+    tables = _all_tables(folder, *FEATURE_INPUTS)
+    jobs = {"eda_summary": eda_summary, "quality_audit": quality_audit}
+    with scratch_scope():
+        tally = shared_tally(tables, [*audited_keys(folder), ITEM_KEY, *ITEM_PARENTS.values()])
+        written = in_parallel(spark, lambda job: job(spark, source, output, tally), jobs.values())
+    return dict(zip(jobs, written))
 
 
 def _all_tables(source: Source, *required: str) -> Tables:
@@ -145,7 +164,7 @@ def _table_entries(rows: DataFrame, rules: Mapping[str, Mapping[str, Column]]) -
     return counted.where(~F.col("audit_type").isin("missing", "blank_text") | (F.col("count") > 0))
 
 
-def _key_entries(tables: Tables, keys: Sequence[Constraint]) -> DataFrame:
+def _key_entries(tables: Tables, keys: Sequence[Constraint], tally: Tally) -> DataFrame:
     """An entry per key column. The items' foreign keys are rules too, and counted only once."""
     constraint = {
         "audit_type": "constraint",
@@ -163,7 +182,7 @@ def _key_entries(tables: Tables, keys: Sequence[Constraint]) -> DataFrame:
     }
     count = F.col("violations").alias("count")
     return (
-        count_key_violations(tables, keys)
+        count_key_violations(tables, keys, tally)
         .select("table_name", count, as_rows([constraint, orphan_rule]))
         .where("applies")
         .drop("applies")

@@ -6,11 +6,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duecourse.concurrency import in_parallel
 from duecourse.operators.profiling import row_counts
 from duecourse.operators.reshape import stack
 from duecourse.plans.audit.profiles import source_readiness
-from duecourse.plans.audit.reports import eda_summary, quality_audit
+from duecourse.plans.audit.reports import publish_reports
 from duecourse.plans.cleaning.stored import StoredCleanTables, clean_tables_output
 from duecourse.plans.cleaning.tables import VIEW_NAMES, CleanTables, publish_views
 from duecourse.plans.features.store import EXPORT_NAME, TABLE_NAME, publish_features, read_export
@@ -25,9 +24,7 @@ def _check_readiness(spark: SparkSession, source: str, output: ClusterPath) -> D
 
 
 def _write_reports(spark: SparkSession, source: str, output: ClusterPath) -> DataFrame:
-    reports = {"eda_summary": eda_summary, "quality_audit": quality_audit}
-    written = in_parallel(spark, lambda job: job(spark, source, output.uri), reports.values())
-    return row_counts(dict(zip(reports, written)))
+    return row_counts(publish_reports(spark, source, output.uri))
 
 
 def _prepare_features(spark: SparkSession, source: str, output: ClusterPath) -> DataFrame:
