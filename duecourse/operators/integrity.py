@@ -14,7 +14,7 @@ from duecourse.errors import IntegrityError
 from duecourse.operators.reshape import stack
 from duecourse.operators.screens import Screen, fingerprint
 from duecourse.operators.skew import fits_broadcast
-from duecourse.sources.workspace import materialize
+from duecourse.sources.workspace import materialize, scratch_scope
 
 Tables = Mapping[str, DataFrame]
 
@@ -49,8 +49,9 @@ def dangling_values(child: DataFrame, parent: DataFrame, column: str) -> DataFra
 
 
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Return the rows if no key repeats, and otherwise fail with an example."""
-    example = repeated_keys(rows, keys).first()
+    """Return the stored rows if no key repeats, and otherwise fail with an example."""
+    with scratch_scope():
+        example = repeated_keys(screen_repeats(rows, keys).passed(rows, keys), keys).first()
     if example is not None:
         raise IntegrityError(f"({', '.join(keys)}) is not unique, for example {example.asDict()}")
     return rows

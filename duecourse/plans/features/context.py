@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duecourse.concurrency import in_parallel
 from duecourse.functions.amounts import or_zero
 from duecourse.functions.times import day_of_week, rounded_days
 from duecourse.operators.joins import lookup
@@ -52,8 +53,10 @@ def describe_orders(
 
 def label_orders(tables: CleanTables, include_open: bool = False) -> DataFrame:
     """The described orders whose outcome is known and, if asked, those still on their way."""
-    orders = tables[ORDERS].where(has_outcome() | is_open() if include_open else has_outcome())
-    return describe_orders(orders, tables[CUSTOMERS], tables.census(ORDERS))
+    census = tables.census(ORDERS)
+    orders, customers = in_parallel(census.sparkSession, tables.settled, [ORDERS, CUSTOMERS])
+    orders = orders.where(has_outcome() | is_open() if include_open else has_outcome())
+    return describe_orders(orders, customers, census)
 
 
 def with_item_features(
@@ -73,7 +76,7 @@ def with_payment_features(orders: DataFrame, payments: DataFrame) -> DataFrame:
 def with_contents(orders: DataFrame, tables: CleanTables, caps: Caps) -> DataFrame:
     """Add both item and payment features to described orders."""
     with_items = with_item_features(orders, enriched_items(tables), caps, tables.stored_items)
-    return with_payment_features(with_items, tables[PAYMENTS])
+    return with_payment_features(with_items, tables.settled(PAYMENTS))
 
 
 def modelled_orders(spark: SparkSession, source: str) -> DataFrame:
