@@ -19,7 +19,6 @@ from duecourse.plans.features.training import (
 )
 from duecourse.plans.models.predictors import apply_model, fit_model
 from duecourse.plans.orders import DELIVERED, PURCHASED
-from duecourse.sources.workspace import materialize
 
 COVERAGE = 0.9
 
@@ -52,7 +51,7 @@ def delivery_promise_model(
 ) -> DataFrame:
     """Suggest a delivery time for each order from the cutoff on, next to the time that it took."""
     uncapped = UncappedOrders.build(CleanTables.read(spark, source))
-    features = materialize(uncapped.features(uncapped.caps_before(cutoff)))
+    features = uncapped.features(uncapped.caps_before(cutoff))
     features = features.withColumn("actual_days", elapsed_days(F.col(PURCHASED), F.col(DELIVERED)))
     suggested = suggest_delivery_days(
         features.where(known_before(cutoff)), features.where(~purchased_before(cutoff))

@@ -28,3 +28,11 @@ def test_caps_store_only_the_histories_that_they_change(uncapped, small_sample,
     features = uncapped.features(caps).select(*FEATURE_COLUMNS)
     assert_matches_definition(features, small_sample, "feature_store")
     assert 0 < rows_written("payment_value") < uncapped.orders.count()
+
+
+def test_promises_need_no_copy_of_the_features(
+    spark, uncapped, small_sample, rows_written, monkeypatch
+):
+    monkeypatch.setattr(UncappedOrders, "build", lambda tables: uncapped)
+    assert delivery_promise_model(spark, small_sample).first().suggested_days > 0
+    assert rows_written("payment_value") < uncapped.orders.count()
