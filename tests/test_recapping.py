@@ -36,3 +36,11 @@ def test_promises_need_no_copy_of_the_features(
     monkeypatch.setattr(UncappedOrders, "build", lambda tables: uncapped)
     assert delivery_promise_model(spark, small_sample).first().suggested_days > 0
     assert rows_written("payment_value") < uncapped.orders.count()
+
+
+def test_the_classifier_needs_no_copy_of_the_features(
+    spark, uncapped, small_sample, rows_written, monkeypatch
+):
+    monkeypatch.setattr(UncappedOrders, "build", lambda tables: uncapped)
+    assert 0 < late_delivery_classifier(spark, small_sample).first().late_probability < 1
+    assert rows_written("payment_value") < uncapped.orders.count()
