@@ -68,7 +68,7 @@ def with_item_features(
 
 def with_payment_features(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Add the rollup of each order's clean payments, all zero for an unpaid order."""
-    paid = roll_up_payments(payments)
+    paid = roll_up_payments(payments, census=payments)
     defaults = {name: or_zero(F.col(name)) for name in paid.columns if name != "order_id"}
     return orders.join(paid, "order_id", "left").withColumns(defaults)
 

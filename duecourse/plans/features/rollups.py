@@ -101,8 +101,14 @@ def roll_up_items(capped: DataFrame, census: DataFrame) -> DataFrame:
     return with_amounts(orders)
 
 
-def roll_up_payments(payments: DataFrame) -> DataFrame:
-    """Per order: the amount paid, the longest installment plan and the number of payment types."""
+def roll_up_payments(payments: DataFrame, census: DataFrame | None = None) -> DataFrame:
+    """Per order: the amount paid, the longest installment plan and the number of payment types.
+
+    Counting types takes a shuffle of its own, unless ``census`` shows that no order is too large
+    for one task.
+    """
+    if census is not None and not find_hot_keys(census, ["order_id"]):
+        payments = payments.repartition("order_id")
     return payments.groupBy("order_id").agg(
         F.sum("payment_value").cast(ORDER_MONEY).alias("payment_value"),
         F.max("payment_installments").alias("max_payment_installments"),

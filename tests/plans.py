@@ -25,3 +25,9 @@ def shuffled_rows(result: DataFrame) -> int:
     """The rows that all shuffles of a collected result wrote."""
     shuffles = [node for node in executed_nodes(result) if node.nodeName() == "Exchange"]
     return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles)
+
+
+def shuffled_columns(result: DataFrame) -> list[list[str]]:
+    """The column names of each shuffle of a collected result."""
+    shuffles = [node for node in executed_nodes(result) if node.nodeName() == "Exchange"]
+    return [list(node.schema().fieldNames()) for node in shuffles]
