@@ -41,12 +41,13 @@ def describe_orders(
         F.coalesce("customer_unique_id", "customer_id").alias("customer_key"),
         "customer_state",
     )
-    return lookup(orders, buyers, ["customer_id"], census=census).withColumns(
+    # Derived ahead of the join, so that the status and times behind them need not be shuffled.
+    promised_days = rounded_days(F.col(PURCHASED), F.col(PROMISED))
+    judged = orders.withColumns({"promised_delivery_days": promised_days, LABEL: late_label()})
+    return lookup(judged, buyers, ["customer_id"], census=census).withColumns(
         {
             "purchase_month": F.month(PURCHASED),
             "purchase_day_of_week": day_of_week(F.col(PURCHASED)),
-            "promised_delivery_days": rounded_days(F.col(PURCHASED), F.col(PROMISED)),
-            LABEL: late_label(),
         }
     )
 
