@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from duecourse.concurrency import in_parallel
 from duecourse.operators.integrity import Tables
+from duecourse.operators.joins import with_known_size
 from duecourse.operators.reshape import empty_frame, labelled
 from duecourse.plans.cleaning.rules import CLEANING
 from duecourse.plans.cleaning.tables import CleanTables
@@ -179,7 +180,11 @@ def _context_of(states: DataFrame, raw: Tables, caps: Caps) -> DataFrame:
         PAYMENTS: orders.select("order_id"),
         CUSTOMERS: orders.select("customer_id").distinct(),
     }
-    narrowed = {name: CLEANING[name].rows_with_id(raw[name], ids) for name, ids in needed.items()}
+
+    def pick(name: str) -> DataFrame:
+        return with_known_size(CLEANING[name].rows_with_id(raw[name], needed[name]))
+
+    narrowed = dict(zip(needed, in_parallel(states.sparkSession, pick, needed)))
     tables = CleanTables({**raw, **narrowed})
     described = describe_orders(orders, tables[CUSTOMERS])
     return with_contents(described, tables, caps).select(*CONTEXT_COLUMNS)
